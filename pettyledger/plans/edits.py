@@ -34,3 +34,36 @@ def run_replay(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
 
 def replay_edit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_replay(spark, base_dir, new_output_dir(spark, "replay_edit_sessions"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Plain-SQL statements of the session results (DuckDB dialect, tables registered as views).
+
+DELETED_ENTRY_IDS_SQL = """
+SELECT DISTINCT s.session_id, v.entry_id
+FROM edit_sessions s, unnest(s.view_ids) AS v(entry_id)
+WHERE v.entry_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM edit_rows e WHERE e.session_id = s.session_id AND e.entry_id = v.entry_id)
+"""
+
+EDIT_CHANGES_SQL = f"""
+WITH del AS (SELECT session_id, count(*) AS n FROM ({DELETED_ENTRY_IDS_SQL}) GROUP BY 1),
+rows AS (
+  SELECT e.*, l.entry_id IS NOT NULL AS known,
+         e.entry_date IS NOT DISTINCT FROM l.entry_date AND e.account IS NOT DISTINCT FROM l.account
+         AND e.received IS NOT DISTINCT FROM l.received AND e.category IS NOT DISTINCT FROM l.category
+         AND e.description IS NOT DISTINCT FROM l.description AND e.spent IS NOT DISTINCT FROM l.spent AS same
+  FROM edit_rows e LEFT JOIN ledger_entries l ON l.entry_id = e.entry_id
+), per AS (
+  SELECT session_id,
+         count(*) FILTER (WHERE known AND NOT same) AS updated,
+         count(*) FILTER (WHERE known AND same) AS unchanged,
+         count(*) FILTER (WHERE NOT known AND account IS NOT NULL AND category IS NOT NULL) AS inserted,
+         count(*) FILTER (WHERE NOT known AND (account IS NULL OR category IS NULL)) AS skipped
+  FROM rows GROUP BY 1
+)
+SELECT s.session_id, CAST(coalesce(del.n, 0) AS BIGINT) AS deleted, CAST(coalesce(per.updated, 0) AS BIGINT) AS updated,
+       CAST(coalesce(per.unchanged, 0) AS BIGINT) AS unchanged, CAST(coalesce(per.inserted, 0) AS BIGINT) AS inserted,
+       CAST(coalesce(per.skipped, 0) AS BIGINT) AS skipped
+FROM edit_sessions s LEFT JOIN del ON del.session_id = s.session_id LEFT JOIN per ON per.session_id = s.session_id
+"""

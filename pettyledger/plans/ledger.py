@@ -225,3 +225,99 @@ def overview(spark: SparkSession, base_dir: str, scope: Scope, out_dir: str) ->
     write_new(summ.daily_spend(book, scope), os.path.join(out_dir, "daily_spend"))
     write_new(summ.account_flows(book, scope), os.path.join(out_dir, "account_flows"))
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Plain-SQL statements of the whole-ledger results (DuckDB dialect, tables registered as views).
+
+CHRONOLOGICAL_LEDGER_SQL = """
+SELECT entry_id, entry_date, account, received, category, description, spent,
+       CAST(row_number() OVER (ORDER BY entry_date ASC NULLS LAST, entry_id) AS BIGINT) AS position
+FROM ledger_entries
+"""
+
+CONSOLIDATED_ENTRIES_SQL = """
+SELECT min(entry_id) AS entry_id, entry_date, account, category, coalesce(description, '') AS description,
+       CAST(sum(coalesce(received, 0)) AS DECIMAL(22,2)) AS received,
+       CAST(sum(coalesce(spent, 0)) AS DECIMAL(22,2)) AS spent
+FROM ledger_entries
+GROUP BY entry_date, account, category, coalesce(description, '')
+"""
+
+MONTHLY_ACCOUNT_BALANCES_SQL = """
+WITH rows AS (
+  SELECT account, date_trunc('month', entry_date) AS m, coalesce(received, 0) AS r, coalesce(spent, 0) AS s
+  FROM ledger_entries WHERE entry_date IS NOT NULL AND account IS NOT NULL
+), monthly AS (SELECT account, m, sum(r) AS r, sum(s) AS s FROM rows GROUP BY account, m),
+bounds AS (SELECT account, min(m) AS first_m FROM monthly GROUP BY account),
+last AS (SELECT max(m) AS last_m FROM monthly),
+grid AS (
+  SELECT b.account, CAST(g.m AS DATE) AS m
+  FROM bounds b, last, LATERAL (SELECT unnest(generate_series(b.first_m, last.last_m, INTERVAL 1 MONTH)) AS m) g
+), full_rows AS (
+  SELECT g.account, g.m, coalesce(x.r, 0) AS r, coalesce(x.s, 0) AS s
+  FROM grid g LEFT JOIN monthly x ON x.account = g.account AND x.m = g.m
+), rolled AS (
+  SELECT *, sum(r - s) OVER (PARTITION BY account ORDER BY m ROWS UNBOUNDED PRECEDING) AS c FROM full_rows
+)
+SELECT account, strftime(m, '%Y-%m') AS month, CAST(c - (r - s) AS DECIMAL(22,2)) AS opening,
+       CAST(r AS DECIMAL(22,2)) AS received, CAST(s AS DECIMAL(22,2)) AS spent, CAST(c AS DECIMAL(22,2)) AS closing
+FROM rolled
+"""
+
+CATEGORY_MONTH_SPEND_SQL = """
+SELECT category, strftime(entry_date, '%Y-%m') AS month,
+       CAST(sum(coalesce(spent, 0)) AS DECIMAL(22,2)) AS spent, CAST(count(*) AS BIGINT) AS entries
+FROM ledger_entries WHERE entry_date IS NOT NULL AND category IS NOT NULL
+GROUP BY 1, 2
+"""
+
+OVERDRAWN_ACCOUNTS_SQL = """
+WITH daily AS (
+  SELECT account, entry_date, sum(coalesce(received, 0) - coalesce(spent, 0)) AS net
+  FROM ledger_entries WHERE entry_date IS NOT NULL AND account IS NOT NULL GROUP BY 1, 2
+), bal AS (
+  SELECT *, sum(net) OVER (PARTITION BY account ORDER BY entry_date ROWS UNBOUNDED PRECEDING) AS b FROM daily
+)
+SELECT account, min(entry_date) FILTER (WHERE b < 0) AS first_overdrawn_date,
+       CAST(min(b) AS DECIMAL(22,2)) AS lowest_balance, CAST(arg_max(b, entry_date) AS DECIMAL(22,2)) AS closing
+FROM bal GROUP BY account HAVING count(*) FILTER (WHERE b < 0) > 0
+"""
+
+UNREGISTERED_NAMES_SQL = """
+SELECT 'account' AS dimension, account AS value, CAST(count(*) AS BIGINT) AS entries
+FROM ledger_entries WHERE account IS NOT NULL AND account NOT IN (SELECT account FROM account_master WHERE account IS NOT NULL)
+GROUP BY account
+UNION ALL
+SELECT 'category', category, CAST(count(*) AS BIGINT)
+FROM ledger_entries WHERE category IS NOT NULL AND category NOT IN (SELECT category FROM category_master WHERE category IS NOT NULL)
+GROUP BY category
+"""
+
+REPEATED_VOUCHERS_SQL = """
+SELECT min(entry_id) AS first_entry_id, list_sort(list(entry_id)) AS entry_ids, CAST(count(*) AS BIGINT) AS copies,
+       entry_date, account, category, description, received, spent
+FROM ledger_entries
+GROUP BY entry_date, account, category, description, received, spent
+HAVING count(*) >= 2
+"""
+
+SCOPE_OPTIONS_SQL = """
+WITH d AS (SELECT entry_date FROM ledger_entries WHERE entry_date IS NOT NULL),
+y AS (SELECT DISTINCT year(entry_date) AS y FROM d),
+m AS (SELECT strftime(entry_date, '%B') AS name, min(entry_date) AS first FROM d GROUP BY 1)
+SELECT 'year' AS dimension, CAST(y AS VARCHAR) AS value, CAST(row_number() OVER (ORDER BY y) AS INTEGER) AS position FROM y
+UNION ALL
+SELECT 'month', name, CAST(row_number() OVER (ORDER BY first) AS INTEGER) FROM m
+"""
+
+MASTER_LISTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'account' AS dimension, account AS value FROM account_master WHERE account IS NOT NULL
+  UNION
+  SELECT DISTINCT 'category', category FROM category_master WHERE category IS NOT NULL
+)
+SELECT dimension, value,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY value COLLATE "C") AS INTEGER) AS position
+FROM v
+"""
