@@ -33,7 +33,7 @@ LINE_COLUMNS = ["side", "row_ord", "invoice_key", "gstin_key", "date_text",
                 "igst", "cgst", "sgst", "total_tax"]
 
 
-def _typed_lines(df: DataFrame, side: str, total_col: str | None) -> DataFrame:
+def typed_lines(df: DataFrame, side: str, total_col: str | None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed working form of one side's lines (not yet de-duplicated).
 
     The work is split into stacked projections (trim once, parse once, then classify), and
@@ -42,11 +42,11 @@ def _typed_lines(df: DataFrame, side: str, total_col: str | None) -> DataFrame:
     """
     texts = ["invoice_no", "gstin", "invoice_date", "igst", "cgst", "sgst"] + (
         [total_col] if total_col else [])
-    trimmed = df.select(F.col("row_ord"), *[clean_text(c).alias(c) for c in texts])
+    trimmed = df.select(F.col("row_ord"), *carry, *[clean_text(c).alias(c) for c in texts])
     total = parse_amount(total_col, trimmed=True) if total_col else F.lit(None).cast(TAX)
     parsed = trimmed.select(
         F.lit(side).alias("side"),
-        F.col("row_ord"),
+        F.col("row_ord"), *carry,
         null_if_blank(F.upper("invoice_no")).alias("invoice_key"),
         null_if_blank(F.upper("gstin")).alias("gstin_key"),
         parse_date_text("invoice_date", trimmed=True).alias("date_val"),
@@ -57,7 +57,7 @@ def _typed_lines(df: DataFrame, side: str, total_col: str | None) -> DataFrame:
         total.alias("total_tax"),
     )
     return parsed.select(
-        "side", "row_ord", "invoice_key", "gstin_key", "date_val",
+        "side", "row_ord", *carry, "invoice_key", "gstin_key", "date_val",
         F.when(F.col("date_val").isNotNull(), F.lit(DATE_PARSED))
          .when(F.col("date_trimmed").isNotNull(), F.lit(DATE_RAW))
          .otherwise(F.lit(DATE_NULL)).cast("tinyint").alias("date_kind"),
@@ -67,12 +67,12 @@ def _typed_lines(df: DataFrame, side: str, total_col: str | None) -> DataFrame:
 
 def typed_book_lines(book_lines: DataFrame) -> DataFrame:
     """Distinct typed book lines: one row per ``row_ord`` (copies are identical)."""
-    return _typed_lines(book_lines, BOOKS, "total_tax").distinct()
+    return typed_lines(book_lines, BOOKS, "total_tax").distinct()
 
 
 def typed_portal_lines(portal_lines: DataFrame) -> DataFrame:
     """Distinct typed portal lines: one row per ``row_ord``."""
-    return _typed_lines(portal_lines, PORTAL, None).distinct()
+    return typed_lines(portal_lines, PORTAL, None).distinct()
 
 
 def date_text_of(date_val: Column, date_kind: Column, raw_date: Column) -> Column:
@@ -91,7 +91,7 @@ def normalized_lines(book_lines: DataFrame, portal_lines: DataFrame) -> DataFram
     return shape(typed_book_lines(book_lines)).unionByName(shape(typed_portal_lines(portal_lines)))
 
 
-def consolidate(typed: DataFrame, side: str) -> DataFrame:
+def consolidate(typed: DataFrame, side: str, extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """One row per (invoice_key, gstin_key) of one side's distinct typed lines.
 
     Null key parts group together (a group-by compares nulls as equal). Taxes are summed,
@@ -111,10 +111,11 @@ def consolidate(typed: DataFrame, side: str) -> DataFrame:
                     F.sum("cgst").cast(TAX).alias("cgst"),
                     F.sum("sgst").cast(TAX).alias("sgst"),
                     F.sum(F.coalesce("line_total", F.lit(0))).cast(TAX).alias("total"),
-                    F.count(F.lit(1)).alias("line_count"))
+                    F.count(F.lit(1)).alias("line_count"),
+                    *[agg.alias(name) for name, agg in (extra_aggs or {}).items()])
                .withColumn("side", F.lit(side)))
     out_cols = ["side", "invoice_key", "gstin_key", "date_text", "igst", "cgst", "sgst",
-                "total", "line_count"]
+                "total", "line_count", *(extra_aggs or {})]
     plain = (grouped.where(F.col("first_kind") != DATE_RAW)
              .withColumn("date_text", date_text_of(F.col("first_date"), F.col("first_kind"),
                                                    F.lit(None).cast("string")))
