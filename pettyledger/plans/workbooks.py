@@ -53,3 +53,10 @@ def run_workbook_reconciliation(rows: DataFrame, out_dir: str) -> DataFrame:
 def reconcile_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_workbook_reconciliation(sheet_rows(spark, base_dir),
                                        new_output_dir(spark, "reconcile_workbooks"))
+
+
+def reconcile_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Whole job from a folder of XLSX files (``books/…`` registers, ``portal/…`` statements):
+    decode every workbook on the executors, detect layouts and reconcile every invoice."""
+    from pettyledger.sources.workbooks import read_workbooks
+    return run_workbook_reconciliation(sh.distinct_rows(read_workbooks(spark, folder)), out_dir)
