@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space when trimming: ASCII controls \t \n \v \f \r and
 # \x1c-\x1f, the space, NEL, no-break space and the Unicode space separators, line and
-# paragraph separators. Spark's trim() removes only the ASCII space, so keys padded with a
-# tab or a no-break space would otherwise fail to match.
+# paragraph separators. Spark's one-argument trim() removes only the ASCII space, so keys
+# padded with a tab or a no-break space would otherwise fail to match.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regular-expression class, for SQL engines without a character-set trim.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -23,8 +27,12 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Strip leading and trailing white space (tabs and Unicode spaces too); null stays null."""
-    return F.regexp_replace(_col(c).cast("string"), OUTER_WHITESPACE, "")
+    """Strip leading and trailing white space (tabs and Unicode spaces too); null stays null.
+
+    ``trim(BOTH chars FROM text)`` removes any of the listed characters from both ends without
+    running a regular expression.
+    """
+    return F.trim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def null_if_blank(c: Column | str) -> Column:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pettyledger.functions.headers import fill_right, merged_header_names, number_repeats, padded
 from pettyledger.functions.text import clean_text, contains_any
@@ -131,95 +130,117 @@ def portal_headers(rows: DataFrame) -> DataFrame:
 
 # Both -----------------------------------------------------------------------------------------
 
-def layouts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(layout per workbook: side, kept names and their positions; data rows of all workbooks)."""
-    book_names, book_data = _book_layout(rows)
-    portal_names, portal_data = _portal_layout(rows)
+def _data_rows(rows: DataFrame, header_rows: DataFrame, eligible_portal: DataFrame) -> DataFrame:
+    """Data rows of every workbook: below the header for registers, rows 6+ of eligible B2B sheets."""
+    books = (rows.where(F.col("file").startswith(BOOKS_PREFIX)).join(header_rows, "file")
+             .where(F.col("row_idx") > F.col("header_row")).select("file", "row_idx", "cells"))
+    portal = (rows.where(F.col("file").startswith(PORTAL_PREFIX) & (F.col("sheet") == PORTAL_SHEET)
+                         & (F.col("row_idx") >= PORTAL_FIRST_DATA_ROW))
+              .join(eligible_portal, "file", "left_semi").select("file", "row_idx", "cells"))
+    return books.unionByName(portal)
+
+
+def _keyword_table(spark) -> DataFrame:
+    entries = [(side, role, word)
+               for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES))
+               for role, words in table.items() for word in words]
+    return spark.createDataFrame(entries, "side string, role string, keyword string")
+
+
+def analyse_workbooks(rows: DataFrame) -> DataFrame:
+    """One row per workbook describing its layout, computed once and checkpointed.
+
+    Columns: file, side, header_row, eligible (a header was found: every register, and portal
+    statements with a B2B sheet of six rows or more), kept (positions of columns holding data), names (their
+    names), ``<role>_pos`` for each role (position among kept columns, or null) and missing
+    (what prevents reconciliation; empty when the workbook is usable). The table has one row
+    per workbook, so checkpointing it is cheap and every later step joins a small table instead
+    of re-deriving layouts.
+    """
+    spark = rows.sparkSession
+    header_rows = book_header_rows(rows)
+    book_names, _ = _book_layout(rows)
+    portal_names, _ = _portal_layout(rows)
     names = (book_names.withColumn("side", F.lit(inv.BOOKS))
              .unionByName(portal_names.withColumn("side", F.lit(inv.PORTAL))))
-    data = book_data.unionByName(portal_data)
+    data = _data_rows(rows, header_rows, portal_names.select("file"))
     kept = (_nonnull_positions(data).groupBy("file")
             .agg(F.array_sort(F.collect_list("pos")).alias("kept")))
     layout = (names.join(kept, "file", "left")
-              .select("file", "side",
-                      F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
-                      "names"))
+              .select("file", "side", F.coalesce("kept", F.array().cast("array<int>")).alias("kept"), "names"))
     layout = layout.select("file", "side", "kept",
                            F.transform("kept", lambda p: F.get(F.col("names"), p)).alias("names"))
-    return layout, data
+    cols = layout.select("file", "side", F.posexplode("names").alias("position", "column"))
+    hits = (cols.join(F.broadcast(_keyword_table(spark)), "side")
+            .where(F.upper(clean_text("column")).contains(F.col("keyword")))
+            .groupBy("file").pivot("role", ROLE_ORDER).agg(F.min("position")))
+    for r in ROLE_ORDER:
+        hits = hits.withColumnRenamed(r, f"{r}_pos")
+    files = (rows.select("file").distinct().withColumn("side", side_of(F.col("file")))
+             .where(F.col("side").isNotNull()))
+    b2b = rows.where(F.col("sheet") == PORTAL_SHEET).select("file").distinct().withColumn("has_b2b", F.lit(True))
+    headed = names.select("file", F.lit(True).alias("eligible"))
+    info = (files.join(layout.drop("side"), "file", "left").join(hits, "file", "left")
+            .join(b2b, "file", "left").join(header_rows, "file", "left").join(headed, "file", "left"))
+    has = {r: F.col(f"{r}_pos").isNotNull() for r in ROLE_ORDER}
+    listed = F.array(*[F.when(~has[r], F.lit(r)) for r in ["invoice", "gstin", "date"]],
+                     F.when((F.col("side") == inv.BOOKS) & ~has["igst"] & ~has["cgst"] & ~has["total"],
+                            F.lit("tax")))
+    missing = F.when((F.col("side") == inv.PORTAL) & F.col("has_b2b").isNull(), F.array(F.lit("B2B"))) \
+               .otherwise(F.filter(listed, lambda x: x.isNotNull()))
+    out = info.select("file", "side", "header_row", F.coalesce("eligible", F.lit(False)).alias("eligible"),
+                      F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
+                      F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+                      *[F.col(f"{r}_pos").cast("int").alias(f"{r}_pos") for r in ROLE_ORDER],
+                      missing.alias("missing"))
+    return out.checkpoint(eager=True)
 
 
-def records(rows: DataFrame) -> DataFrame:
+def records(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Each workbook's non-blank data rows under its kept column names."""
-    layout, data = layouts(rows)
-    joined = data.join(layout, "file", "inner")
+    layout = analyse_workbooks(rows) if layout is None else layout
+    header_rows = layout.where(F.col("side") == inv.BOOKS).select("file", "header_row")
+    eligible = layout.where((F.col("side") == inv.PORTAL) & F.col("eligible")).select("file")
+    data = _data_rows(rows, header_rows, eligible)
+    joined = data.join(layout.select("file", "kept", "names"), "file", "inner")
     picked = F.transform("kept", lambda p: F.get(F.col("cells"), p))
     return (joined.select("file", "row_idx", "names", picked.alias("cells"))
             .where(F.exists("cells", lambda c: c.isNotNull())))
 
 
-def _keyword_table(spark) -> DataFrame:
-    entries = [(side, role, word)
-               for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES))
-               for role, words in table.items() for word in words]
-    return spark.createDataFrame(entries, "side string, role string, keyword string")
-
-
-def _role_grid(spark) -> DataFrame:
-    entries = [(side, role, ROLE_ORDER.index(role))
-               for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES)) for role in table]
-    return spark.createDataFrame(entries, "side string, role string, role_rank int")
-
-
-def roles(rows: DataFrame) -> DataFrame:
+def roles(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Per workbook and role: the leftmost kept column whose trimmed upper-case name contains a
     keyword of the role, and its position among the kept columns (null when none matches)."""
-    spark = rows.sparkSession
-    layout, _ = layouts(rows)
-    cols = layout.select("file", "side", F.posexplode("names").alias("position", "column"))
-    keywords = F.broadcast(_keyword_table(spark))
-    hits = (cols.join(keywords, "side")
-            .where(F.upper(clean_text("column")).contains(F.col("keyword")))
-            .groupBy("file", "role").agg(F.min("position").alias("position")))
-    grid = layout.select("file", "side").join(F.broadcast(_role_grid(spark)), "side")
-    return (grid.join(hits, ["file", "role"], "left")
-            .join(cols.select("file", "position", "column"), ["file", "position"], "left")
-            .select("file", "side", "role", "role_rank", "column", F.col("position").cast("int")))
-
-
-def role_check(rows: DataFrame) -> DataFrame:
+    layout = analyse_workbooks(rows) if layout is None else layout
+    usable = layout.where(F.col("eligible"))
+    per_role = []
+    for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES)):
+        for role in table:
+            pos = F.col(f"{role}_pos")
+            per_role.append(usable.where(F.col("side") == side).select(
+                "file", F.lit(role).alias("role"), F.get(F.col("names"), pos).alias("column"),
+                pos.alias("position")))
+    out = per_role[0]
+    for part in per_role[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def role_check(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Workbooks that cannot be reconciled, with what they lack, in a fixed order."""
-    files = rows.select("file").distinct().withColumn("side", side_of(F.col("file")))
-    b2b = (rows.where(F.col("sheet") == PORTAL_SHEET).select("file").distinct()
-           .withColumn("has_b2b", F.lit(True)))
-    bound = (roles(rows).groupBy("file")
-             .agg(*[F.max(F.when((F.col("role") == r) & F.col("position").isNotNull(), 1)).alias(r)
-                    for r in ROLE_ORDER]))
-    info = files.where(F.col("side").isNotNull()).join(b2b, "file", "left").join(bound, "file", "left")
-    has = {r: F.coalesce(F.col(r), F.lit(0)) == 1 for r in ROLE_ORDER}
-    portal_missing = F.when(~F.coalesce("has_b2b", F.lit(False)), F.array(F.lit("B2B")))
-    listed = F.array(*[F.when(~has[r], F.lit(r)) for r in ["invoice", "gstin", "date"]],
-                     F.when((F.col("side") == inv.BOOKS) & ~has["igst"] & ~has["cgst"] & ~has["total"],
-                            F.lit("tax")))
-    missing = F.coalesce(F.when(F.col("side") == inv.PORTAL, portal_missing),
-                         F.filter(listed, lambda x: x.isNotNull()))
-    return (info.select("file", missing.alias("missing"))
-            .where(F.size("missing") > 0))
+    layout = analyse_workbooks(rows) if layout is None else layout
+    return layout.where(F.size("missing") > 0).select("file", "missing")
 
 
-def _line_texts(rows: DataFrame) -> DataFrame:
-    """Raw role cells of every data row of the workbooks that pass ``role_check``."""
-    recs = records(rows)
-    positions = (roles(rows).groupBy("file", "side")
-                 .agg(*[F.max(F.when(F.col("role") == r, F.col("position"))).alias(f"{r}_pos")
-                        for r in ROLE_ORDER]))
-    valid = positions.join(role_check(rows).select("file"), "file", "left_anti")
-    joined = recs.join(valid, "file", "inner")
+def _line_texts(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """Raw role cells of every data row of the workbooks that pass the role check."""
+    usable = layout.where(F.size("missing") == 0)
+    recs = records(rows, layout).join(usable.select("file", "side", *[f"{r}_pos" for r in ROLE_ORDER]), "file")
 
     def cell(role: str) -> Column:
         return F.when(F.col(f"{role}_pos").isNotNull(), F.get(F.col("cells"), F.col(f"{role}_pos")))
     is_books = F.col("side") == inv.BOOKS
-    return joined.select(
+    return recs.select(
         "side", "file", "row_idx",
         cell("invoice").alias("invoice_no"), cell("gstin").alias("gstin"), cell("date").alias("invoice_date"),
         cell("igst").alias("igst"), cell("cgst").alias("cgst"), cell("sgst").alias("sgst"),
@@ -232,18 +253,20 @@ def _line_texts(rows: DataFrame) -> DataFrame:
 _CARRY = ("file", "row_idx", "has_total", "total_only")
 
 
-def _typed_sheet_lines(rows: DataFrame, file_ranks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _typed_sheet_lines(rows: DataFrame, layout: DataFrame, ordered: bool) -> tuple[DataFrame, DataFrame]:
     """Typed (books, portal) lines of valid workbooks, normalised like stored line tables.
 
-    With ``file_ranks`` (file, file_rank), ``row_ord`` orders lines by file, then row.
+    With ``ordered``, ``row_ord`` orders lines by file name, then row.
     """
-    texts = _line_texts(rows)
-    if file_ranks is None:
-        texts = texts.withColumn("row_ord", F.lit(0).cast("long"))
-    else:
-        texts = (texts.join(file_ranks, "file", "inner")
+    texts = _line_texts(rows, layout)
+    if ordered:
+        from pettyledger.operators.ranking import global_rank
+        files = global_rank(layout.select("file"), [F.asc("file")], rank_col="file_rank")
+        texts = (texts.join(files, "file", "inner")
                  .withColumn("row_ord", F.shiftleft(F.col("file_rank").cast("long"), 32)
                              + F.col("row_idx").cast("long")).drop("file_rank"))
+    else:
+        texts = texts.withColumn("row_ord", F.lit(0).cast("long"))
     books = inv.typed_lines(texts.where(F.col("side") == inv.BOOKS), inv.BOOKS, "total_tax", _CARRY)
     portal = inv.typed_lines(texts.where(F.col("side") == inv.PORTAL), inv.PORTAL, "total_tax", _CARRY)
     books = books.withColumn("total_tax", F.when(F.col("has_total"), F.col("total_tax")))
@@ -251,11 +274,11 @@ def _typed_sheet_lines(rows: DataFrame, file_ranks: DataFrame | None = None) ->
     return books, portal
 
 
-def invoice_lines(rows: DataFrame) -> DataFrame:
+def invoice_lines(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """One normalised invoice line per data row of every workbook that passes ``role_check``."""
-    books, portal = _typed_sheet_lines(rows)
-    lines = books.unionByName(portal)
-    return lines.select(
+    layout = analyse_workbooks(rows) if layout is None else layout
+    books, portal = _typed_sheet_lines(rows, layout, ordered=False)
+    return books.unionByName(portal).select(
         "side", "file", "row_idx", "invoice_key", "gstin_key",
         inv.date_text_of(F.col("date_val"), F.col("date_kind"), F.col("raw_date")).alias("date_text"),
         "igst", "cgst", "sgst", "total_tax", "total_only")
@@ -264,7 +287,8 @@ def invoice_lines(rows: DataFrame) -> DataFrame:
 WORKBOOK_RECON_COLUMNS = rec.RECON_COLUMNS + ["mode", "book_total", "portal_total", "diff_total"]
 
 
-def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE) -> DataFrame:
+def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE,
+                        layout: DataFrame | None = None) -> DataFrame:
     """Reconcile registers and portal statements read from workbooks of mixed layouts.
 
     Lines are ordered by file, then row, for the first-line date. A key with any line from a
@@ -272,9 +296,8 @@ def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE) -> Da
     total-only lines plus the components of its other lines, against the portal's component sum.
     Other keys are compared component by component (``mode`` 'component').
     """
-    from pettyledger.operators.ranking import global_rank
-    files = global_rank(rows.select("file").distinct(), [F.asc("file")], rank_col="file_rank")
-    books, portal = _typed_sheet_lines(rows, files)
+    layout = analyse_workbooks(rows) if layout is None else layout
+    books, portal = _typed_sheet_lines(rows, layout, ordered=True)
     books = books.withColumn("total_tax", F.when(F.col("total_only"), F.col("total_tax"))
                              .otherwise(F.col("igst") + F.col("cgst") + F.col("sgst")))
     flag = {"total_flag": F.max(F.col("total_only").cast("int"))}

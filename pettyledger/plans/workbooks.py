@@ -44,9 +44,10 @@ def run_workbook_reconciliation(rows: DataFrame, out_dir: str) -> DataFrame:
     """Reconcile decoded workbook rows; writes the failing workbooks and the per-invoice result
     (partitioned by status) under ``out_dir`` and returns the stored result."""
     spark = rows.sparkSession
-    write_new(sh.role_check(rows), os.path.join(out_dir, "failing_workbooks"))
+    layout = sh.analyse_workbooks(rows)
+    write_new(sh.role_check(rows, layout), os.path.join(out_dir, "failing_workbooks"))
     path = os.path.join(out_dir, "invoices")
-    write_new(sh.reconcile_workbooks(rows), path, partition_by=["status"])
+    write_new(sh.reconcile_workbooks(rows, layout=layout), path, partition_by=["status"])
     return spark.read.parquet(path).select(*sh.WORKBOOK_RECON_COLUMNS)
 
 

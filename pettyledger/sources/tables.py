@@ -71,3 +71,4 @@ def write_new(df: DataFrame, path: str, *, partition_by: list[str] | None = None
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
