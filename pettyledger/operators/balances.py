@@ -34,11 +34,15 @@ def daily_totals(ledger: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _roll_forward(daily: DataFrame, scope: Scope, by: list[str]) -> DataFrame:
-    """Balance figures per ``by`` group (an empty ``by`` gives one row) from daily totals."""
-    in_period = period_test(scope, "entry_date")
-    flagged = daily.withColumn("_in", in_period)
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    anchored = flagged.withColumn("_anchor", F.min(F.when(F.col("_in"), F.col("entry_date"))).over(w))
+    """Balance figures per ``by`` group (an empty ``by`` gives one row) from daily totals.
+
+    The anchor (earliest in-scope day) is an aggregate per group joined back to the daily
+    totals; for the single overall group it is one row, broadcast to every task.
+    """
+    flagged = daily.withColumn("_in", period_test(scope, "entry_date"))
+    anchors = flagged.groupBy(*by).agg(F.min(F.when(F.col("_in"), F.col("entry_date"))).alias("_anchor"))
+    anchored = (flagged.join(anchors, by, "inner") if by
+                else flagged.crossJoin(F.broadcast(anchors)))
     before = F.col("entry_date") < F.col("_anchor")
     sums = anchored.groupBy(*by).agg(
         F.max(F.col("_in").cast("int")).alias("_has_s"),
