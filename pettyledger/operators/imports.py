@@ -24,6 +24,31 @@ from pettyledger.operators.ranking import global_rank
 from pettyledger.schemas import MONEY, MONEY_SUM
 
 KEY = ["entry_date", "account", "category", "description"]
+
+# Null-free encoding of the key: each nullable part becomes (value or a filler, is-null flag).
+# Grouping and joining on the encoding equals grouping and joining null-safely on the key,
+# and because the join keys are exactly the grouping columns, the upsert's join reuses the
+# aggregates' partitioning instead of shuffling both sides again.
+_FILLERS = {"entry_date": ("0001-01-01", "date"), "account": ("", "string"), "category": ("", "string")}
+ENCODED_KEY = ["_k_date", "_n_date", "_k_account", "_n_account", "_k_category", "_n_category", "description"]
+
+
+def encode_key(df: DataFrame) -> DataFrame:
+    """Add the encoded key columns (``description`` must already be non-null)."""
+    cols = {}
+    for part, short in (("entry_date", "date"), ("account", "account"), ("category", "category")):
+        filler, dtype = _FILLERS[part]
+        cols[f"_k_{short}"] = F.coalesce(F.col(part), F.lit(filler).cast(dtype))
+        cols[f"_n_{short}"] = F.col(part).isNull()
+    return df.withColumns(cols)
+
+
+def decode_key() -> list[Column]:
+    """The key's columns rebuilt from the encoding."""
+    return [F.when(~F.col("_n_date"), F.col("_k_date")).alias("entry_date"),
+            F.when(~F.col("_n_account"), F.col("_k_account")).alias("account"),
+            F.when(~F.col("_n_category"), F.col("_k_category")).alias("category"),
+            F.col("description")]
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
@@ -92,14 +117,18 @@ def normalize_rows(import_rows: DataFrame, batches: DataFrame | None = None) ->
         "uploaded_at")
 
 
-def consolidate_entries(ledger: DataFrame) -> DataFrame:
-    """One row per ledger key: amounts summed (null as 0), the smallest id kept."""
-    keyed = ledger.withColumn("description", F.coalesce("description", F.lit("")))
-    return (keyed.groupBy(*KEY)
+def consolidated_ledger_keys(ledger: DataFrame) -> DataFrame:
+    """Consolidated ledger grouped by the encoded key (see ``encode_key``)."""
+    keyed = encode_key(ledger.withColumn("description", F.coalesce("description", F.lit(""))))
+    return (keyed.groupBy(*ENCODED_KEY)
             .agg(F.min("entry_id").alias("entry_id"),
                  F.sum(F.coalesce("received", F.lit(0))).cast(MONEY_SUM).alias("received"),
-                 F.sum(F.coalesce("spent", F.lit(0))).cast(MONEY_SUM).alias("spent"))
-            .select("entry_id", *KEY, "received", "spent"))
+                 F.sum(F.coalesce("spent", F.lit(0))).cast(MONEY_SUM).alias("spent")))
+
+
+def consolidate_entries(ledger: DataFrame) -> DataFrame:
+    """One row per ledger key: amounts summed (null as 0), the smallest id kept."""
+    return consolidated_ledger_keys(ledger).select("entry_id", *decode_key(), "received", "spent")
 
 
 def _batch_order(uploaded_at: Column, batch_id: Column) -> Column:
@@ -111,12 +140,18 @@ def _batch_order(uploaded_at: Column, batch_id: Column) -> Column:
 
 
 def latest_batch_values(normalized: DataFrame) -> DataFrame:
-    """Per key held by an accepted batch: the last applied batch's sums and the first/last batch."""
-    per_batch = (normalized.groupBy("batch_id", *KEY)
+    """Per key held by an accepted batch (encoded key): the last applied batch's sums and the
+    first and last batch holding it."""
+    per_batch = (encode_key(normalized).groupBy("batch_id", *ENCODED_KEY)
                  .agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"),
                       F.min("uploaded_at").alias("uploaded_at"), F.min("row_ord").alias("first_row")))
+    return latest_of_batches(per_batch)
+
+
+def latest_of_batches(per_batch: DataFrame) -> DataFrame:
+    """Reduce per-(batch, encoded key) sums to the last applied batch per key."""
     ordered = per_batch.withColumn("_ord", _batch_order(F.col("uploaded_at"), F.col("batch_id")))
-    return (ordered.groupBy(*KEY)
+    return (ordered.groupBy(*ENCODED_KEY)
             .agg(F.max_by("received", "_ord").cast(MONEY_SUM).alias("received"),
                  F.max_by("spent", "_ord").cast(MONEY_SUM).alias("spent"),
                  F.max_by("batch_id", "_ord").alias("last_batch_id"),
@@ -124,17 +159,10 @@ def latest_batch_values(normalized: DataFrame) -> DataFrame:
                  F.min("first_row").alias("first_row")))
 
 
-def _null_safe(left: str, right: str) -> Column:
-    test = F.col(f"{left}.entry_date").eqNullSafe(F.col(f"{right}.entry_date"))
-    for k in KEY[1:]:
-        test = test & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-    return test
-
-
 def import_updates(ledger_keys: DataFrame, latest: DataFrame) -> DataFrame:
     """Stored keys a batch replaces: old and new sums and the batch that wins."""
-    joined = ledger_keys.alias("l").join(latest.alias("b"), _null_safe("l", "b"), "inner")
-    return joined.select(*[F.col(f"l.{k}").alias(k) for k in KEY],
+    joined = ledger_keys.alias("l").join(latest.alias("b"), ENCODED_KEY, "inner")
+    return joined.select(*decode_key(),
                          F.col("l.received").alias("old_received"), F.col("l.spent").alias("old_spent"),
                          F.col("b.received").alias("new_received"), F.col("b.spent").alias("new_spent"),
                          F.col("b.last_batch_id").alias("batch_id"))
@@ -142,29 +170,32 @@ def import_updates(ledger_keys: DataFrame, latest: DataFrame) -> DataFrame:
 
 def import_inserts(ledger_keys: DataFrame, latest: DataFrame) -> DataFrame:
     """Keys only the batches hold, with the last batch's sums and the first and last batch."""
-    fresh = latest.alias("b").join(ledger_keys.alias("l"), _null_safe("b", "l"), "left_anti")
-    return fresh.select(*KEY, "received", "spent", "first_batch_id", "last_batch_id")
+    fresh = latest.join(ledger_keys.select(*ENCODED_KEY), ENCODED_KEY, "left_anti")
+    return fresh.select(*decode_key(), "received", "spent", "first_batch_id", "last_batch_id")
+
+
+def id_bounds(ledger: DataFrame, import_rows: DataFrame) -> DataFrame:
+    """One row: the ledger's largest id and the smallest import row_ord (one-column scans)."""
+    return (ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("_max_id"))
+            .crossJoin(import_rows.agg(F.min("row_ord").alias("_min_row"))))
 
 
-def merge_import(ledger_keys: DataFrame, latest: DataFrame) -> DataFrame:
+def merge_import(ledger_keys: DataFrame, latest: DataFrame, bounds: DataFrame) -> DataFrame:
     """The upserted, consolidated ledger: one row per key of the ledger or of any batch.
 
-    A stored key keeps its consolidated id; a new key gets the ledger's largest id plus its
-    first import row's distance from the smallest import row, which is unique and above
-    every stored id.
+    A stored key keeps its consolidated id; a new key gets the ledger's largest id plus one
+    plus its first import row's distance from the smallest import row, which is unique (each
+    import row belongs to one key) and above every stored id.
     """
-    bounds = (ledger_keys.agg(F.max("entry_id").alias("_max_id"))
-              .crossJoin(latest.agg(F.min("first_row").alias("_min_row"))))
-    joined = ledger_keys.alias("l").join(latest.alias("b"), _null_safe("l", "b"), "full_outer")
-    joined = joined.crossJoin(F.broadcast(bounds))
-    new_id = (F.coalesce(F.col("_max_id"), F.lit(0)) + 1 + F.col("b.first_row") - F.col("_min_row"))
+    joined = (ledger_keys.alias("l").join(latest.alias("b"), ENCODED_KEY, "full_outer")
+              .crossJoin(F.broadcast(bounds)))
+    new_id = F.col("_max_id") + 1 + F.col("b.first_row") - F.col("_min_row")
+    from_batch = F.col("b.first_row").isNotNull()
     return joined.select(
         F.coalesce(F.col("l.entry_id"), new_id).alias("entry_id"),
-        *[F.coalesce(F.col(f"l.{k}"), F.col(f"b.{k}")).alias(k) for k in KEY],
-        F.when(F.col("b.first_row").isNotNull(), F.col("b.received")).otherwise(F.col("l.received"))
-         .cast(MONEY_SUM).alias("received"),
-        F.when(F.col("b.first_row").isNotNull(), F.col("b.spent")).otherwise(F.col("l.spent"))
-         .cast(MONEY_SUM).alias("spent"))
+        *decode_key(),
+        F.when(from_batch, F.col("b.received")).otherwise(F.col("l.received")).cast(MONEY_SUM).alias("received"),
+        F.when(from_batch, F.col("b.spent")).otherwise(F.col("l.spent")).cast(MONEY_SUM).alias("spent"))
 
 
 def assign_entry_ids(normalized: DataFrame, ledger: DataFrame) -> DataFrame:

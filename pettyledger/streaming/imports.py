@@ -19,7 +19,8 @@ from pettyledger.schemas import IMPORT_ROWS
 from pettyledger.streaming.common import join_path, read_epochs, read_landing, run_to_completion, write_epoch
 
 VERDICT_SCHEMA = "batch_id long, status string, rows long, bad_rows long, first_bad_row int"
-APPLIED_SCHEMA = ("batch_id long, entry_date date, account string, category string, description string, "
+APPLIED_SCHEMA = ("batch_id long, _k_date date, _n_date boolean, _k_account string, _n_account boolean, "
+                  "_k_category string, _n_category boolean, description string, "
                   "received decimal(28,2), spent decimal(28,2), uploaded_at timestamp, first_row long")
 QUARANTINE_SCHEMA = ("batch_id long, row_ord long, upload_file string, row_no int, uploaded_at timestamp, "
                      "date_text string, name string, received_text string, category string, "
@@ -39,7 +40,7 @@ def _apply_batch(spark: SparkSession, state_dir: str):
         stored = spark.read.parquet(verdict_dir).where(F.col("epoch") == epoch_id).drop("epoch")
         write_epoch(imp.quarantined_rows(fresh, stored), quarantine_dir, epoch_id)
         normalized = imp.normalize_rows(fresh, stored)
-        per_batch = (normalized.groupBy("batch_id", *imp.KEY)
+        per_batch = (imp.encode_key(normalized).groupBy("batch_id", *imp.ENCODED_KEY)
                      .agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"),
                           F.min("uploaded_at").alias("uploaded_at"), F.min("row_ord").alias("first_row")))
         write_epoch(per_batch, applied_dir, epoch_id)
@@ -57,16 +58,15 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str
 
 def applied_values(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per key, the sums of the last applied batch (the batch-import rule over stored epochs)."""
-    applied = read_epochs(spark, join_path(state_dir, "applied"), APPLIED_SCHEMA)
-    ordered = applied.withColumn("_ord", imp._batch_order(F.col("uploaded_at"), F.col("batch_id")))
-    return (ordered.groupBy(*imp.KEY)
-            .agg(F.max_by("received", "_ord").cast("decimal(22,2)").alias("received"),
-                 F.max_by("spent", "_ord").cast("decimal(22,2)").alias("spent"),
-                 F.max_by("batch_id", "_ord").alias("last_batch_id"),
-                 F.min_by("batch_id", "_ord").alias("first_batch_id"),
-                 F.min("first_row").alias("first_row")))
+    applied = read_epochs(spark, join_path(state_dir, "applied"), APPLIED_SCHEMA).drop("epoch")
+    return imp.latest_of_batches(applied)
 
 
-def merged_ledger(spark: SparkSession, ledger: DataFrame, state_dir: str) -> DataFrame:
-    """The upserted ledger: stored ledger consolidated, with every applied batch merged in."""
-    return imp.merge_import(imp.consolidate_entries(ledger), applied_values(spark, state_dir))
+def merged_ledger(spark: SparkSession, ledger: DataFrame, import_rows: DataFrame, state_dir: str) -> DataFrame:
+    """The upserted ledger: stored ledger consolidated, with every applied batch merged in.
+
+    ``import_rows`` is the landed upload table, used only for the smallest row_ord that bounds
+    new ids (the same bound as a batch import over the same rows).
+    """
+    return imp.merge_import(imp.consolidated_ledger_keys(ledger), applied_values(spark, state_dir),
+                            imp.id_bounds(ledger, import_rows))

@@ -19,8 +19,9 @@ def import_df(spark, rows, batch_id=1, uploaded=UPLOAD):
 
 def merged(spark, ledger_rows, import_rows):
     normalized = imp.normalize_rows(import_rows)
-    return imp.merge_import(imp.consolidate_entries(ledger_df(spark, ledger_rows)),
-                            imp.latest_batch_values(normalized))
+    book = ledger_df(spark, ledger_rows)
+    return imp.merge_import(imp.consolidated_ledger_keys(book), imp.latest_batch_values(normalized),
+                            imp.id_bounds(book, import_rows))
 
 
 def test_matching_keys_replace_amounts_and_collapse_untouched_rows(spark):
