@@ -6,11 +6,10 @@ consolidated to one row per (invoice_key, gstin_key) per side.
 
 Scale notes. A line may be delivered twice under one ``row_ord``; copies are removed with a
 full-row ``distinct`` (a hash aggregate with a map-side partial step), which spreads a hot copy
-group over all tasks. Consolidation is a second hash aggregate keyed only by the two key parts,
-so its output stays hash-partitioned on exactly the columns the reconciliation join uses and
-that join needs no further exchange. The first line's date is carried in fixed-width form
-(a date plus a kind code) because string ``min_by`` forces a sort-based aggregate; the few
-first lines whose date text is unreadable fetch their text with a join over those lines only.
+group over all tasks. Consolidation is a second aggregate keyed only by the two key parts, with
+a map-side partial step that reduces a hot invoice before the shuffle; its output stays
+partitioned and sorted on exactly the columns the reconciliation join uses, so that join adds
+neither an exchange nor a sort.
 """
 
 from __future__ import annotations
@@ -97,35 +96,28 @@ def consolidate(typed: DataFrame, side: str, extra_aggs: dict[str, Column] | Non
     Null key parts group together (a group-by compares nulls as equal). Taxes are summed,
     ``total`` is the books' total column or the portal's component sum, ``date_text`` is that of
     the line with the smallest row_ord, and ``line_count`` counts distinct row_ord values.
+
+    ``min_by`` over the date text makes this a sort-based aggregate. Its output is sorted by the
+    keys, so the reconciliation's sort-merge join reuses both that order and the partitioning,
+    and the lines are scanned and parsed once.
     """
     keys = ["invoice_key", "gstin_key"]
     total_expr = (F.col("total_tax") if side == BOOKS
                   else F.col("igst") + F.col("cgst") + F.col("sgst"))
-    grouped = (typed
-               .withColumn("line_total", total_expr)
-               .groupBy(*keys)
-               .agg(F.min("row_ord").alias("first_ord"),
-                    F.min_by("date_val", "row_ord").alias("first_date"),
-                    F.min_by("date_kind", "row_ord").alias("first_kind"),
-                    F.sum("igst").cast(TAX).alias("igst"),
-                    F.sum("cgst").cast(TAX).alias("cgst"),
-                    F.sum("sgst").cast(TAX).alias("sgst"),
-                    F.sum(F.coalesce("line_total", F.lit(0))).cast(TAX).alias("total"),
-                    F.count(F.lit(1)).alias("line_count"),
-                    *[agg.alias(name) for name, agg in (extra_aggs or {}).items()])
-               .withColumn("side", F.lit(side)))
-    out_cols = ["side", "invoice_key", "gstin_key", "date_text", "igst", "cgst", "sgst",
-                "total", "line_count", *(extra_aggs or {})]
-    plain = (grouped.where(F.col("first_kind") != DATE_RAW)
-             .withColumn("date_text", date_text_of(F.col("first_date"), F.col("first_kind"),
-                                                   F.lit(None).cast("string")))
-             .select(*out_cols))
-    raw_lines = typed.where(F.col("date_kind") == DATE_RAW).select(
-        F.col("row_ord").alias("first_ord"), F.col("raw_date").alias("date_text"))
-    fetched = (grouped.where(F.col("first_kind") == DATE_RAW)
-               .join(raw_lines, "first_ord", "left")
-               .select(*out_cols))
-    return plain.unionByName(fetched)
+    date_text = date_text_of(F.col("date_val"), F.col("date_kind"), F.col("raw_date"))
+    return (typed
+            .select(*keys, "row_ord", date_text.alias("date_text"), "igst", "cgst", "sgst",
+                    total_expr.alias("line_total"), *[c for c in typed.columns if c in ("total_only",)])
+            .groupBy(*keys)
+            .agg(F.min_by("date_text", "row_ord").alias("date_text"),
+                 F.sum("igst").cast(TAX).alias("igst"),
+                 F.sum("cgst").cast(TAX).alias("cgst"),
+                 F.sum("sgst").cast(TAX).alias("sgst"),
+                 F.sum(F.coalesce("line_total", F.lit(0))).cast(TAX).alias("total"),
+                 F.count(F.lit(1)).alias("line_count"),
+                 *[agg.alias(name) for name, agg in (extra_aggs or {}).items()])
+            .select(F.lit(side).alias("side"), *keys, "date_text", "igst", "cgst", "sgst", "total",
+                    "line_count", *(extra_aggs or {})))
 
 
 def consolidated_books(book_lines: DataFrame) -> DataFrame:
