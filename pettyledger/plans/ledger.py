@@ -193,17 +193,15 @@ def export_category_summary(spark: SparkSession, base_dir: str, scope: Scope, ou
     """Write the ranked category summary as one CSV file with a header row, in rank order.
 
     The summary has one row per category, so gathering it into a single file is bounded by the
-    number of categories, not by the ledger.
+    number of categories, not by the ledger. Returns the ranked rows, stored beside the file.
     """
+    from pettyledger.sources.sinks import export_report
     ranked = categories_by_spend(spark, base_dir, scope)
     stored_path = out_path + ".ranked"
     write_new(ranked, stored_path)
     stored = spark.read.parquet(stored_path)
-    text = stored.orderBy("rank").select(
-        "category",
-        F.col("received").cast("decimal(22,2)").cast("string").alias("received"),
-        F.col("spent").cast("decimal(22,2)").cast("string").alias("spent"))
-    write_new(text.coalesce(1), out_path, fmt="csv", header="true")
+    export_report(stored, out_path, "csv", order_by=["rank"], single_file=True,
+                  columns=["category", "received", "spent"])
     return stored
 
 

@@ -98,3 +98,16 @@ def test_monthly_close_and_overdrafts(spark):
     od = {r.account: r for r in bal.overdrawn_accounts(book).collect()}
     assert set(od) == {"bela"}
     assert od["bela"].first_overdrawn_date == d("2026-03-03") and od["bela"].lowest_balance == -200
+
+
+def test_category_export_is_one_ordered_csv_with_header(spark, tmp_path):
+    import glob
+    import os
+    from pettyledger.sources.sinks import export_report
+    summary = summ.categories_by_spend(summ.category_summary(ledger_df(spark, EDGE_ROWS), SCOPE))
+    out = os.path.join(str(tmp_path), "export.csv")
+    export_report(summary, out, "csv", order_by=["rank"], single_file=True, columns=["category", "received", "spent"])
+    parts = glob.glob(os.path.join(out, "part-*.csv"))
+    assert len(parts) == 1
+    assert open(parts[0]).read().splitlines() == ["category,received,spent", "Repairs,0.00,600.00",
+                                                  "Travel,0.00,500.00"]
