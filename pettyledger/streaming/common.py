@@ -19,12 +19,12 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_p
     return reader.parquet(folder)
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
-    """Write one micro-batch's output under ``folder/epoch=<id>``, replacing an earlier attempt
-    of the same epoch (a replayed epoch after a restart rewrites identical rows)."""
+def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's output under ``folder/[<partition_by>=…/]epoch=<id>``, replacing an
+    earlier attempt of the same epoch (a replayed epoch after a restart rewrites identical rows)."""
     (df.withColumn("epoch", F.lit(epoch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("epoch").parquet(folder))
+       .partitionBy(*partition_by, "epoch").parquet(folder))
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:

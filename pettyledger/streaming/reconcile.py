@@ -3,10 +3,11 @@
 Both line streams are typed and unioned into one stream, and a streaming de-duplication on
 (side, row_ord) drops copies, including copies that arrive in a later micro-batch or after a
 restart (the state store remembers every line seen). Each micro-batch appends its new lines
-under its epoch, then recomputes the consolidation and the reconciliation only for the
-invoice keys it touched and stores those keys' result rows under the epoch. The current result
-is, for every key, the rows of the latest epoch that touched it, which equals a reconciliation
-of all lines received so far.
+to a line store partitioned by a hash bucket of the invoice key, then recomputes the
+consolidation and the reconciliation only for the keys it touched, reading only the buckets it
+touched, and stores those keys' result rows under the epoch. The current result is, for every
+key, the rows of the latest epoch that touched it, which equals a reconciliation of all lines
+received so far.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ TYPED_COLUMNS = ["side", "row_ord", "invoice_key", "gstin_key", "date_val", "dat
                  "igst", "cgst", "sgst", "total_tax"]
 LINE_SCHEMA = ("side string, row_ord long, invoice_key string, gstin_key string, date_val date, "
                "date_kind tinyint, raw_date string, igst decimal(20,6), cgst decimal(20,6), "
-               "sgst decimal(20,6), total_tax decimal(20,6)")
+               "sgst decimal(20,6), total_tax decimal(20,6), bucket int")
 RESULT_SCHEMA = ("invoice_key string, gstin_key string, book_date string, portal_date string, "
                  "book_igst decimal(20,6), book_cgst decimal(20,6), book_sgst decimal(20,6), "
                  "portal_igst decimal(20,6), portal_cgst decimal(20,6), portal_sgst decimal(20,6), "
                  "diff_igst decimal(20,2), diff_cgst decimal(20,2), diff_sgst decimal(20,2), status string")
 KEYS = ["invoice_key", "gstin_key"]
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int")
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame) -> DataFrame:
@@ -42,10 +48,14 @@ def _update(spark: SparkSession, state_dir: str):
     result_dir = join_path(state_dir, "invoices")
 
     def update(new_lines: DataFrame, epoch_id: int) -> None:
-        write_epoch(new_lines, lines_dir, epoch_id)
-        lines = read_epochs(spark, lines_dir, LINE_SCHEMA).where(F.col("epoch") <= epoch_id).drop("epoch")
-        touched = (spark.read.parquet(lines_dir).where(F.col("epoch") == epoch_id)
-                   .select(*KEYS).distinct())
+        bucketed = new_lines.withColumn("bucket", _bucket())
+        write_epoch(bucketed.repartition("bucket"), lines_dir, epoch_id, ("bucket",))
+        stored = read_epochs(spark, lines_dir, LINE_SCHEMA)
+        fresh = stored.where(F.col("epoch") == epoch_id)
+        buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        lines = (stored.where(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch_id))
+                 .drop("epoch", "bucket"))
+        touched = fresh.select(*KEYS).distinct()
         affected = _null_safe_semi(lines, touched)
         books = inv.consolidate(affected.where(F.col("side") == inv.BOOKS), inv.BOOKS)
         portal = inv.consolidate(affected.where(F.col("side") == inv.PORTAL), inv.PORTAL)
