@@ -275,3 +275,103 @@ SELECT invoice_key, gstin_key,
        book_date, portal_date, book_total, portal_total, diff_total
 FROM j
 """
+
+_PAIRS = f"""
+WITH r AS ({RECONCILED_INVOICES_SQL})
+SELECT invoice_key, gstin_key, book_date, portal_date, book_igst, book_cgst, book_sgst,
+       portal_igst, portal_cgst, portal_sgst, diff_igst, diff_cgst, diff_sgst,
+       abs(diff_igst) <= 1 AND abs(diff_cgst) <= 1 AND abs(diff_sgst) <= 1 AS tax_ok,
+       book_date IS NOT DISTINCT FROM portal_date AS date_ok, status
+FROM r WHERE status IN ('matched', 'mismatched')
+"""
+
+INVOICE_PAIRS_SQL = f"""
+SELECT * EXCLUDE (status) FROM ({_PAIRS})
+"""
+
+PERFECT_MATCHES_SQL = f"""
+SELECT invoice_key, gstin_key, book_date AS date_text, book_igst AS igst, book_cgst AS cgst, book_sgst AS sgst
+FROM ({_PAIRS}) WHERE status = 'matched'
+"""
+
+MISMATCHED_INVOICES_SQL = f"""
+SELECT * EXCLUDE (status) FROM ({_PAIRS}) WHERE status = 'mismatched'
+"""
+
+MISSING_IN_PORTAL_SQL = f"""
+WITH inv AS ({CONSOLIDATED_INVOICES_SQL}),
+b AS (SELECT * FROM inv WHERE side = 'books'), p AS (SELECT * FROM inv WHERE side = 'portal')
+SELECT invoice_key, gstin_key, date_text, igst, cgst, sgst, line_count FROM b
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.invoice_key = b.invoice_key AND p.gstin_key = b.gstin_key)
+"""
+
+MISSING_IN_BOOKS_SQL = f"""
+WITH inv AS ({CONSOLIDATED_INVOICES_SQL}),
+b AS (SELECT * FROM inv WHERE side = 'books'), p AS (SELECT * FROM inv WHERE side = 'portal')
+SELECT invoice_key, gstin_key, date_text, igst, cgst, sgst, line_count FROM p
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE p.invoice_key = b.invoice_key AND p.gstin_key = b.gstin_key)
+"""
+
+INVOICE_TOTALS_SQL = f"""
+WITH lines AS ({NORMALIZED_LINES_SQL})
+SELECT side, invoice_key, gstin_key, first(date_text ORDER BY row_ord) AS date_text,
+       CAST(sum(CASE WHEN side = 'books' THEN total_tax ELSE igst + cgst + sgst END) AS DECIMAL(20,6)) AS total,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM lines GROUP BY side, invoice_key, gstin_key
+"""
+
+TOTAL_MODE_COUNTS_SQL = f"""
+WITH r AS ({TOTAL_MODE_RECONCILIATION_SQL})
+SELECT CAST(count(*) FILTER (WHERE status = 'matched') AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE status = 'mismatched') AS BIGINT) AS mismatched,
+       CAST(count(*) FILTER (WHERE status = 'missing_in_portal') AS BIGINT) AS missing_in_portal,
+       CAST(count(*) FILTER (WHERE status = 'missing_in_books') AS BIGINT) AS missing_in_books
+FROM r
+"""
+
+STACKED_MISMATCHES_SQL = f"""
+WITH m AS ({MISMATCHED_INVOICES_SQL})
+SELECT invoice_key, gstin_key, 1 AS seq, 'books' AS source, book_date AS date_text,
+       book_igst AS igst, book_cgst AS cgst, book_sgst AS sgst,
+       'IGST Diff: ' || CAST(diff_igst AS VARCHAR) || ' | CGST: ' || CAST(diff_cgst AS VARCHAR)
+       || ' | SGST: ' || CAST(diff_sgst AS VARCHAR) AS alert
+FROM m
+UNION ALL
+SELECT invoice_key, gstin_key, 2, 'portal', portal_date, portal_igst, portal_cgst, portal_sgst,
+       CASE WHEN date_ok THEN 'Dates Match: Yes' ELSE 'Dates Match: No' END
+FROM m
+"""
+
+MISMATCH_FLAGS_SQL = f"""
+SELECT invoice_key, gstin_key, NOT date_ok AS date_flag,
+       abs(book_igst - portal_igst) > 1 AS igst_flag, abs(book_cgst - portal_cgst) > 1 AS cgst_flag,
+       abs(book_sgst - portal_sgst) > 1 AS sgst_flag
+FROM ({MISMATCHED_INVOICES_SQL})
+"""
+
+SUPPLIER_RECON_SUMMARY_SQL = f"""
+WITH r AS ({RECONCILED_INVOICES_SQL}),
+s AS (
+  SELECT gstin_key,
+         CAST(count(*) FILTER (WHERE status = 'matched') AS BIGINT) AS matched,
+         CAST(count(*) FILTER (WHERE status = 'mismatched') AS BIGINT) AS mismatched,
+         CAST(count(*) FILTER (WHERE status = 'missing_in_portal') AS BIGINT) AS missing_in_portal,
+         CAST(count(*) FILTER (WHERE status = 'missing_in_books') AS BIGINT) AS missing_in_books,
+         CAST(coalesce(sum(book_igst + book_cgst + book_sgst), 0) AS DECIMAL(24,6)) AS book_tax,
+         CAST(coalesce(sum(portal_igst + portal_cgst + portal_sgst), 0) AS DECIMAL(24,6)) AS portal_tax
+  FROM r GROUP BY gstin_key
+)
+SELECT *, CAST(book_tax - portal_tax AS DECIMAL(24,6)) AS net_diff FROM s
+"""
+
+MONTHLY_RECON_COUNTS_SQL = f"""
+WITH r AS ({RECONCILED_INVOICES_SQL}),
+t AS (SELECT *, CASE WHEN status IN ('matched', 'mismatched', 'missing_in_portal') THEN book_date
+                     ELSE portal_date END AS d FROM r)
+SELECT CASE WHEN regexp_full_match(d, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN substr(d, 7, 4) || '-' || substr(d, 4, 2) END AS month,
+       CAST(count(*) FILTER (WHERE status = 'matched') AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE status = 'mismatched') AS BIGINT) AS mismatched,
+       CAST(count(*) FILTER (WHERE status = 'missing_in_portal') AS BIGINT) AS missing_in_portal,
+       CAST(count(*) FILTER (WHERE status = 'missing_in_books') AS BIGINT) AS missing_in_books
+FROM t GROUP BY 1
+"""
