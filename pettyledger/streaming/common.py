@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pettyledger.sources.tables import path_exists
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
@@ -20,20 +21,46 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_p
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's output under ``folder/[<partition_by>=…/]epoch=<id>``, replacing an
-    earlier attempt of the same epoch (a replayed epoch after a restart rewrites identical rows)."""
-    (df.withColumn("epoch", F.lit(epoch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "epoch").parquet(folder))
+    """Write one micro-batch's output to a new folder ``folder/epoch=<id>/attempt=<unique>``.
+
+    Nothing is overwritten or removed: a micro-batch replayed after a restart writes identical
+    rows to a fresh attempt folder, and readers take one committed attempt per epoch.
+    """
+    attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder.rstrip('/')}/epoch={epoch_id}/attempt={attempt}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def committed_attempts(spark: SparkSession, folder: str, below: int | None = None) -> list[str]:
+    """One committed attempt folder per epoch (the earliest with a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/epoch=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in found:
+        attempt_dir = status.getPath().getParent()
+        epoch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        if below is not None and epoch >= below:
+            continue
+        path = attempt_dir.toString()
+        if epoch not in chosen or path < chosen[epoch]:
+            chosen[epoch] = path
+    return [chosen[e] for e in sorted(chosen)]
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
-    """All rows written by earlier epochs (optionally only epochs below ``below``)."""
-    full = f"{schema}, epoch long"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(folder)
-    return df.where(F.col("epoch") < below) if below is not None else df
+    """All rows written by committed epochs (optionally only epochs below ``below``), with an
+    ``epoch`` column; partition columns written by ``write_epoch`` are read back as well."""
+    full = f"{schema}, epoch long, attempt string"
+    paths = committed_attempts(spark, folder, below)
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return (spark.read.schema(full).option("basePath", folder.rstrip("/")).parquet(*paths)
+            .drop("attempt"))
 
 
 def run_to_completion(writer, available_now: bool = True):

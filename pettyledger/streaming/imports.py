@@ -6,7 +6,7 @@ batches go to quarantine, accepted ones are consolidated per (batch, key) and st
 epoch. The merged ledger is read from the stored ledger plus every applied batch, with the
 same "last batch by upload time, then id, wins" rule as the batch import, so the result does
 not depend on how batches were grouped into micro-batches or on restarts (a replayed epoch
-rewrites its own partition only).
+writes identical rows to a fresh attempt folder, and readers take one attempt per epoch).
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ def _apply_batch(spark: SparkSession, state_dir: str):
         seen = read_epochs(spark, verdict_dir, VERDICT_SCHEMA, below=epoch_id).select("batch_id")
         fresh = rows.distinct().join(seen, "batch_id", "left_anti").persist()
         verdicts = imp.validate_batches(fresh)
-        write_epoch(verdicts, verdict_dir, epoch_id)
-        stored = spark.read.parquet(verdict_dir).where(F.col("epoch") == epoch_id).drop("epoch")
+        stored = verdicts.persist()
+        write_epoch(stored, verdict_dir, epoch_id)
         write_epoch(imp.quarantined_rows(fresh, stored), quarantine_dir, epoch_id)
         normalized = imp.normalize_rows(fresh, stored)
         per_batch = (imp.encode_key(normalized).groupBy("batch_id", *imp.ENCODED_KEY)
                      .agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"),
                           F.min("uploaded_at").alias("uploaded_at"), F.min("row_ord").alias("first_row")))
         write_epoch(per_batch, applied_dir, epoch_id)
+        stored.unpersist()
         fresh.unpersist()
     return apply
 

@@ -50,11 +50,10 @@ def _update(spark: SparkSession, state_dir: str):
     def update(new_lines: DataFrame, epoch_id: int) -> None:
         bucketed = new_lines.withColumn("bucket", _bucket())
         write_epoch(bucketed.repartition("bucket"), lines_dir, epoch_id, ("bucket",))
-        stored = read_epochs(spark, lines_dir, LINE_SCHEMA)
+        stored = read_epochs(spark, lines_dir, LINE_SCHEMA, below=epoch_id + 1)
         fresh = stored.where(F.col("epoch") == epoch_id)
         buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        lines = (stored.where(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch_id))
-                 .drop("epoch", "bucket"))
+        lines = stored.where(F.col("bucket").isin(buckets)).drop("epoch", "bucket")
         touched = fresh.select(*KEYS).distinct()
         affected = _null_safe_semi(lines, touched)
         books = inv.consolidate(affected.where(F.col("side") == inv.BOOKS), inv.BOOKS)
