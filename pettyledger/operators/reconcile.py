@@ -205,3 +205,31 @@ def monthly_counts(recon: DataFrame) -> DataFrame:
     month = F.when(canonical, F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2)))
     return (recon.withColumn("month", month).groupBy("month")
             .agg(*[F.count_if(F.col("status") == s).cast("long").alias(s) for s in STATUSES]))
+
+
+AGE_BUCKETS = [(1, "0-1 months"), (3, "1-3 months"), (6, "3-6 months")]
+AGE_BEYOND = "6+ months"
+UNDATED = "undated"
+
+
+def supplier_aging(recon: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Register invoices the portal never showed, per supplier and age bucket.
+
+    ``as_of`` is one row with column ``as_of`` (a date); an invoice's age is the whole months
+    from its register date to that date. Undated invoices (date text not in canonical form)
+    form their own bucket.
+    """
+    missing = recon.where(F.col("status") == MISSING_IN_PORTAL)
+    invoice_date = F.to_date(F.when(F.col("book_date").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.col("book_date")),
+                             "dd-MM-yyyy")
+    aged = missing.crossJoin(F.broadcast(as_of)).withColumn(
+        "_months", F.floor(F.months_between(F.col("as_of"), invoice_date)))
+    bucket = F.when(F.col("_months").isNull(), F.lit(UNDATED))
+    for upper, label in AGE_BUCKETS:
+        bucket = bucket.when(F.col("_months") < upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGE_BEYOND))
+    return (aged.withColumn("age_bucket", bucket)
+            .groupBy("gstin_key", "age_bucket")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum(F.col("book_igst") + F.col("book_cgst") + F.col("book_sgst")).cast("decimal(24,6)")
+                 .alias("tax")))

@@ -149,3 +149,23 @@ def repeated_vouchers(ledger: DataFrame) -> DataFrame:
     big = larger.join(members, "first_entry_id").select(
         "first_entry_id", "entry_ids", "copies", *[F.col(f"g.{f}").alias(f) for f in fields])
     return pairs.unionByName(big)
+
+
+def backdated_vouchers(ledger: DataFrame, min_lag_days: int = 30) -> DataFrame:
+    """Vouchers keyed more than ``min_lag_days`` after their date, per account and keying month.
+
+    The keying day is the UTC date of ``recorded_at``; rows without a date or account are left
+    out. Counts and sums come from one partial-then-final aggregate.
+    """
+    from pettyledger.functions.dates import utc_date
+    keyed_on = utc_date("recorded_at")
+    lag = F.datediff(keyed_on, F.col("entry_date"))
+    rows = (ledger.where(F.col("entry_date").isNotNull() & F.col("account").isNotNull())
+            .select("account", F.date_format(keyed_on, "yyyy-MM").alias("keyed_month"), lag.alias("lag_days"),
+                    "received", "spent")
+            .where(F.col("lag_days") > min_lag_days))
+    return (rows.groupBy("account", "keyed_month")
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.coalesce(F.sum(F.coalesce("received", F.lit(0))), F.lit(0)).cast(MONEY_SUM).alias("received"),
+                 F.coalesce(F.sum(F.coalesce("spent", F.lit(0))), F.lit(0)).cast(MONEY_SUM).alias("spent"),
+                 F.max("lag_days").alias("max_lag_days")))

@@ -130,6 +130,11 @@ def unregistered_names(spark: SparkSession, base_dir: str) -> DataFrame:
                                    categories(spark, base_dir))
 
 
+def backdated_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vouchers keyed more than 30 days after their date, per account and keying month."""
+    return summ.backdated_vouchers(read_table(spark, base_dir, "ledger_entries"))
+
+
 def repeated_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     return summ.repeated_vouchers(ledger(spark, base_dir))
 
@@ -319,3 +324,15 @@ SELECT dimension, value,
        CAST(row_number() OVER (PARTITION BY dimension ORDER BY value COLLATE "C") AS INTEGER) AS position
 FROM v
 """
+
+BACKDATED_VOUCHERS_SQL = """
+WITH l AS (
+  SELECT account, strftime(CAST(recorded_at AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS keyed_month,
+         date_diff('day', entry_date, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days,
+         coalesce(received, 0) AS r, coalesce(spent, 0) AS s
+  FROM ledger_entries WHERE entry_date IS NOT NULL AND account IS NOT NULL
+)
+SELECT account, keyed_month, CAST(count(*) AS BIGINT) AS entries, CAST(sum(r) AS DECIMAL(22,2)) AS received,
+       CAST(sum(s) AS DECIMAL(22,2)) AS spent, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM l WHERE lag_days > 30 GROUP BY 1, 2
+"""

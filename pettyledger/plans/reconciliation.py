@@ -91,6 +91,14 @@ def monthly_recon_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.monthly_counts(reconciliation(spark, base_dir))
 
 
+def supplier_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices missing on the portal per supplier and age, as of the latest portal load date."""
+    books, portal = _lines(spark, base_dir)
+    recon = rec.reconcile(inv.consolidated_books(books), inv.consolidated_portal(portal))
+    as_of = portal.agg(F.to_date(F.max("loaded_at")).alias("as_of"))
+    return rec.supplier_aging(recon, as_of)
+
+
 def total_mode_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     books, portal = _lines(spark, base_dir)
     return rec.reconcile_totals(inv.consolidated_books(books), inv.consolidated_portal(portal))
@@ -375,3 +383,25 @@ SELECT CASE WHEN regexp_full_match(d, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN s
        CAST(count(*) FILTER (WHERE status = 'missing_in_books') AS BIGINT) AS missing_in_books
 FROM t GROUP BY 1
 """
+
+SUPPLIER_AGING_SQL = f"""
+WITH r AS ({RECONCILED_INVOICES_SQL}),
+a AS (SELECT CAST(max(loaded_at) AS DATE) AS as_of FROM portal_lines),
+m AS (
+  SELECT r.*, CASE WHEN regexp_full_match(book_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                   THEN CAST(strptime(book_date, '%d-%m-%Y') AS DATE) END AS d, a.as_of
+  FROM r, a WHERE status = 'missing_in_portal'
+), aged AS (
+  SELECT *, CASE WHEN d IS NULL THEN NULL
+                 ELSE (year(as_of) - year(d)) * 12 + month(as_of) - month(d)
+                      - CASE WHEN day(as_of) < day(d) AND NOT (day(as_of) = day(last_day(as_of)) AND day(d) >= day(as_of))
+                             THEN 1 ELSE 0 END END AS months
+  FROM m
+)
+SELECT gstin_key,
+       CASE WHEN months IS NULL THEN 'undated' WHEN months < 1 THEN '0-1 months' WHEN months < 3 THEN '1-3 months'
+            WHEN months < 6 THEN '3-6 months' ELSE '6+ months' END AS age_bucket,
+       CAST(count(*) AS BIGINT) AS invoices,
+       CAST(sum(book_igst + book_cgst + book_sgst) AS DECIMAL(24,6)) AS tax
+FROM aged GROUP BY 1, 2
+"""
