@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pettyledger.functions.dates import utc_date
 from pettyledger.operators import invoices as inv
 from pettyledger.operators import reconcile as rec
 from pettyledger.session import new_output_dir
@@ -95,7 +96,7 @@ def supplier_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoices missing on the portal per supplier and age, as of the latest portal load date."""
     books, portal = _lines(spark, base_dir)
     recon = rec.reconcile(inv.consolidated_books(books), inv.consolidated_portal(portal))
-    as_of = portal.agg(F.to_date(F.max("loaded_at")).alias("as_of"))
+    as_of = portal.agg(utc_date(F.max("loaded_at")).alias("as_of"))
     return rec.supplier_aging(recon, as_of)
 
 
