@@ -148,7 +148,8 @@ def monthly_account_balances(ledger: DataFrame) -> DataFrame:
                .agg(F.sum(F.coalesce("received", F.lit(0))).alias("r"),
                     F.sum(F.coalesce("spent", F.lit(0))).alias("s")))
     first = monthly.groupBy("account").agg(F.min("m").alias("first_m"))
-    last = monthly.agg(F.max("m").alias("last_m"))
+    last = (ledger.where(F.col("entry_date").isNotNull())
+            .agg(F.trunc(F.max("entry_date"), "month").alias("last_m")))
     grid = (first.crossJoin(F.broadcast(last))
             .select("account", F.explode(F.sequence("first_m", "last_m", F.expr("INTERVAL 1 MONTH"))).alias("m")))
     full = grid.join(monthly, ["account", "m"], "left").fillna(0, subset=["r", "s"])

@@ -253,7 +253,7 @@ WITH rows AS (
   FROM ledger_entries WHERE entry_date IS NOT NULL AND account IS NOT NULL
 ), monthly AS (SELECT account, m, sum(r) AS r, sum(s) AS s FROM rows GROUP BY account, m),
 bounds AS (SELECT account, min(m) AS first_m FROM monthly GROUP BY account),
-last AS (SELECT max(m) AS last_m FROM monthly),
+last AS (SELECT date_trunc('month', max(entry_date)) AS last_m FROM ledger_entries WHERE entry_date IS NOT NULL),
 grid AS (
   SELECT b.account, CAST(g.m AS DATE) AS m
   FROM bounds b, last, LATERAL (SELECT unnest(generate_series(b.first_m, last.last_m, INTERVAL 1 MONTH)) AS m) g

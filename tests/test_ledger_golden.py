@@ -111,3 +111,10 @@ def test_category_export_is_one_ordered_csv_with_header(spark, tmp_path):
     assert len(parts) == 1
     assert open(parts[0]).read().splitlines() == ["category,received,spent", "Repairs,0.00,600.00",
                                                   "Travel,0.00,500.00"]
+
+
+def test_monthly_close_runs_to_the_latest_dated_row_of_any_account(spark):
+    rows = EDGE_ROWS + [(9, "2026-06-10", None, 5, "Travel", "unassigned", 0)]
+    months = {(r.account, r.month) for r in bal.monthly_account_balances(ledger_df(spark, rows)).collect()}
+    assert ("dev", "2026-06") not in months and ("chand", "2026-06") in months and ("asha", "2026-06") in months
+    assert all(a is not None for a, _ in months)
