@@ -256,15 +256,12 @@ _CARRY = ("file", "row_idx", "has_total", "total_only")
 def _typed_sheet_lines(rows: DataFrame, layout: DataFrame, ordered: bool) -> tuple[DataFrame, DataFrame]:
     """Typed (books, portal) lines of valid workbooks, normalised like stored line tables.
 
-    With ``ordered``, ``row_ord`` orders lines by file name, then row.
+    With ``ordered``, ``row_ord`` is the pair (file, row_idx), which orders lines by file name,
+    then row, wherever a first line is picked.
     """
     texts = _line_texts(rows, layout)
     if ordered:
-        from pettyledger.operators.ranking import global_rank
-        files = global_rank(layout.select("file"), [F.asc("file")], rank_col="file_rank")
-        texts = (texts.join(files, "file", "inner")
-                 .withColumn("row_ord", F.shiftleft(F.col("file_rank").cast("long"), 32)
-                             + F.col("row_idx").cast("long")).drop("file_rank"))
+        texts = texts.withColumn("row_ord", F.struct("file", "row_idx"))
     else:
         texts = texts.withColumn("row_ord", F.lit(0).cast("long"))
     books = inv.typed_lines(texts.where(F.col("side") == inv.BOOKS), inv.BOOKS, "total_tax", _CARRY)
