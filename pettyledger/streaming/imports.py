@@ -71,3 +71,17 @@ def merged_ledger(spark: SparkSession, ledger: DataFrame, import_rows: DataFrame
     """
     return imp.merge_import(imp.consolidated_ledger_keys(ledger), applied_values(spark, state_dir),
                             imp.id_bounds(ledger, import_rows))
+
+
+def store_merged_book(spark: SparkSession, ledger: DataFrame, import_rows: DataFrame, accounts: DataFrame,
+                      categories: DataFrame, state_dir: str, out_dir: str) -> DataFrame:
+    """Write the merged ledger and both extended masters under ``out_dir``; returns the ledger."""
+    import os
+    from pettyledger.sources.tables import write_new
+    path = os.path.join(out_dir, "ledger_entries")
+    write_new(merged_ledger(spark, ledger, import_rows, state_dir), path)
+    stored = spark.read.parquet(path)
+    new_accounts, new_categories = imp.sync_masters(stored, accounts, categories)
+    write_new(new_accounts, os.path.join(out_dir, "account_master"))
+    write_new(new_categories, os.path.join(out_dir, "category_master"))
+    return stored

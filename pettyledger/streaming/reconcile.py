@@ -84,3 +84,10 @@ def current_result(spark: SparkSession, state_dir: str) -> DataFrame:
             & F.col("r.gstin_key").eqNullSafe(F.col("x.gstin_key"))
             & (F.col("r.epoch") == F.col("x._last")))
     return rows.alias("r").join(latest.alias("x"), cond, "left_semi").drop("epoch")
+
+
+def store_result(spark: SparkSession, state_dir: str, out_path: str) -> DataFrame:
+    """Write the current per-invoice result, partitioned by status, to a new ``out_path``."""
+    from pettyledger.sources.tables import write_new
+    write_new(current_result(spark, state_dir), out_path, partition_by=["status"])
+    return spark.read.parquet(out_path)
