@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from pettyledger.operators.scope import Scope, period_test, scope_test
 from pettyledger.schemas import MONEY_SUM
 
-BALANCE_COLUMNS = ["opening", "received", "spent", "closing", "overdrawn", "scope_empty"]
-
-
 def _zero() -> F.Column:
     return F.lit(0).cast(MONEY_SUM)
 

@@ -23,8 +23,6 @@ from pettyledger.functions.text import clean_text, null_if_blank
 from pettyledger.operators.ranking import global_rank
 from pettyledger.schemas import MONEY, MONEY_SUM
 
-KEY = ["entry_date", "account", "category", "description"]
-
 # Null-free encoding of the key: each nullable part becomes (value or a filler, is-null flag).
 # Grouping and joining on the encoding equals grouping and joining null-safely on the key,
 # and because the join keys are exactly the grouping columns, the upsert's join reuses the

@@ -28,9 +28,6 @@ PORTAL = "portal"
 # date_kind codes: the first line's date text is a readable date, unreadable text, or null.
 DATE_PARSED, DATE_RAW, DATE_NULL = 0, 1, 2
 
-LINE_COLUMNS = ["side", "row_ord", "invoice_key", "gstin_key", "date_text",
-                "igst", "cgst", "sgst", "total_tax"]
-
 
 def typed_lines(df: DataFrame, side: str, total_col: str | None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed working form of one side's lines (not yet de-duplicated).

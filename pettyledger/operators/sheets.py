@@ -51,9 +51,6 @@ PORTAL_ROLES = {
 }
 ROLE_ORDER = ["invoice", "gstin", "date", "igst", "cgst", "sgst", "total"]
 
-LAYOUT_SCHEMA = "file string, side string, names array<string>, kept array<int>"
-
-
 def side_of(file: Column) -> Column:
     return (F.when(file.startswith(BOOKS_PREFIX), F.lit(inv.BOOKS))
              .when(file.startswith(PORTAL_PREFIX), F.lit(inv.PORTAL)))

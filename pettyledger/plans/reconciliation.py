@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pettyledger.functions.dates import utc_date
 from pettyledger.operators import invoices as inv
 from pettyledger.operators import reconcile as rec
+from pettyledger.functions.text import WHITESPACE_CLASS
 from pettyledger.session import new_output_dir
 from pettyledger.sources.tables import read_table, write_new
 
@@ -149,8 +150,7 @@ def reconcile_total_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Plain-SQL statements of the same results (DuckDB dialect, tables registered as views).
 
-_WS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+_WS = WHITESPACE_CLASS
 
 NORMALIZED_LINES_SQL = r"""
 WITH raw AS (

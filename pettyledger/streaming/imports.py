@@ -22,9 +22,6 @@ VERDICT_SCHEMA = "batch_id long, status string, rows long, bad_rows long, first_
 APPLIED_SCHEMA = ("batch_id long, _k_date date, _n_date boolean, _k_account string, _n_account boolean, "
                   "_k_category string, _n_category boolean, description string, "
                   "received decimal(28,2), spent decimal(28,2), uploaded_at timestamp, first_row long")
-QUARANTINE_SCHEMA = ("batch_id long, row_ord long, upload_file string, row_no int, uploaded_at timestamp, "
-                     "date_text string, name string, received_text string, category string, "
-                     "description string, spent_text string, reason string")
 
 
 def _apply_batch(spark: SparkSession, state_dir: str):
