@@ -336,3 +336,24 @@ SELECT account, keyed_month, CAST(count(*) AS BIGINT) AS entries, CAST(sum(r) AS
        CAST(sum(s) AS DECIMAL(22,2)) AS spent, CAST(max(lag_days) AS INTEGER) AS max_lag_days
 FROM l WHERE lag_days > 30 GROUP BY 1, 2
 """
+
+STORED_LEDGER_SQL = """
+SELECT entry_id, entry_date, account, received, category, description, spent,
+       CAST(year(entry_date) AS INTEGER) AS year
+FROM ledger_entries
+"""
+
+SNAPSHOT_COUNTS_SQL = """
+SELECT 'ledger_entries' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ledger_entries
+UNION ALL SELECT 'account_master', CAST(count(*) AS BIGINT) FROM account_master
+UNION ALL SELECT 'category_master', CAST(count(*) AS BIGINT) FROM category_master
+"""
+
+RUNNING_TOTALS_SQL = """
+SELECT account, CAST(count(*) AS BIGINT) AS entries,
+       CAST(sum(coalesce(received, 0)) AS DECIMAL(22,2)) AS received,
+       CAST(sum(coalesce(spent, 0)) AS DECIMAL(22,2)) AS spent,
+       CAST(sum(coalesce(received, 0)) - sum(coalesce(spent, 0)) AS DECIMAL(22,2)) AS balance,
+       max(entry_date) AS last_entry_date
+FROM ledger_entries WHERE account IS NOT NULL GROUP BY account
+"""

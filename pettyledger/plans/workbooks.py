@@ -60,3 +60,17 @@ def reconcile_workbook_folder(spark: SparkSession, folder: str, out_dir: str) ->
     decode every workbook on the executors, detect layouts and reconcile every invoice."""
     from pettyledger.sources.workbooks import read_workbooks
     return run_workbook_reconciliation(sh.distinct_rows(read_workbooks(spark, folder)), out_dir)
+
+
+# Plain-SQL statements (DuckDB dialect, ``sheet_rows`` registered as a view).
+
+DISTINCT_SHEET_ROWS_SQL = "SELECT DISTINCT file, sheet, row_idx, cells FROM sheet_rows"
+
+BOOK_HEADER_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT file, row_idx, cells FROM sheet_rows WHERE starts_with(file, 'books/'))
+SELECT file, CAST(coalesce(min(row_idx) FILTER (WHERE len(list_filter(cells, lambda c:
+         c IS NOT NULL AND (contains(upper(c), 'GSTIN') OR contains(upper(c), 'INVOICE')
+                            OR contains(upper(c), 'BILL') OR contains(upper(c), 'VOUCHER')))) > 0), 0) AS INTEGER)
+       AS header_row
+FROM r GROUP BY file
+"""
