@@ -220,3 +220,23 @@ def sync_masters(merged: DataFrame, accounts: DataFrame, categories: DataFrame)
                       .unionByName(merged.select("category").where(F.col("category") != ""))
                       .where(F.col("category").isNotNull()).distinct())
     return new_accounts, new_categories
+
+
+def batch_audit(batches: DataFrame, normalized: DataFrame, ledger_keys: DataFrame) -> DataFrame:
+    """Per upload batch: its verdict, the keys it held, and of those the keys where it is the
+    last applied batch, split into replaced (the ledger had the key) and inserted (new)."""
+    per_batch = encode_key(normalized).groupBy("batch_id", *ENCODED_KEY).agg(
+        F.min("uploaded_at").alias("uploaded_at"), F.min("row_ord").alias("first_row"),
+        F.sum("received").alias("received"), F.sum("spent").alias("spent"))
+    latest = latest_of_batches(per_batch)
+    stored = ledger_keys.select(*ENCODED_KEY).withColumn("_stored", F.lit(True))
+    won = (latest.join(stored, ENCODED_KEY, "left")
+           .groupBy(F.col("last_batch_id").alias("batch_id"))
+           .agg(F.count(F.lit(1)).alias("keys_won"),
+                F.count_if(F.col("_stored").isNotNull()).cast("long").alias("keys_replaced"),
+                F.count_if(F.col("_stored").isNull()).cast("long").alias("keys_inserted")))
+    held = per_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("keys_held"))
+    out = batches.join(held, "batch_id", "left").join(won, "batch_id", "left")
+    return out.select("batch_id", "status", "rows", "bad_rows",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ["keys_held", "keys_won", "keys_replaced", "keys_inserted"]])
