@@ -144,12 +144,19 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]
                 yield name, r_idx, [cells.get(i) for i in range(width)]
 
 
+class UnreadableWorkbook(ValueError):
+    """A file in the workbook folder is not a readable XLSX archive."""
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for file, content in zip(batch["file"], batch["content"]):
-            for sheet, r_idx, cells in decode_workbook(bytes(content)):
-                out.append((file, sheet, r_idx, cells))
+            try:
+                rows = list(decode_workbook(bytes(content)))
+            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as err:
+                raise UnreadableWorkbook(f"cannot decode workbook {file}: {err}") from err
+            out.extend((file, sheet, r_idx, cells) for sheet, r_idx, cells in rows)
         yield pd.DataFrame(out, columns=["file", "sheet", "row_idx", "cells"])
 
 

@@ -73,3 +73,13 @@ def test_folder_job_reconciles_the_workbooks(spark, tmp_path):
     out = reconcile_workbook_folder(spark, folder, os.path.join(str(tmp_path), "out")).collect()
     assert [(r.invoice_key, r.gstin_key, r.status, r.mode) for r in out] == [
         ("1001", "GST000000000001", "matched", "component")]
+
+
+def test_a_corrupt_workbook_is_named_in_the_error(spark, tmp_path):
+    import pytest
+    folder = os.path.join(str(tmp_path), "in")
+    make_folder(folder)
+    with open(os.path.join(folder, "books", "broken.xlsx"), "wb") as fh:
+        fh.write(b"not a zip archive")  # made-up corrupt file for the test
+    with pytest.raises(Exception, match="cannot decode workbook books/broken.xlsx"):
+        read_workbooks(spark, folder).collect()
