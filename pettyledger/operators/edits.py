@@ -41,9 +41,20 @@ def deleted_entry_ids(sessions: DataFrame, edit_rows: DataFrame) -> DataFrame:
     return shown.join(kept, ["session_id", "entry_id"], "left_anti")
 
 
+def _touched(ledger: DataFrame, edit_rows: DataFrame) -> DataFrame:
+    """Ledger rows whose id some edit row carries.
+
+    A semi join against the edit rows' ids (a small set that adaptive execution broadcasts)
+    filters the ledger where it is scanned, so later joins with the edit rows never shuffle
+    the whole ledger.
+    """
+    ids = edit_rows.where(F.col("entry_id").isNotNull()).select("entry_id").distinct()
+    return ledger.join(ids, "entry_id", "left_semi")
+
+
 def edit_changes(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame) -> DataFrame:
     """Per session: rows deleted, updated, unchanged, inserted and skipped."""
-    stored = ledger.select("entry_id", *[F.col(f).alias(f"_s_{f}") for f in FIELDS])
+    stored = _touched(ledger, edit_rows).select("entry_id", *[F.col(f).alias(f"_s_{f}") for f in FIELDS])
     rows = edit_rows.join(stored.withColumn("_known", F.lit(True)), "entry_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     same = F.lit(True)
@@ -79,7 +90,7 @@ def replay_sessions(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame
                      F.coalesce("spent", F.lit(0)).cast(MONEY).alias("spent")))
     deletions = deleted_entry_ids(sessions, edit_rows).join(ordered, "session_id", "inner")
     first_delete = deletions.groupBy("entry_id").agg(F.min("_ord").alias("_del"))
-    stored_ids = ledger.select("entry_id", F.lit(True).alias("_stored"))
+    stored_ids = _touched(ledger, edit_rows).select("entry_id", F.lit(True).alias("_stored"))
     with_id = (edits.where(F.col("entry_id").isNotNull())
                .join(first_delete, "entry_id", "left").join(stored_ids, "entry_id", "left"))
     lands = F.coalesce(F.col("_stored"), F.lit(False)) & (F.col("_del").isNull() | (F.col("_ord") < F.col("_del")))
