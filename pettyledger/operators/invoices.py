@@ -180,3 +180,32 @@ def approx_supplier_invoice_counts(book_lines: DataFrame, portal_lines: DataFram
                 .agg(F.approx_count_distinct("invoice_key", rsd).cast("double").alias("invoices"))
                 .select(F.lit(side).alias("side"), "gstin_key", "invoices"))
     return one_side(book_lines, BOOKS).unionByName(one_side(portal_lines, PORTAL))
+
+
+def late_reported_invoices(portal_lines: DataFrame) -> DataFrame:
+    """Per supplier GSTIN on the portal: invoices, how many were first reported in a return
+    period later than the invoice's month, the longest such delay in periods, and invoices
+    whose date could not be read.
+
+    Lines are de-duplicated and consolidated per (invoice_key, gstin_key) like the portal side
+    of the reconciliation; an invoice's date is its first line's, its reporting period the
+    earliest ``return_period`` (``MMyyyy``) among its lines. Both aggregates are hash aggregates
+    with map-side partial steps, so a supplier with a large share of lines is reduced early.
+    """
+    period_text = F.col("return_period")
+    period = F.when(period_text.rlike(r"^[0-9]{6}$"),
+                    F.make_date(F.substring(period_text, 3, 4).cast("int"),
+                                F.substring(period_text, 1, 2).cast("int"), F.lit(1)))
+    lines = (typed_lines(portal_lines, PORTAL, None, carry=("return_period",))
+             .withColumn("period", period).drop("return_period").distinct())
+    invoices = (lines.groupBy("invoice_key", "gstin_key")
+                .agg(F.min_by("date_val", "row_ord").alias("invoice_date"), F.min("period").alias("period")))
+    months = (F.year("period") * 12 + F.month("period")) - (F.year("invoice_date") * 12 + F.month("invoice_date"))
+    return (invoices.where(F.col("gstin_key").isNotNull())
+            .withColumn("delay", months)
+            .groupBy("gstin_key")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.count_if(F.col("delay") > 0).cast("long").alias("late_invoices"),
+                 F.coalesce(F.max(F.when(F.col("delay") > 0, F.col("delay"))), F.lit(0)).cast("int")
+                 .alias("max_delay_periods"),
+                 F.count_if(F.col("invoice_date").isNull()).cast("long").alias("undated_invoices")))

@@ -93,6 +93,11 @@ def monthly_recon_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.monthly_counts(reconciliation(spark, base_dir))
 
 
+def late_reported_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier, invoices the portal shows first in a later return period than their month."""
+    return inv.late_reported_invoices(read_table(spark, base_dir, "portal_lines"))
+
+
 def supplier_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoices missing on the portal per supplier and age, as of the latest portal load date."""
     books, portal = _lines(spark, base_dir)
@@ -406,3 +411,27 @@ SELECT gstin_key,
        CAST(sum(book_igst + book_cgst + book_sgst) AS DECIMAL(24,6)) AS tax
 FROM aged GROUP BY 1, 2
 """
+
+LATE_REPORTED_INVOICES_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT row_ord, gstin, invoice_no, invoice_date, return_period FROM portal_lines
+), lines AS (
+  SELECT n.row_ord, n.invoice_key, n.gstin_key, r.return_period,
+         CASE WHEN regexp_full_match(n.date_text, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+              THEN CAST(strptime(n.date_text, '%d-%m-%Y') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(r.return_period, '[0-9]{{6}}')
+              THEN make_date(CAST(substr(r.return_period, 3, 4) AS INT), CAST(substr(r.return_period, 1, 2) AS INT), 1)
+         END AS p
+  FROM ({NORMALIZED_LINES_SQL}) n JOIN raw r ON r.row_ord = n.row_ord
+  WHERE n.side = 'portal'
+), inv AS (
+  SELECT invoice_key, gstin_key, first(d ORDER BY row_ord) AS d, min(p) AS p FROM lines GROUP BY 1, 2
+), delays AS (
+  SELECT *, (year(p) * 12 + month(p)) - (year(d) * 12 + month(d)) AS delay FROM inv WHERE gstin_key IS NOT NULL
+)
+SELECT gstin_key, CAST(count(*) AS BIGINT) AS invoices,
+       CAST(count(*) FILTER (WHERE delay > 0) AS BIGINT) AS late_invoices,
+       CAST(coalesce(max(delay) FILTER (WHERE delay > 0), 0) AS INTEGER) AS max_delay_periods,
+       CAST(count(*) FILTER (WHERE d IS NULL) AS BIGINT) AS undated_invoices
+FROM delays GROUP BY gstin_key
+"""
