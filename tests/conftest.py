@@ -31,3 +31,11 @@ def duck_views(folder: str):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
     return con
+
+
+def data_folder(root: str, name: str) -> str:
+    """A data folder under TEST_DATA_DIR; tests on an absent folder are skipped."""
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables not present under TEST_DATA_DIR")
+    return path

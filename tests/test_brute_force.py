@@ -14,6 +14,7 @@ from pettyledger.operators import reconcile as rec
 from pettyledger.plans import edits as ED
 from pettyledger.plans.ledger import ledger
 from pettyledger.sources.tables import read_table
+from tests.conftest import data_folder
 
 FIELDS = ["entry_date", "account", "received", "category", "description", "spent"]
 
@@ -46,7 +47,7 @@ def replay_in_python(ledger_rows, sessions, edit_rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_session_replay_matches_sequential_replay(spark, data_root, folder):
-    base = os.path.join(data_root, folder)
+    base = data_folder(data_root, folder)
     ledger_rows = [r.asDict() for r in ledger(spark, base).collect()]
     sessions = [r.asDict() for r in read_table(spark, base, "edit_sessions").collect()]
     edit_rows = [r.asDict() for r in read_table(spark, base, "edit_rows").collect()]
