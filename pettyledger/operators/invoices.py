@@ -194,8 +194,7 @@ def late_reported_invoices(portal_lines: DataFrame) -> DataFrame:
     """
     period_text = F.col("return_period")
     period = F.when(period_text.rlike(r"^[0-9]{6}$"),
-                    F.make_date(F.substring(period_text, 3, 4).cast("int"),
-                                F.substring(period_text, 1, 2).cast("int"), F.lit(1)))
+                    F.call_function("try_to_date", F.concat(F.lit("01"), period_text), F.lit("ddMMyyyy")))
     lines = (typed_lines(portal_lines, PORTAL, None, carry=("return_period",))
              .withColumn("period", period).drop("return_period").distinct())
     invoices = (lines.groupBy("invoice_key", "gstin_key")

@@ -420,8 +420,7 @@ WITH raw AS (
          CASE WHEN regexp_full_match(n.date_text, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
               THEN CAST(strptime(n.date_text, '%d-%m-%Y') AS DATE) END AS d,
          CASE WHEN regexp_full_match(r.return_period, '[0-9]{{6}}')
-              THEN make_date(CAST(substr(r.return_period, 3, 4) AS INT), CAST(substr(r.return_period, 1, 2) AS INT), 1)
-         END AS p
+              THEN CAST(try_strptime('01' || r.return_period, '%d%m%Y') AS DATE) END AS p
   FROM ({NORMALIZED_LINES_SQL}) n JOIN raw r ON r.row_ord = n.row_ord
   WHERE n.side = 'portal'
 ), inv AS (

@@ -129,3 +129,12 @@ def test_duplicate_lines_report_every_line(spark):
     portal = portal_df(spark, [(1, "INV-1", GSTIN, "03-04-2026", "100.00", "0.00", "0.00")])
     dups = inv.duplicate_lines(books, portal).where(F.col("side") == "books").collect()
     assert sorted(r.row_ord for r in dups) == [1, 2] and {r.occurrences for r in dups} == {2}
+
+
+def test_late_reporting_tolerates_a_malformed_period(spark):
+    rows = [(1, "p.xlsx", "132025", GSTIN, "t", "I-1", "Regular", "03-04-2026", "0", "Goa", "N", "0",
+             "1", "0", "0", "0", "Yes", T0),
+            (2, "p.xlsx", "052026", GSTIN, "t", "I-2", "Regular", "03-04-2026", "0", "Goa", "N", "0",
+             "1", "0", "0", "0", "Yes", T0)]
+    out = inv.late_reported_invoices(spark.createDataFrame(rows, PORTAL_LINES)).first()
+    assert (out.invoices, out.late_invoices, out.max_delay_periods) == (2, 1, 1)
