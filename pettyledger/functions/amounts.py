@@ -41,11 +41,12 @@ def parse_money(c: Column | str, dtype: T.DecimalType = T.DecimalType(18, 2),
                 trimmed: bool = False) -> Column:
     """Strict ledger reading: the numeral rounded half-even to the type's scale, blank as 0.
 
-    Text that is not a numeral gives null here; batch validation rejects such rows first.
+    Text that is not a numeral gives null here; batch validation rejects such rows first. A
+    numeral too large for the type also gives null rather than failing the job.
     """
     text = _text(c, trimmed)
     exact = text.try_cast(T.DecimalType(38, 10))
-    value = F.when(text.rlike(NUMERAL), F.bround(exact, dtype.scale).cast(dtype))
+    value = F.when(text.rlike(NUMERAL), F.bround(exact, dtype.scale).try_cast(dtype))
     return F.when(F.coalesce(text, F.lit("")) == "", F.lit(0).cast(dtype)).otherwise(value)
 
 
