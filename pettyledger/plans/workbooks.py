@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pettyledger.functions.text import WHITESPACE_CHARS
 from pettyledger.operators import sheets as sh
 from pettyledger.session import new_output_dir
 from pettyledger.sources.tables import read_table, write_new
@@ -74,3 +75,44 @@ SELECT file, CAST(coalesce(min(row_idx) FILTER (WHERE len(list_filter(cells, lam
        AS header_row
 FROM r GROUP BY file
 """
+
+PORTAL_HEADERS_SQL = """
+WITH r AS (SELECT DISTINCT file, sheet, row_idx, cells FROM sheet_rows
+           WHERE starts_with(file, 'portal/') AND sheet = 'B2B'),
+stats AS (SELECT file, max(row_idx) AS last_row, max(len(cells)) AS width FROM r GROUP BY file HAVING max(row_idx) >= 5),
+hdr AS (
+  SELECT s.file, s.width,
+         (SELECT cells FROM r WHERE r.file = s.file AND row_idx = 4) AS t,
+         (SELECT cells FROM r WHERE r.file = s.file AND row_idx = 5) AS b
+  FROM stats s
+), filled AS (
+  SELECT file, width,
+         list_transform(range(1, width + 1), lambda i:
+           coalesce(trim(list_filter(list_slice(coalesce(t, []), 1, i), lambda x: x IS NOT NULL)[-1], '@WS'), '')) AS t,
+         list_transform(range(1, width + 1), lambda i:
+           coalesce(trim(list_filter(list_slice(coalesce(b, []), 1, i), lambda x: x IS NOT NULL)[-1], '@WS'), '')) AS b
+  FROM hdr
+), named AS (
+  SELECT file, width, list_transform(range(1, width + 1), lambda i: trim(replace(
+    CASE WHEN t[i] = b[i] OR b[i] = '' OR contains(b[i], 'Unnamed')
+         THEN CASE WHEN t[i] <> '' AND NOT contains(t[i], 'Unnamed') THEN t[i]
+                   WHEN NOT contains(b[i], 'Unnamed') THEN b[i] ELSE 'Col' END
+         WHEN contains(t[i], 'Unnamed') THEN b[i]
+         ELSE t[i] || '_' || b[i] END, chr(10), ' '), '@WS')) AS names
+  FROM filled
+), numbered AS (
+  SELECT file, list_transform(range(1, width + 1), lambda i:
+    CASE WHEN len(list_filter(list_slice(names, 1, i - 1), lambda y: y = names[i])) > 0
+         THEN names[i] || '_' || CAST(len(list_filter(list_slice(names, 1, i - 1), lambda y: y = names[i])) AS VARCHAR)
+         ELSE names[i] END) AS names
+  FROM named
+), cols AS (
+  SELECT file, CAST(generate_subscripts(names, 1) - 1 AS INTEGER) AS position, unnest(names) AS name FROM numbered
+), kept AS (
+  SELECT DISTINCT file, CAST(p AS INTEGER) AS position
+  FROM (SELECT file, cells, unnest(range(0, len(cells))) AS p FROM r WHERE row_idx >= 6)
+  WHERE cells[p + 1] IS NOT NULL
+)
+SELECT c.file, c.position, c.name, k.position IS NOT NULL AS kept
+FROM cols c LEFT JOIN kept k ON k.file = c.file AND k.position = c.position
+""".replace("@WS", WHITESPACE_CHARS)
