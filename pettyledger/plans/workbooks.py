@@ -116,3 +116,96 @@ hdr AS (
 SELECT c.file, c.position, c.name, k.position IS NOT NULL AS kept
 FROM cols c LEFT JOIN kept k ON k.file = c.file AND k.position = c.position
 """.replace("@WS", WHITESPACE_CHARS)
+
+
+def _keyword_rows() -> str:
+    rows = [f"('{side}', '{role}', '{word}')"
+            for side, table in (("books", sh.BOOK_ROLES), ("portal", sh.PORTAL_ROLES))
+            for role, words in table.items() for word in words]
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS k(side, role, keyword)"
+
+
+_LAYOUT_SQL = """
+WITH r AS (SELECT DISTINCT file, sheet, row_idx, cells FROM sheet_rows),
+bh AS (
+  SELECT file, CAST(coalesce(min(row_idx) FILTER (WHERE len(list_filter(cells, lambda c:
+           c IS NOT NULL AND (contains(upper(c), 'GSTIN') OR contains(upper(c), 'INVOICE')
+                              OR contains(upper(c), 'BILL') OR contains(upper(c), 'VOUCHER')))) > 0), 0) AS INTEGER) AS h
+  FROM r WHERE starts_with(file, 'books/') GROUP BY file
+), bw AS (
+  SELECT r.file, bh.h, max(len(r.cells)) AS width FROM r JOIN bh ON bh.file = r.file WHERE r.row_idx >= bh.h
+  GROUP BY r.file, bh.h
+), bhead AS (
+  SELECT bw.file, bw.width, coalesce(hr.cells, []) AS hc
+  FROM bw LEFT JOIN r hr ON hr.file = bw.file AND hr.row_idx = bw.h
+), braw AS (
+  SELECT file, width, list_transform(range(1, width + 1), lambda i:
+           coalesce(hc[i], 'Unnamed: ' || CAST(i - 1 AS VARCHAR))) AS names
+  FROM bhead
+), bnames AS (
+  SELECT file, 'books' AS side, list_transform(range(1, width + 1), lambda i:
+    CASE WHEN len(list_filter(list_slice(names, 1, i - 1), lambda y: y = names[i])) > 0
+         THEN names[i] || '.' || CAST(len(list_filter(list_slice(names, 1, i - 1), lambda y: y = names[i])) AS VARCHAR)
+         ELSE names[i] END) AS names
+  FROM braw
+), pnames AS (
+  SELECT file, 'portal' AS side, list(name ORDER BY position) AS names FROM (@PORTAL) GROUP BY file
+), names AS (SELECT * FROM bnames UNION ALL SELECT * FROM pnames),
+data AS (
+  SELECT r.file, r.row_idx, r.cells FROM r JOIN bh ON bh.file = r.file WHERE r.row_idx > bh.h
+  UNION ALL
+  SELECT r.file, r.row_idx, r.cells FROM r JOIN pnames p ON p.file = r.file WHERE r.sheet = 'B2B' AND r.row_idx >= 6
+), keptpos AS (
+  SELECT file, list_sort(list(DISTINCT p)) AS kept FROM (
+    SELECT file, cells, unnest(range(0, len(cells))) AS p FROM data) WHERE cells[p + 1] IS NOT NULL GROUP BY file
+), layout AS (
+  SELECT n.file, n.side, coalesce(k.kept, []) AS kept,
+         list_transform(coalesce(k.kept, []), lambda p: n.names[p + 1]) AS knames
+  FROM names n LEFT JOIN keptpos k ON k.file = n.file
+), kw AS (@KEYWORDS),
+roles AS (
+  SELECT l.file, l.side, kw.role,
+         min(i - 1) FILTER (WHERE contains(upper(trim(l.knames[i], '@WS')), kw.keyword)) AS position
+  FROM layout l JOIN kw ON kw.side = l.side, LATERAL (SELECT unnest(range(1, len(l.knames) + 1)) AS i)
+  GROUP BY l.file, l.side, kw.role
+)
+"""
+
+SHEET_RECORDS_SQL = (_LAYOUT_SQL + """
+SELECT d.file, d.row_idx, l.knames AS names, list_transform(l.kept, lambda p: d.cells[p + 1]) AS cells
+FROM data d JOIN layout l ON l.file = d.file
+WHERE len(list_filter(list_transform(l.kept, lambda p: d.cells[p + 1]), lambda c: c IS NOT NULL)) > 0
+""")
+
+SHEET_ROLES_SQL = (_LAYOUT_SQL + """
+, grid AS (SELECT l.file, l.side, kw.role, l.knames FROM layout l JOIN (SELECT DISTINCT side, role FROM kw) kw ON kw.side = l.side)
+SELECT g.file, g.role, g.knames[ro.position + 1] AS "column", CAST(ro.position AS INTEGER) AS position
+FROM grid g LEFT JOIN roles ro ON ro.file = g.file AND ro.role = g.role
+""")
+
+SHEET_ROLE_CHECK_SQL = (_LAYOUT_SQL + """
+, per AS (
+  SELECT f.file, CASE WHEN starts_with(f.file, 'books/') THEN 'books' ELSE 'portal' END AS side,
+         bool_or(r2.sheet = 'B2B') AS has_b2b
+  FROM (SELECT DISTINCT file FROM r WHERE starts_with(file, 'books/') OR starts_with(file, 'portal/')) f
+  JOIN r r2 ON r2.file = f.file GROUP BY f.file
+), bound AS (
+  SELECT file, bool_or(role = 'invoice' AND position IS NOT NULL) AS inv, bool_or(role = 'gstin' AND position IS NOT NULL) AS gst,
+         bool_or(role = 'date' AND position IS NOT NULL) AS dt, bool_or(role IN ('igst', 'cgst', 'total') AND position IS NOT NULL) AS tax
+  FROM roles GROUP BY file
+), missing AS (
+  SELECT per.file,
+         CASE WHEN per.side = 'portal' AND NOT per.has_b2b THEN ['B2B']
+              ELSE list_filter([CASE WHEN NOT coalesce(b.inv, false) THEN 'invoice' END,
+                                CASE WHEN NOT coalesce(b.gst, false) THEN 'gstin' END,
+                                CASE WHEN NOT coalesce(b.dt, false) THEN 'date' END,
+                                CASE WHEN per.side = 'books' AND NOT coalesce(b.tax, false) THEN 'tax' END],
+                               lambda x: x IS NOT NULL) END AS missing
+  FROM per LEFT JOIN bound b ON b.file = per.file
+)
+SELECT file, missing FROM missing WHERE len(missing) > 0
+""")
+
+for _name in ("SHEET_RECORDS_SQL", "SHEET_ROLES_SQL", "SHEET_ROLE_CHECK_SQL"):
+    globals()[_name] = (globals()[_name].replace("@PORTAL", PORTAL_HEADERS_SQL)
+                        .replace("@KEYWORDS", _keyword_rows()).replace("@WS", WHITESPACE_CHARS))
