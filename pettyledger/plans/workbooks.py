@@ -209,3 +209,96 @@ SELECT file, missing FROM missing WHERE len(missing) > 0
 for _name in ("SHEET_RECORDS_SQL", "SHEET_ROLES_SQL", "SHEET_ROLE_CHECK_SQL"):
     globals()[_name] = (globals()[_name].replace("@PORTAL", PORTAL_HEADERS_SQL)
                         .replace("@KEYWORDS", _keyword_rows()).replace("@WS", WHITESPACE_CHARS))
+
+
+def _trimmed(expr: str) -> str:
+    return f"trim({expr}, '{WHITESPACE_CHARS}')"
+
+
+def _date_text(expr: str) -> str:
+    d = _trimmed(expr)
+    parsed = (f"coalesce("
+              f"CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({d}, '%Y-%m-%d') AS DATE) END, "
+              f"CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+              f"THEN CAST(try_strptime({d}, '%Y-%m-%d %H:%M:%S') AS DATE) END, "
+              f"CASE WHEN regexp_full_match({d}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({d}, '%d/%m/%Y') AS DATE) END, "
+              f"CASE WHEN regexp_full_match({d}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN CAST(try_strptime({d}, '%d-%m-%Y') AS DATE) END)")
+    return f"coalesce(strftime({parsed}, '%d-%m-%Y'), {d})"
+
+
+def _amount(expr: str) -> str:
+    t = _trimmed(expr)
+    return (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DECIMAL(20,6)) "
+            f"ELSE CAST(0 AS DECIMAL(20,6)) END")
+
+
+SHEET_INVOICE_LINES_SQL = _LAYOUT_SQL.replace("@PORTAL", PORTAL_HEADERS_SQL).replace(
+    "@KEYWORDS", _keyword_rows()).replace("@WS", WHITESPACE_CHARS) + f"""
+, pos AS (
+  SELECT file, side,
+         max(position) FILTER (WHERE role = 'invoice') AS inv_pos, max(position) FILTER (WHERE role = 'gstin') AS gst_pos,
+         max(position) FILTER (WHERE role = 'date') AS date_pos, max(position) FILTER (WHERE role = 'igst') AS igst_pos,
+         max(position) FILTER (WHERE role = 'cgst') AS cgst_pos, max(position) FILTER (WHERE role = 'sgst') AS sgst_pos,
+         max(position) FILTER (WHERE role = 'total') AS total_pos
+  FROM roles GROUP BY file, side
+), usable AS (
+  SELECT * FROM pos WHERE inv_pos IS NOT NULL AND gst_pos IS NOT NULL AND date_pos IS NOT NULL
+     AND (side = 'portal' OR igst_pos IS NOT NULL OR cgst_pos IS NOT NULL OR total_pos IS NOT NULL)
+     AND file IN (SELECT file FROM r WHERE starts_with(file, 'books/') OR sheet = 'B2B')
+), rec AS (
+  SELECT d.file, d.row_idx, list_transform(l.kept, lambda p: d.cells[p + 1]) AS cells
+  FROM data d JOIN layout l ON l.file = d.file
+), cells AS (
+  SELECT u.side, rec.file, rec.row_idx, rec.cells[u.inv_pos + 1] AS inv, rec.cells[u.gst_pos + 1] AS gst,
+         rec.cells[u.date_pos + 1] AS dt, rec.cells[u.igst_pos + 1] AS i, rec.cells[u.cgst_pos + 1] AS c,
+         rec.cells[u.sgst_pos + 1] AS s, rec.cells[u.total_pos + 1] AS t, u.total_pos, u.igst_pos, u.cgst_pos
+  FROM rec JOIN usable u ON u.file = rec.file
+  WHERE len(list_filter(rec.cells, lambda x: x IS NOT NULL)) > 0
+)
+SELECT side, file, row_idx,
+       nullif(upper({_trimmed("inv")}), '') AS invoice_key, nullif(upper({_trimmed("gst")}), '') AS gstin_key,
+       {_date_text("dt")} AS date_text, {_amount("i")} AS igst, {_amount("c")} AS cgst, {_amount("s")} AS sgst,
+       CASE WHEN side = 'books' AND total_pos IS NOT NULL THEN {_amount("t")} END AS total_tax,
+       side = 'books' AND total_pos IS NOT NULL AND igst_pos IS NULL AND cgst_pos IS NULL AS total_only
+FROM cells
+"""
+
+RECONCILED_WORKBOOKS_SQL = """
+WITH l AS (@LINES),
+c AS (
+  SELECT side, invoice_key, gstin_key, first(date_text ORDER BY file, row_idx) AS date_text,
+         CAST(sum(igst) AS DECIMAL(20,6)) AS igst, CAST(sum(cgst) AS DECIMAL(20,6)) AS cgst,
+         CAST(sum(sgst) AS DECIMAL(20,6)) AS sgst,
+         CAST(sum(CASE WHEN total_only THEN coalesce(total_tax, 0) ELSE igst + cgst + sgst END) AS DECIMAL(20,6)) AS total,
+         bool_or(total_only) AS by_total
+  FROM l GROUP BY side, invoice_key, gstin_key
+), b AS (SELECT * FROM c WHERE side = 'books'), p AS (SELECT * FROM c WHERE side = 'portal'),
+j AS (
+  SELECT coalesce(b.invoice_key, p.invoice_key) AS invoice_key, coalesce(b.gstin_key, p.gstin_key) AS gstin_key,
+         b.date_text AS book_date, p.date_text AS portal_date,
+         b.igst AS book_igst, b.cgst AS book_cgst, b.sgst AS book_sgst,
+         p.igst AS portal_igst, p.cgst AS portal_cgst, p.sgst AS portal_sgst,
+         b.total AS bt, p.total AS pt, coalesce(b.by_total, false) AS by_total,
+         b.side IS NOT NULL AS has_b, p.side IS NOT NULL AS has_p
+  FROM b FULL OUTER JOIN p ON b.invoice_key = p.invoice_key AND b.gstin_key = p.gstin_key
+), d AS (
+  SELECT *, has_b AND has_p AS paired,
+         CASE WHEN has_b AND has_p AND NOT by_total THEN CAST(round_even(book_igst - portal_igst, 2) AS DECIMAL(20,2)) END AS diff_igst,
+         CASE WHEN has_b AND has_p AND NOT by_total THEN CAST(round_even(book_cgst - portal_cgst, 2) AS DECIMAL(20,2)) END AS diff_cgst,
+         CASE WHEN has_b AND has_p AND NOT by_total THEN CAST(round_even(book_sgst - portal_sgst, 2) AS DECIMAL(20,2)) END AS diff_sgst,
+         CASE WHEN has_b AND has_p AND by_total THEN CAST(round_even(bt - pt, 2) AS DECIMAL(20,2)) END AS diff_total
+  FROM j
+)
+SELECT invoice_key, gstin_key, book_date, portal_date, book_igst, book_cgst, book_sgst,
+       portal_igst, portal_cgst, portal_sgst, diff_igst, diff_cgst, diff_sgst,
+       CASE WHEN paired AND book_date IS NOT DISTINCT FROM portal_date
+                 AND (CASE WHEN by_total THEN abs(diff_total) <= 1
+                           ELSE abs(diff_igst) <= 1 AND abs(diff_cgst) <= 1 AND abs(diff_sgst) <= 1 END)
+            THEN 'matched' WHEN paired THEN 'mismatched'
+            WHEN has_b THEN 'missing_in_portal' ELSE 'missing_in_books' END AS status,
+       CASE WHEN by_total THEN 'total' ELSE 'component' END AS mode,
+       CASE WHEN paired AND by_total THEN bt END AS book_total,
+       CASE WHEN paired AND by_total THEN pt END AS portal_total,
+       diff_total
+FROM d
+""".replace("@LINES", SHEET_INVOICE_LINES_SQL)
