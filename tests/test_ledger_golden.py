@@ -118,3 +118,13 @@ def test_monthly_close_runs_to_the_latest_dated_row_of_any_account(spark):
     months = {(r.account, r.month) for r in bal.monthly_account_balances(ledger_df(spark, rows)).collect()}
     assert ("dev", "2026-06") not in months and ("chand", "2026-06") in months and ("asha", "2026-06") in months
     assert all(a is not None for a, _ in months)
+
+
+def test_selected_accounts_limit_the_roster_and_the_overall_row(spark):
+    scope = Scope(years=(2026,), months=("January", "March"), accounts=("bela", "chand"))
+    book, masters = ledger_df(spark, EDGE_ROWS), accounts_df(spark, EDGE_ACCOUNTS)
+    rows = _by_account(bal.account_balances(book, masters, scope))
+    assert set(rows) == {"bela", "chand"}
+    overall = bal.scope_balances(book, scope).first()
+    # bela's March rows are in scope; chand has none, so the shared anchor is 2026-03-03
+    assert (overall.opening, overall.received, overall.spent, overall.closing) == (1000, 0, 600, 400)
