@@ -97,3 +97,13 @@ def test_later_sessions_see_earlier_deletions(spark):
     out = ed.replay_sessions(ledger_df(spark, EDGE_ROWS), sessions, edits).collect()
     assert 3 not in {r.entry_id for r in out}
     assert any(r.description == "top-up again" and r.entry_id > 8 for r in out)
+
+
+def test_rejected_batches_are_quarantined_with_reasons(spark):
+    good = import_df(spark, [("2026-04-02", "asha", "1", "Travel", "a", "2")], batch_id=1)
+    bad = import_df(spark, [("2026-04-02", "asha", "abc", "Travel", "b", "2"),
+                            ("2026-04-03", "asha", "1", "Travel", "c", "2")], batch_id=2)
+    rows = good.unionByName(bad)
+    quarantined = imp.quarantined_rows(rows, imp.validate_batches(rows)).collect()
+    assert {r.batch_id for r in quarantined} == {2} and len(quarantined) == 2
+    assert sorted(str(r.reason) for r in quarantined) == ["None", "unreadable received amount"]
