@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+BYTES_AT_ONCE = 2_000_000  # of text that a task works on at a time, or one longer text
+
 
 def with_arrow_columns(df: DataFrame, column: str, outputs: str,
                        compute: Callable[[pa.Array], list[pa.Array]], keep_input: bool = True) -> DataFrame:
     """``df`` with the columns ``outputs`` (a DDL list) that ``compute`` derives from ``column``.
 
-    ``compute`` gets one Arrow batch of the column and returns one array per output. An existing
+    ``compute`` gets some rows of the column (text or binary) as an Arrow array and returns one array per output. An existing
     column that has an output's name, in any case, is replaced. ``keep_input=False`` leaves the
     input column out of the result, which saves copying long texts back to the JVM.
     """
@@ -26,8 +29,10 @@ def with_arrow_columns(df: DataFrame, column: str, outputs: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = compute(batch.column(source))
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + results, names + added.names)
+            for part in slices_of(pc.binary_length(batch.column(source)).fill_null(0).to_pylist(), BYTES_AT_ONCE):
+                rows = batch.slice(part.start, part.stop - part.start)
+                results = compute(rows.column(source))
+                yield pa.RecordBatch.from_arrays([rows.column(n) for n in names] + results, names + added.names)
 
     source = next(name for name in df.columns if name.lower() == column.lower())
     return df.mapInArrow(run, StructType([*kept, *added.fields]))

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pettyledger.llm.batches import slices_of, with_arrow_columns
+from pettyledger.llm.batches import with_arrow_columns
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, words, numbers, other symbols, and white space, each with one leading blank.
@@ -29,8 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NO_TOKEN = np.int32(2**31 - 1)
 LONGEST_ROW = 512  # bytes; longer pieces are merged one by one through a heap
-CACHED_PIECES = 500_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,21 +83,19 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pairs = PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(pattern).findall
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        packed: list[bytes] = []
-        for part in slices_of([len(t or "") for t in texts], CHARS_AT_ONCE):
-            cut = [self.split(t or "") for t in texts[part]]
-            if len(self.cache) > CACHED_PIECES:
-                self.cache.clear()
-            new = list(set().union(*cut) - self.cache.keys())
-            self.cache.update(zip(new, self.encode_pieces([p.encode("utf-8", "replace") for p in new]), strict=True))
-            packed += [b"".join(map(self.cache.__getitem__, pieces)) for pieces in cut]
-        return packed
+        cut = [self.split(t or "") for t in texts]
+        if len(self.cache) > CACHED_PIECES:
+            self.cache.clear()
+        new = list(set().union(*cut) - self.cache.keys())
+        self.cache.update(zip(new, self.encode_pieces([p.encode("utf-8", "replace") for p in new]), strict=True))
+        return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in cut]
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each piece."""
@@ -115,7 +112,7 @@ class Encoder:
                 width = len(piece) if len(piece) <= 16 else 1 << (len(piece) - 1).bit_length()
                 rows_by_width.setdefault(width, []).append(i)
         for width, rows in rows_by_width.items():
-            step = max(1, 4_000_000 // width)
+            step = max(1, 1_000_000 // width)
             for start in range(0, len(rows), step):
                 self.encode_matrix(pieces, rows[start:start + step], width, out)
         return out
@@ -209,8 +206,7 @@ def decode(df: DataFrame, ranks_path: str, token_ids: str = "token_ids", keep_id
         shared = df.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(packed: pa.Array) -> list[pa.Array]:
-        ranks = _encoder(shared.value, SPLIT_PATTERN).ranks
-        token = {rank: t for t, rank in ranks.items()}.__getitem__
+        token = _encoder(shared.value, SPLIT_PATTERN).tokens.__getitem__
         texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed.to_pylist()]
         return [pa.array(texts, pa.binary())]
 

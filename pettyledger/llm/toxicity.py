@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -111,7 +112,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, **setti
         lambda batch: [pa.array([" ".join(set(WORDS((t or "").lower()))) for t in batch.to_pylist()], pa.string())],
         keep_input=False)
     rows = sorted((r.doc_id, r.toxic, r.words) for r in texts.collect())
-    return fit_words([set(words.split()) for _, _, words in rows], [int(toxic > 0) for _, toxic, _ in rows], **settings)
+    return fit_words([set(map(sys.intern, words.split())) for _, _, words in rows], [int(toxic > 0) for _, toxic, _ in rows], **settings)
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
