@@ -1,7 +1,7 @@
 """Benchmark questions in documents, also when their numbers, names or units were changed.
 
-Words are brought to a template: numbers, names (capitalised words within a sentence) and units
-after numbers become typed placeholders, everything else is lower-cased without its punctuation.
+Texts are brought to a template: numbers, names (capitalised words within a sentence) and units
+after numbers become typed placeholders, everything else is lower-cased, without punctuation.
 Runs of five template words are hashed, and documents are joined with the benchmark on the hashes.
 Where a document follows an item far enough, the values behind the placeholders are compared: a
 re-parameterised question replaces each value by one other value throughout, so a match whose
@@ -22,26 +22,24 @@ LONG_PASSAGE = 20  # runs that are a leak even if the item is much longer
 BROADCAST_RUNS = 500_000  # benchmark runs up to which they are sent to every executor (about 20 MB)
 UNITS = ("mm|cm|m|km|in|ft|mi|miles?|metres?|meters?|mg|g|kg|lb|lbs|pounds?|ml|l|litres?|liters?|s|sec|seconds?|min|"
          "minutes?|h|hours?|days?|weeks?|months?|years?|kmh|mph|usd|eur|dollars?|euros?|cents?|percent|degrees?")
-NUMBER = r"^[^\p{L}\p{N}]*\p{N}[\p{N}.,:/]*[^\p{L}\p{N}]*$"
+# Placeholders are private-use characters, which no punctuation or letter class holds.
+NUMBER, UNIT, NAME = "\uE001", "\uE002", "\uE003"
+PUNCTUATION = r"[\p{P}\p{S}]+"
+# A capitalised word after a word, comma or semicolon. The capital is tested first, being rare.
+NAMED = r"\p{Lu}(?<=[\p{L}\p{N},;]\s.)\p{Ll}+(?![\p{L}\p{N}])"
 
 
-def words_of(text: str) -> Column:
-    """The words of a text; an empty array without any."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+def words_of(text: Column | str) -> Column:
+    """The words of a text without any punctuation; an empty array if there are none."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), PUNCTUATION, "")
+    return F.array_remove(F.split(plain, r"[\x20\x09-\x0D]+"), "")
 
 
-def template_of(words: str) -> Column:
-    """Each word's template: a placeholder, or the lower-cased word without outer punctuation."""
-    def template(word: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
-        # most words are lower-case letters only, and are settled by the first test
-        return (F.when(word.rlike("^[a-z]{6,}$"), word)
-                .when(word.rlike(NUMBER), "<number>")
-                .when(before.rlike(NUMBER) & F.lower(word).rlike(rf"^(?:{UNITS})\p{{P}}*$"), "<unit>")
-                .when(word.rlike(r"^\p{Lu}\p{Ll}+\p{P}*$") & before.rlike(r"[\p{L}\p{N},;]$"), "<name>")
-                .otherwise(F.lower(F.regexp_replace(word, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", ""))))
-
-    return F.transform(words, template)
+def template_text(text: Column | str) -> Column:
+    """The text in lower case with a placeholder for each number, unit and name, word for word."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, NAMED, NAME), PUNCTUATION, ""))
+    numbered = F.regexp_replace(plain, r"(?<!\S)\p{N}+(?!\S)", NUMBER)
+    return F.when(F.col("has_digits"), F.regexp_replace(numbered, rf"(?<={NUMBER}\s)(?:{UNITS})(?!\S)", UNIT)).otherwise(plain)
 
 
 def run_hashes(template: str) -> Column:
@@ -52,8 +50,9 @@ def run_hashes(template: str) -> Column:
 
 
 def templated(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, the words and their template; the optimizer computes each array once."""
-    return df.select(key, words_of(text).alias("words")).select(key, "words", template_of("words").alias("template"))
+    """``key``, the text's words and their template, which has as many entries."""
+    marked = df.select(key, F.col(text).alias("text"), F.col(text).rlike(r"\p{N}").alias("has_digits"))
+    return marked.select(key, words_of("text").alias("words"), words_of(template_text("text")).alias("template"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -86,9 +85,8 @@ def with_consistent_slots(matches: DataFrame, documents: DataFrame, items: DataF
         F.sequence(F.lit(0), F.lit(WORDS_IN_RUN - 1)),
         lambda k: F.struct((p.item_at + k).alias("item_at"), (p.at + k).alias("at"))))))
     slots = F.array_distinct(F.transform(
-        F.filter(places, lambda p: F.get("template", p.item_at).isin("<number>", "<unit>", "<name>")),
-        lambda p: F.struct(bare(F.get("item_words", p.item_at)).alias("asked"),
-                           bare(F.get("doc_words", p.at)).alias("found"))))
+        F.filter(places, lambda p: F.get("template", p.item_at).isin(NUMBER, UNIT, NAME)),
+        lambda p: F.struct(F.get("item_words", p.item_at).alias("asked"), F.get("doc_words", p.at).alias("found"))))
     checked = matches.join(texts, "doc_id").join(asked, "item_id").select(
         "doc_id", "item_id", "n_runs", (F.col("n_runs") / F.col("item_runs")).alias("share"), slots.alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s.asked)))
@@ -96,11 +94,6 @@ def with_consistent_slots(matches: DataFrame, documents: DataFrame, items: DataF
         "doc_id", "item_id", "n_runs", "share", F.exists("slots", lambda s: s.asked != s.found).alias("changed")).distinct()
 
 
-def bare(word: Column) -> Column:
-    """A word without outer punctuation."""
-    return F.regexp_replace(word, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
-
-
 def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds."""
     return leaks(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
