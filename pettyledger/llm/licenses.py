@@ -64,13 +64,22 @@ def runs_of(words: str) -> Column:
 def runs_with_numbers(words: str) -> Column:
     """Hashes of the runs that hold a number."""
     runs = F.transform(F.sequence(F.lit(1), F.size(words) - WORDS_IN_RUN + 1), lambda i: F.slice(words, i, WORDS_IN_RUN))
-    return F.array_distinct(F.transform(F.filter(runs, lambda run: F.exists(run, lambda w: w.rlike("[0-9]"))), F.xxhash64))
+    return F.array_distinct(F.transform(F.filter(runs, lambda run: F.exists(run, lambda w: w.rlike("[0-9]"))),
+                                        lambda run: F.xxhash64(run)))
 
 
 def lowest_values(runs: str) -> Column:
     """For each band its number and the set's lowest hash under the band's function."""
-    return F.array(*[F.struct(F.lit(band).alias("band"), F.array_min(F.transform(
-        runs, lambda run, seed=band: F.xxhash64(run, F.lit(seed)))).alias("lowest")) for band in range(BANDS)])
+    def lowest(band: int) -> Column:
+        return F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(band))))
+
+    return F.array(*[F.struct(F.lit(band).alias("band"), lowest(band).alias("lowest")) for band in range(BANDS)])
+
+
+def windows_of(words: str, size: int, step: int) -> Column:
+    """The words of each window of ``size`` runs."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS_IN_RUN + 1, F.lit(1)), F.lit(step))
+    return F.transform(starts, lambda at: F.slice(words, at, size + WORDS_IN_RUN - 1))
 
 
 def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
@@ -90,11 +99,8 @@ def license_notices(documents: DataFrame, notices: list[tuple[str, str]] | None
     bands = catalogue.select("*", F.explode(lowest_values("template")).alias("value")).select(
         "license", "notice", "template", "versions", "value.*")
     worded = documents.where(F.lower(text).rlike(COMMON_WORD)).select("doc_id", words_of(text).alias("words"))
-    # windows' words, if any of them is one that all notices are full of
-    cut = F.filter(F.concat(*[F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("words") - WORDS_IN_RUN + 1, F.lit(1)), F.lit(step)),
-        lambda at, size=size: F.slice("words", at, size + WORDS_IN_RUN - 1)) for size, step in WINDOWS]),
-        lambda window: F.exists(window, lambda word: word.rlike(COMMON_WORD)))
+    cut = F.filter(F.concat(*[windows_of("words", size, step) for size, step in WINDOWS]),
+                   lambda window: F.exists(window, lambda word: word.rlike(COMMON_WORD)))
     windows = worded.select("doc_id", F.explode(cut).alias("window")).select("doc_id", runs_of("window").alias("runs"))
     values = windows.where("size(runs) > 0").select("doc_id", "runs", F.explode(lowest_values("runs")).alias("value"))
     retrieved = values.select("doc_id", "runs", "value.*").join(F.broadcast(bands), ["band", "lowest"])
