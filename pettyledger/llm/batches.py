@@ -29,8 +29,7 @@ def with_arrow_columns(df: DataFrame, column: str, outputs: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_of(pc.binary_length(batch.column(source)).fill_null(0).to_pylist(), BYTES_AT_ONCE):
-                rows = batch.slice(part.start, part.stop - part.start)
+            for rows in slices_by_size(batch, source):
                 results = compute(rows.column(source))
                 yield pa.RecordBatch.from_arrays([rows.column(n) for n in names] + results, names + added.names)
 
@@ -38,13 +37,13 @@ def with_arrow_columns(df: DataFrame, column: str, outputs: str,
     return df.mapInArrow(run, StructType([*kept, *added.fields]))
 
 
-def slices_of(lengths: list[int], limit: int) -> Iterator[slice]:
-    """Consecutive slices whose lengths add up to about ``limit``, so that work space stays bounded."""
+def slices_by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about BYTES_AT_ONCE bytes in a column; every row counts 64 bytes more."""
     start = total = 0
-    for i, length in enumerate(lengths):
-        total += length
-        if total >= limit:
-            yield slice(start, i + 1)
+    for i, length in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
+        total += length + 64
+        if total >= BYTES_AT_ONCE:
+            yield batch.slice(start, i + 1 - start)
             start, total = i + 1, 0
-    if start < len(lengths):
-        yield slice(start, len(lengths))
+    if start < len(batch):
+        yield batch.slice(start)
