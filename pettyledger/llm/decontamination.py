@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pettyledger.session import ensure_checkpoint_dir
+
 WORDS_IN_RUN = 5
 LEAST_SHARE = 0.8  # of an item's runs that a document must hold
 LONG_PASSAGE = 20  # runs that are a leak even if the item is much longer
@@ -72,7 +74,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     matches = hits.groupBy("doc_id", "item_id").agg(
         F.count("*").alias("n_runs"), F.collect_list(F.struct("item_at", "at")).alias("places")).join(sizes, "item_id").where(
         (F.col("n_runs") >= LEAST_SHARE * F.col("item_runs")) | (F.col("n_runs") >= LONG_PASSAGE))
-    return with_consistent_slots(matches, documents, items, text)
+    ensure_checkpoint_dir(documents.sparkSession)
+    return with_consistent_slots(matches.checkpoint(), documents, items, text)
 
 
 def with_consistent_slots(matches: DataFrame, documents: DataFrame, items: DataFrame, text: str) -> DataFrame:
