@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pettyledger.llm.batches import with_arrow_columns
@@ -30,7 +30,7 @@ WORDS_IN_RUN = 5
 TREES = 12
 DEPTH = 8  # MinHash values of a signature in each tree
 LEAST_SHARED = 3  # values that neighbours must share to be candidates
-NEIGHBOURS = 16  # that follow each document in each order
+NEIGHBOURS = 8  # that follow each document in each order
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,8 +126,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     """Per document (doc_id) its set's size ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
     Documents are linked if their sets overlap by at least ``percent`` of their union. Each class of
-    equal sets is compared once. A first round confirms each document's best candidate, a second one
-    those that join documents which are still apart.
+    equal sets is compared once. Each document's best candidate is confirmed first, then the next four,
+    then the rest, and only those that would join documents which are still apart.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", text)
@@ -136,15 +136,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     members = signed.select("doc_id", "n_shingles", "set_digest").join(classes, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = candidate_pairs(firsts).checkpoint()
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
-    links = confirmed_pairs(best, documents, percent, text).checkpoint()
-    joined = connected_components(links)
-    side = {c: joined.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab"}
-    apart = (pairs.join(best, ["a", "b"], "left_anti").join(side["a"], "a", "left").join(side["b"], "b", "left")
-             .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
-    more = confirmed_pairs(apart, documents, percent, text)
-    components = connected_components(links.union(more.select("a", "b")))
+    order = Window.partitionBy("b").orderBy(F.desc("shared"), "a")  # at most NEIGHBOURS for each tree
+    pairs = candidate_pairs(firsts).select("a", "b", F.row_number().over(order).alias("rank")).checkpoint()
+    links, components = None, None
+    for ranks in ("rank = 1", "rank between 2 and 5", "rank > 5"):
+        apart = pairs.where(ranks)
+        if links:
+            of_a, of_b = (components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+            apart = apart.join(of_a, "a", "left").join(of_b, "b", "left").where("coalesce(of_a, a) <> coalesce(of_b, b)")
+        found = confirmed_pairs(apart, documents, percent, text).checkpoint()
+        links = links.union(found) if links else found
+        components = connected_components(links)
     return members.join(components, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
