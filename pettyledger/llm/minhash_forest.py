@@ -138,13 +138,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     order = Window.partitionBy("b").orderBy(F.desc("shared"), "a")  # at most NEIGHBOURS for each tree
     pairs = candidate_pairs(firsts).select("a", "b", F.row_number().over(order).alias("rank")).checkpoint()
+    # only texts with a candidate are moved, once for all rounds
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    compared = documents.join(wanted, "doc_id", "left_semi").checkpoint()
     links, components = None, None
     for ranks in ("rank = 1", "rank between 2 and 5", "rank > 5"):
         apart = pairs.where(ranks)
         if links:
             of_a, of_b = (components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
             apart = apart.join(of_a, "a", "left").join(of_b, "b", "left").where("coalesce(of_a, a) <> coalesce(of_b, b)")
-        found = confirmed_pairs(apart, documents, percent, text).checkpoint()
+        found = confirmed_pairs(apart, compared, percent, text).checkpoint()
         links = links.union(found) if links else found
         components = connected_components(links)
     return members.join(components, F.col("first_id") == F.col("node"), "left").select(
