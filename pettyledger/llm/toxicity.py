@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-import sys
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,30 +50,33 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-logit)) if logit > -700 else 0.0
 
 
-def fit_words(texts: list[set[str]], labels: list[int], swap_penalty: float = 1.0, sparsity: float = 0.0001,
+def fit_words(texts: Iterable[set[str]], labels: list[int], swap_penalty: float = 1.0, sparsity: float = 0.0001,
               least_documents: int = 5, steps: int = 200) -> ToxicityModel:
     """Fit on each document's set of words: logistic loss, swap penalty, and an L1 term on weights.
 
     Words in fewer than ``least_documents`` documents get no weight. The L1 term leaves only words
     that tell something about the label, so long clean texts don't add up to a high score.
     """
-    if not texts:
-        return ToxicityModel()
-    count: dict[str, int] = {}
-    for words in texts:
-        for word in words:
-            count[word] = count.get(word, 0) + 1
     groups = {term: group for group in IDENTITY_TERMS for term in group}
-    vocabulary = sorted({w for w, c in count.items() if c >= least_documents} | groups.keys() | {NEUTRAL_TERM})
-    place = {word: i for i, word in enumerate(vocabulary)}
-    found = [[place[w] for w in words if w in place] for words in texts]
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    columns = np.array([c for f in found for c in f], np.int64)
-    # each swap of a term in a document changes the logit by the difference of two weights
-    swaps = np.array([(place[term], place[other]) for words in texts for term in sorted(words & groups.keys())
-                      for other in [*groups[term], NEUTRAL_TERM] if other != term and other not in words],
-                     np.int64).reshape(-1, 2)
-    y, n, size = np.array(labels, float), len(texts), len(vocabulary)
+    codes = {word: i for i, word in enumerate([*groups, NEUTRAL_TERM])}
+    found, swapped = [], []
+    for words in texts:
+        found.append(np.array([codes.setdefault(w, len(codes)) for w in words], np.int32))
+        # each swap of a term in a document changes the logit by the difference of two weights
+        swapped += [(codes[term], codes[other]) for term in sorted(words & groups.keys())
+                    for other in [*groups[term], NEUTRAL_TERM] if other != term and other not in words]
+    if not found:
+        return ToxicityModel()
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+    columns = np.concatenate(found)
+    used = np.bincount(columns, minlength=len(codes)) >= least_documents
+    used[:len(groups) + 1] = True
+    vocabulary = [word for word, keep in zip(codes, used.tolist(), strict=True) if keep]
+    place = np.cumsum(used) - 1
+    rows, columns = rows[used[columns]], place[columns[used[columns]]]
+    swaps = np.array(swapped, np.int64).reshape(-1, 2)  # their codes come first, so they are places too
+    del codes, found
+    y, n, size = np.array(labels, float), len(labels), len(vocabulary)
     rate = min(max(y.mean(), 1e-4), 1 - 1e-4)
     w, bias = np.zeros(size), math.log(rate / (1 - rate))
     ahead, ahead_bias, momentum = w.copy(), bias, 1.0
@@ -111,8 +114,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, **setti
         documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "text", "words string",
         lambda batch: [pa.array([" ".join(set(WORDS((t or "").lower()))) for t in batch.to_pylist()], pa.string())],
         keep_input=False)
-    rows = sorted((r.doc_id, r.toxic, r.words) for r in texts.collect())
-    return fit_words([set(map(sys.intern, words.split())) for _, _, words in rows], [int(toxic > 0) for _, toxic, _ in rows], **settings)
+    rows = texts.select("doc_id", "toxic", "words").toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    return fit_words((set(words.as_py().split()) for words in rows["words"]),
+                     [int(toxic > 0) for toxic in rows["toxic"].to_pylist()], **settings)
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
