@@ -27,9 +27,13 @@ def is_numeral(c: Column | str, trimmed: bool = False) -> Column:
 
 def parse_amount(c: Column | str, dtype: T.DecimalType = T.DecimalType(20, 6),
                  trimmed: bool = False) -> Column:
-    """Lenient tax reading: the numeral's value, else 0 (null, blank, '-', '1,234.50')."""
+    """Lenient tax reading: the numeral's value, else 0 (null, blank, '-', '1,234.50').
+
+    A numeral too large for the type stops the job with an error that shows it.
+    """
     text = _text(c, trimmed)
-    return F.coalesce(F.when(text.rlike(NUMERAL), text.try_cast(dtype)), F.lit(0).cast(dtype))
+    too_large = F.raise_error(F.concat(F.lit("tax amount out of range: "), text)).cast(dtype)
+    return F.when(text.rlike(NUMERAL), F.coalesce(text.try_cast(dtype), too_large)).otherwise(F.lit(0).cast(dtype))
 
 
 def round_half_even(c: Column, scale: int = 2) -> Column:
@@ -41,8 +45,8 @@ def parse_money(c: Column | str, dtype: T.DecimalType = T.DecimalType(18, 2),
                 trimmed: bool = False) -> Column:
     """Strict ledger reading: the numeral rounded half-even to the type's scale, blank as 0.
 
-    Text that is not a numeral gives null here; batch validation rejects such rows first. A
-    numeral too large for the type also gives null rather than failing the job.
+    Text that is not a numeral, or one too large for the type, gives null here; batch validation
+    rejects such rows first.
     """
     text = _text(c, trimmed)
     exact = text.try_cast(T.DecimalType(38, 10))

@@ -68,10 +68,15 @@ def row_problems(trimmed: DataFrame) -> DataFrame:
     bad_date = ~_blank("date_text") & parse_date_text("date_text", trimmed=True).isNull()
     bad_received = ~_blank("received_text") & ~is_numeral("received_text", trimmed=True)
     bad_spent = ~_blank("spent_text") & ~is_numeral("spent_text", trimmed=True)
+    def too_large(text: str) -> Column:
+        return ~_blank(text) & is_numeral(text, trimmed=True) & parse_money(text, MONEY, trimmed=True).isNull()
+
     reason = F.concat_ws("; ",
                          F.when(bad_date, F.lit("unreadable date")),
                          F.when(bad_received, F.lit("unreadable received amount")),
-                         F.when(bad_spent, F.lit("unreadable spent amount")))
+                         F.when(bad_spent, F.lit("unreadable spent amount")),
+                         F.when(too_large("received_text"), F.lit("received amount too large")),
+                         F.when(too_large("spent_text"), F.lit("spent amount too large")))
     return trimmed.withColumn("reason", null_if_blank(reason))
 
 

@@ -165,19 +165,20 @@ def duplicate_lines(book_lines: DataFrame, portal_lines: DataFrame) -> DataFrame
 
 
 def approx_supplier_invoice_counts(book_lines: DataFrame, portal_lines: DataFrame,
-                                   rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct invoice keys per side and supplier GSTIN.
+                                   log2_buckets: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct invoice keys per side and supplier GSTIN.
 
     Each task keeps one small sketch per supplier and merges them after the shuffle, so a
-    supplier holding a large share of the lines costs no more than any other. With a relative
-    standard deviation of 2%, about 99% of estimates fall within 5% of the exact count.
+    supplier holding a large share of the lines costs no more than any other. Small
+    counts are exact, and with 4,096 buckets about 99% of the others fall within 5% of the count.
     """
     def one_side(raw: DataFrame, side: str) -> DataFrame:
         return (raw.select(match_key("invoice_no").alias("invoice_key"),
                            match_key("gstin").alias("gstin_key"))
                 .where(F.col("gstin_key").isNotNull())
                 .groupBy("gstin_key")
-                .agg(F.approx_count_distinct("invoice_key", rsd).cast("double").alias("invoices"))
+                .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("invoice_key", log2_buckets)),
+                                F.lit(0)).cast("double").alias("invoices"))
                 .select(F.lit(side).alias("side"), "gstin_key", "invoices"))
     return one_side(book_lines, BOOKS).unionByName(one_side(portal_lines, PORTAL))
 

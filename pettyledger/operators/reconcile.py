@@ -220,8 +220,9 @@ def supplier_aging(recon: DataFrame, as_of: DataFrame) -> DataFrame:
     form their own bucket.
     """
     missing = recon.where(F.col("status") == MISSING_IN_PORTAL)
-    invoice_date = F.to_date(F.when(F.col("book_date").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.col("book_date")),
-                             "dd-MM-yyyy")
+    invoice_date = F.call_function(
+        "try_to_date", F.when(F.col("book_date").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.col("book_date")),
+        F.lit("dd-MM-yyyy"))
     aged = missing.crossJoin(F.broadcast(as_of)).withColumn(
         "_months", F.floor(F.months_between(F.col("as_of"), invoice_date)))
     bucket = F.when(F.col("_months").isNull(), F.lit(UNDATED))

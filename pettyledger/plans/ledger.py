@@ -41,8 +41,10 @@ def categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_book(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every ledger row with its chronological position (the masters load via ``accounts`` and
-    ``categories``)."""
+    """Every ledger row with its chronological position; a missing or mistyped column of the
+    ledger or of a stored master fails the job."""
+    accounts(spark, base_dir)
+    categories(spark, base_dir)
     return summ.chronological(ledger(spark, base_dir))
 
 
@@ -61,7 +63,8 @@ def write_book(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     book = ledger(spark, base_dir).withColumn("year", F.year("entry_date"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (book.repartitionByRange(n, F.asc_nulls_last("entry_date"), "entry_id")
-                .sortWithinPartitions(F.asc_nulls_last("entry_date"), "entry_id"))
+                # led by the year, as the partitioned writer would otherwise sort again by it alone
+                .sortWithinPartitions("year", F.asc_nulls_last("entry_date"), "entry_id"))
     ledger_path = os.path.join(out_dir, "ledger_entries")
     write_new(laid_out, ledger_path, partition_by=["year"])
     write_new(accounts(spark, base_dir), os.path.join(out_dir, "account_master"))
@@ -214,11 +217,15 @@ def overview(spark: SparkSession, base_dir: str, scope: Scope, out_dir: str) ->
     """The dashboard job: per-account balances plus an overall row (account null), stored with
     the scoped statement, category summary, daily spend and account flows.
 
-    The overall row has its own anchor date and is not the sum of the account rows.
+    The overall row has its own anchor date and is not the sum of the account rows. An empty
+    ledger gives only the overall row.
     """
     book = ledger(spark, base_dir)
     masters = accounts(spark, base_dir)
+    categories(spark, base_dir)  # a mistyped category master fails the job, as the other tables do
     per_account = bal.account_balances(book, masters, scope)
+    if book.isEmpty():
+        per_account = per_account.limit(0)
     overall = bal.scope_balances(book, scope).select(F.lit(None).cast("string").alias("account"), "*")
     balances = per_account.unionByName(overall)
     path = os.path.join(out_dir, "balances")
