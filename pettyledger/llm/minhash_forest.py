@@ -126,8 +126,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     """Per document (doc_id) its set's size ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
     Documents are linked if their sets overlap by at least ``percent`` of their union. Each class of
-    equal sets is compared once. Each document's best candidate is confirmed first, then the next four,
-    then the rest, and only those that would join documents which are still apart.
+    equal sets is compared once. Each document's two best candidates are confirmed first, then those of
+    the rest that would join documents which are still apart.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", text)
@@ -142,7 +142,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     compared = documents.join(wanted, "doc_id", "left_semi").checkpoint()
     links, components = None, None
-    for ranks in ("rank = 1", "rank between 2 and 5", "rank > 5"):
+    for ranks in ("rank <= 2", "rank > 2"):
         apart = pairs.where(ranks)
         if links:
             of_a, of_b = (components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
