@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pettyledger.llm.batches import with_arrow_columns
+from pettyledger.llm.batches import slices_by_size, with_arrow_columns
 from pettyledger.llm.components import connected_components
 from pettyledger.llm.words import mixed, run_hashes, word_hashes
 from pettyledger.session import ensure_checkpoint_dir
@@ -30,7 +30,8 @@ WORDS_IN_RUN = 5
 TREES = 12
 DEPTH = 8  # MinHash values of a signature in each tree
 LEAST_SHARED = 3  # values that neighbours must share to be candidates
-NEIGHBOURS = 8  # that follow each document in each order
+NEIGHBOURS = 12  # that follow each document in each order
+FIRST_TREES = 3  # whose next neighbours are compared before all others
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -69,88 +70,83 @@ def signatures(documents: DataFrame, text: str = "text") -> DataFrame:
                               keep_input=False)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most NEIGHBOURS apart in sorted order that share a tree and a long enough prefix."""
-    ids, keys = np.zeros(0, np.int64), np.zeros((0, 1 + DEPTH), ">u4")
+def _near_in_order(batches: Iterator[pa.RecordBatch], reach: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows at most ``reach`` apart in sorted order that share a tree and a long enough prefix.
+
+    Left out are pairs of one component, and those whose sets' sizes rule out the wanted overlap.
+    """
+    names = ("doc_id", "component", "n_shingles")
+    columns, keys = [np.zeros(0, np.int64)] * len(names), np.zeros((0, 1 + LEAST_SHARED), ">u4")
     for batch in batches:
         new = np.frombuffer(b"".join(batch.column("place").to_pylist()), ">u4").reshape(-1, 1 + DEPTH)
-        ids = np.concatenate([ids[-NEIGHBOURS:], batch.column("doc_id").to_numpy()])
-        keys = np.concatenate([keys[-NEIGHBOURS:], new])
-        first, second, shared = [], [], []
-        for apart in range(1, NEIGHBOURS + 1):
-            depth = np.logical_and.accumulate(keys[apart:] == keys[:-apart], axis=1).sum(axis=1) - 1
-            near = np.flatnonzero(depth >= LEAST_SHARED)
-            first.append(ids[near])
-            second.append(ids[near + apart])
-            shared.append(depth[near])
+        keys = np.concatenate([keys[-reach:], new[:, :1 + LEAST_SHARED]])
+        columns = [np.concatenate([old[-reach:], batch.column(name).to_numpy()])
+                   for old, name in zip(columns, names, strict=True)]
+        ids, components, sizes = columns
+        first, second = [], []
+        for apart in range(1, reach + 1):
+            one, other = sizes[apart:], sizes[:-apart]
+            near = np.flatnonzero((keys[apart:] == keys[:-apart]).all(axis=1) & (components[apart:] != components[:-apart])
+                                  & (100 * np.minimum(one, other) >= percent * np.maximum(one, other)))
+            first.append(near)
+            second.append(near + apart)
         first, second = np.concatenate(first), np.concatenate(second)
-        yield pa.RecordBatch.from_pydict({"a": np.minimum(first, second), "b": np.maximum(first, second),
-                                          "shared": np.concatenate(shared).astype(np.int64)})
+        low, high = np.where(ids[first] < ids[second], (first, second), (second, first))
+        yield pa.RecordBatch.from_pydict({"a": ids[low], "b": ids[high], "of_a": components[low], "of_b": components[high]})
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that are neighbours in some tree, and ``shared``, their prefixes' total length."""
-    places = [F.concat(F.lit(t.to_bytes(4, "big")), F.substring("signature", 1 + 4 * DEPTH * t, 4 * DEPTH))
-              for t in range(TREES)]
-    rows = signed.select("doc_id", F.explode(F.array(*places)).alias("place"))
+def candidate_pairs(signed: DataFrame, trees: int, reach: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ids that are neighbours in one of the first ``trees`` orders but of two components (of_a, of_b)."""
+    places = [F.concat(F.lit(t.to_bytes(4, "big")), F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH))
+              for t in range(trees)]
+    rows = signed.select("doc_id", "component", "n_shingles", F.explode(F.array(*places)).alias("place"))
     ordered = rows.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    return ordered.mapInArrow(_neighbours, "a bigint, b bigint, shared bigint").groupBy("a", "b").agg(
-        F.sum("shared").alias("shared"))
+    return ordered.mapInArrow(lambda batches: _near_in_order(batches, reach, percent),
+                              "a bigint, b bigint, of_a bigint, of_b bigint").distinct()
 
 
 def confirmed_pairs(pairs: DataFrame, documents: DataFrame, percent: int, text: str = "text") -> DataFrame:
     """The pairs whose full sets overlap by at least ``percent`` of their union."""
 
-    def pack(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array([s.tobytes() for s in shingle_sets(batch.to_pylist())], pa.binary())]
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-                one, other = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                common = len(one) + len(other) - len(np.union1d(one, other))
-                keep.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = with_arrow_columns(documents.select("doc_id", text).join(wanted, "doc_id", "left_semi"), text,
-                              "elements binary", pack, keep_input=False)
-    left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left_set"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right_set"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(
-        confirm, "a bigint, b bigint")
+            for rows in slices_by_size(batch, "left_text"):
+                keep = []
+                lefts, rights = (shingle_sets(rows.column(c).to_pylist()) for c in ("left_text", "right_text"))
+                for one, other in zip(lefts, rights, strict=True):
+                    common = len(one) + len(other) - len(np.union1d(one, other))
+                    keep.append(100 * common >= percent * (len(one) + len(other) - common))
+                yield rows.select(names).filter(pa.array(keep, pa.bool_()))
+
+    names = pairs.columns
+    # texts are moved rather than sets, whose hashes take more room and can't be compressed
+    left = documents.select(F.col("doc_id").alias("a"), F.col(text).alias("left_text"))
+    right = documents.select(F.col("doc_id").alias("b"), F.col(text).alias("right_text"))
+    return pairs.join(left, "a").join(right, "b").select(*names, "left_text", "right_text").mapInArrow(
+        confirm, pairs.schema)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
     """Per document (doc_id) its set's size ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
     Documents are linked if their sets overlap by at least ``percent`` of their union. Each class of
-    equal sets is compared once. Each document's two best candidates are confirmed first, then those of
-    the rest that would join documents which are still apart.
+    equal sets is compared once. A first round confirms only next neighbours in a few trees, which
+    joins most of every large group; the second takes all neighbours in all trees that are still apart.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    documents = documents.select("doc_id", text)
-    signed = signatures(documents, text).checkpoint()
+    signed = signatures(documents.select("doc_id", text), text).checkpoint()
     classes = signed.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     members = signed.select("doc_id", "n_shingles", "set_digest").join(classes, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
-    firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    order = Window.partitionBy("b").orderBy(F.desc("shared"), "a")  # at most NEIGHBOURS for each tree
-    pairs = candidate_pairs(firsts).select("a", "b", F.row_number().over(order).alias("rank")).checkpoint()
-    # only texts with a candidate are moved, once for all rounds
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = documents.join(wanted, "doc_id", "left_semi").checkpoint()
-    links, components = None, None
-    for ranks in ("rank <= 2", "rank > 2"):
-        apart = pairs.where(ranks)
-        if links:
-            of_a, of_b = (components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-            apart = apart.join(of_a, "a", "left").join(of_b, "b", "left").where("coalesce(of_a, a) <> coalesce(of_b, b)")
-        found = confirmed_pairs(apart, compared, percent, text).checkpoint()
-        links = links.union(found) if links else found
-        components = connected_components(links)
-    return members.join(components, F.col("first_id") == F.col("node"), "left").select(
+    firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "signature", F.col("doc_id").alias("component"))
+    for trees, reach in ((FIRST_TREES, 1), (TREES, NEIGHBOURS)):
+        links = confirmed_pairs(candidate_pairs(firsts, trees, reach, percent), documents, percent, text)
+        joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
+            F.col("node").alias("component"), F.col("component").alias("lower"))
+        firsts = firsts.join(joined, "component", "left").select(
+            "doc_id", "n_shingles", "signature", F.coalesce("lower", "component").alias("component"))
+    return members.join(firsts.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
