@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pettyledger.functions.text import clean_text
+from pettyledger.functions.text import clean_text, match_key
 from pettyledger.schemas import TAX, TAX_DIFF
 
 KEYS = ["invoice_key", "gstin_key"]
@@ -234,3 +234,22 @@ def supplier_aging(recon: DataFrame, as_of: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.sum(F.col("book_igst") + F.col("book_cgst") + F.col("book_sgst")).cast("decimal(24,6)")
                  .alias("tax")))
+
+
+def tax_credit_by_period(recon: DataFrame, portal_lines: DataFrame) -> DataFrame:
+    """Per return period, the tax that the portal credits: claimable, disputed, unbooked or blocked.
+
+    An invoice counts in the period of its first line, and is blocked if any of its lines is not
+    marked as available for credit.
+    """
+    available = F.coalesce(F.lower(clean_text("itc_available")) == "yes", F.lit(False))
+    credits = portal_lines.groupBy(match_key("invoice_no").alias("key"), match_key("gstin").alias("supplier")).agg(
+        F.min_by("return_period", "row_ord").alias("return_period"), F.min(available).alias("available"))
+    standing = (F.when(~F.col("available"), "blocked").when(F.col("status") == MATCHED, "claimable")
+                .when(F.col("status") == MISMATCHED, "disputed").otherwise("unbooked"))
+    rows = recon.where(F.col("status") != MISSING_IN_PORTAL).join(
+        credits, F.col("invoice_key").eqNullSafe(F.col("key")) & F.col("gstin_key").eqNullSafe(F.col("supplier")))
+    taxes = ["igst", "cgst", "sgst"]
+    sums = rows.groupBy("return_period", standing.alias("standing")).agg(
+        F.count(F.lit(1)).alias("invoices"), *[F.sum(f"portal_{t}").cast("decimal(24,6)").alias(t) for t in taxes])
+    return sums.withColumn("total_tax", (F.col("igst") + F.col("cgst") + F.col("sgst")).cast("decimal(24,6)"))

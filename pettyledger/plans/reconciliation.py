@@ -106,6 +106,10 @@ def supplier_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.supplier_aging(recon, as_of)
 
 
+def tax_credit_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.tax_credit_by_period(reconciliation(spark, base_dir), read_table(spark, base_dir, "portal_lines"))
+
+
 def total_mode_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     books, portal = _lines(spark, base_dir)
     return rec.reconcile_totals(inv.consolidated_books(books), inv.consolidated_portal(portal))

@@ -100,6 +100,30 @@ SHEET_ROWS = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+UPLOADED_SHEETS = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("sheet_no", T.IntegerType()),
+    T.StructField("sheet", T.StringType()),
+    T.StructField("row_idx", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("uploaded_at", T.TimestampType()),
+])
+
+BUDGETS = T.StructType([
+    T.StructField("budget_id", T.LongType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("amount", MONEY),
+])
+
+VOUCHER_APPROVALS = T.StructType([
+    T.StructField("approval_id", T.LongType()),
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("approved_by", T.StringType()),
+    T.StructField("approved_at", T.TimestampType()),
+])
+
 TABLES = {
     "ledger_entries": LEDGER_ENTRIES,
     "account_master": ACCOUNT_MASTER,
@@ -110,4 +134,7 @@ TABLES = {
     "book_lines": BOOK_LINES,
     "portal_lines": PORTAL_LINES,
     "sheet_rows": SHEET_ROWS,
+    "uploaded_sheets": UPLOADED_SHEETS,
+    "budgets": BUDGETS,
+    "voucher_approvals": VOUCHER_APPROVALS,
 }
