@@ -207,14 +207,14 @@ def records(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
 
 def roles(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Per workbook and role: the leftmost kept column whose trimmed upper-case name contains a
-    keyword of the role, and its position among the kept columns (null when none matches)."""
+    keyword of the role, and its position among the kept columns (null when none matches, as in
+    workbooks without a header)."""
     layout = analyse_workbooks(rows) if layout is None else layout
-    usable = layout.where(F.col("eligible"))
     per_role = []
     for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES)):
         for role in table:
             pos = F.col(f"{role}_pos")
-            per_role.append(usable.where(F.col("side") == side).select(
+            per_role.append(layout.where(F.col("side") == side).select(
                 "file", F.lit(role).alias("role"), F.get(F.col("names"), pos).alias("column"),
                 pos.alias("position")))
     out = per_role[0]

@@ -178,7 +178,9 @@ WHERE len(list_filter(list_transform(l.kept, lambda p: d.cells[p + 1]), lambda c
 """)
 
 SHEET_ROLES_SQL = (_LAYOUT_SQL + """
-, grid AS (SELECT l.file, l.side, kw.role, l.knames FROM layout l JOIN (SELECT DISTINCT side, role FROM kw) kw ON kw.side = l.side)
+, files AS (SELECT DISTINCT file, split_part(file, '/', 1) AS side FROM r)
+, grid AS (SELECT f.file, kw.role, l.knames FROM files f JOIN (SELECT DISTINCT side, role FROM kw) kw ON kw.side = f.side
+           LEFT JOIN layout l ON l.file = f.file)
 SELECT g.file, g.role, g.knames[ro.position + 1] AS "column", CAST(ro.position AS INTEGER) AS position
 FROM grid g LEFT JOIN roles ro ON ro.file = g.file AND ro.role = g.role
 """)
