@@ -12,10 +12,11 @@ join itself cannot be skewed however many lines a supplier or invoice has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pettyledger.functions.text import clean_text, match_key
+from pettyledger.operators import invoices as inv
 from pettyledger.schemas import TAX, TAX_DIFF
 
 KEYS = ["invoice_key", "gstin_key"]
@@ -54,16 +55,16 @@ def _side(df: DataFrame, prefix: str, amounts: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def outer_pairs(books: DataFrame, portal: DataFrame, amounts: list[str]) -> DataFrame:
-    """Full outer join of the two consolidated sides on both key parts.
+def outer_pairs(books: DataFrame, portal: DataFrame, amounts: list[str], how: str = "full_outer") -> DataFrame:
+    """Outer join of the two consolidated sides on both key parts.
 
     A key with a null part never equals anything, so such invoices stay unpaired on their side.
     """
-    joined = _side(books, "book", amounts).join(_side(portal, "portal", amounts), KEYS, "full_outer")
+    joined = _side(books, "book", amounts).join(_side(portal, "portal", amounts), KEYS, how)
     return joined.withColumn("_paired", F.coalesce(F.col("_book") & F.col("_portal"), F.lit(False)))
 
 
-def _status(paired: Column, ok: Column) -> Column:
+def status_of(paired: Column, ok: Column) -> Column:
     return (F.when(paired & ok, F.lit(MATCHED))
              .when(paired, F.lit(MISMATCHED))
              .when(F.col("_book").isNotNull(), F.lit(MISSING_IN_PORTAL))
@@ -88,7 +89,7 @@ def reconcile(books: DataFrame, portal: DataFrame, tolerance: float = TOLERANCE)
         "tax_ok": F.when(paired, tax_ok),
         "date_ok": F.when(paired, date_ok),
     })
-    joined = joined.withColumn("status", _status(paired, F.col("tax_ok") & F.col("date_ok")))
+    joined = joined.withColumn("status", status_of(paired, F.col("tax_ok") & F.col("date_ok")))
     return joined.select(*RECON_COLUMNS, "tax_ok", "date_ok", "book_lines", "portal_lines")
 
 
@@ -142,10 +143,62 @@ def reconcile_totals(books: DataFrame, portal: DataFrame, tolerance: float = TOL
     joined = joined.withColumn("diff_total", diff)
     ok = within_tolerance(F.col("diff_total"), tolerance) & dates_agree(F.col("book_date"),
                                                                        F.col("portal_date"))
-    return joined.select(*KEYS, _status(paired, ok).alias("status"), "book_date", "portal_date",
+    return joined.select(*KEYS, status_of(paired, ok).alias("status"), "book_date", "portal_date",
                          "book_total", "portal_total", "diff_total")
 
 
+def suggest_matches(books: DataFrame, portal: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Likely counterparts of invoices left alone because one key part is blank or mistyped.
+
+    ``books`` and ``portal`` are distinct typed lines. Candidates are a side's unpaired invoices
+    and its single lines without one key part. Two of them belong together if the other part and
+    the date are equal and each tax differs by at most the tolerance. ``sole`` marks pairs whose
+    members stand in no other pair.
+
+    A supplier may have very many invoices on one day, so the join also runs on the total tax in
+    steps wider than the tolerances together, each portal candidate standing in three steps.
+    """
+    taxes = ["igst", "cgst", "sgst"]
+    values = ["row_ord", "date_text", *taxes]
+    first = {"row_ord": F.min("row_ord")}
+    both_parts = F.col("invoice_key").isNotNull() & F.col("gstin_key").isNotNull()
+    pairs = outer_pairs(inv.consolidate(books.where(both_parts), inv.BOOKS, first),
+                        inv.consolidate(portal.where(both_parts), inv.PORTAL, first), ["row_ord", *taxes])
+    unpaired = pairs.where(~F.col("_paired")).select(
+        F.when(F.col("_book"), F.lit(inv.BOOKS)).otherwise(F.lit(inv.PORTAL)).alias("side"), *KEYS,
+        F.coalesce("book_row_ord", "portal_row_ord").alias("row_ord"),
+        F.coalesce("book_date", "portal_date").alias("date_text"),
+        *[F.coalesce(f"book_{t}", f"portal_{t}").alias(t) for t in taxes])
+    date_text = inv.date_text_of(F.col("date_val"), F.col("date_kind"), F.col("raw_date")).alias("date_text")
+    partial = books.unionByName(portal).where(~both_parts).select("side", *KEYS, "row_ord", date_text, *taxes)
+    step = F.floor((F.col("igst") + F.col("cgst") + F.col("sgst")) / F.lit(3 * tolerance + 1)).cast("decimal(20,0)")
+    candidates = (unpaired.unionByName(partial).where(F.col("date_text").isNotNull())
+                  .withColumn("step", step).checkpoint(eager=True))
+
+    def side(name: str, prefix: str) -> DataFrame:
+        of_side = candidates.where(F.col("side") == name)
+        return of_side.select("step", *[F.col(c).alias(f"{prefix}_{c}") for c in (*KEYS, *values)])
+
+    near = side(inv.PORTAL, "portal").withColumn("step", F.explode(F.array(*[F.col("step") + i for i in (-1, 0, 1)])))
+    close = F.lit(True)
+    for t in taxes:
+        close = close & within_tolerance(rounded_diff(F.col(f"book_{t}"), F.col(f"portal_{t}")), tolerance)
+
+    def sharing(key: str, label: str) -> DataFrame:
+        b, p = side(inv.BOOKS, "book"), near
+        same = (b["step"] == p["step"]) & (F.col("book_date_text") == F.col("portal_date_text")) & (
+            F.col(f"book_{key}") == F.col(f"portal_{key}"))
+        return b.join(p, same).where(close).select(
+            "book_row_ord", "portal_row_ord", *[f"{s}_{k}" for s in ("book", "portal") for k in KEYS],
+            F.lit(label).alias("shared"))
+
+    found = sharing("gstin_key", "gstin").unionByName(sharing("invoice_key", "invoice"))
+    for s in ("book", "portal"):
+        found = found.withColumn(f"{s}_pairs", F.count(F.lit(1)).over(Window.partitionBy(f"{s}_row_ord")))
+    return found.withColumn("sole", (F.col("book_pairs") == 1) & (F.col("portal_pairs") == 1)).drop(
+        "book_pairs", "portal_pairs")
+
+
 def _fmt2(c: Column) -> Column:
     """Two decimals, a leading minus for negatives, no digit grouping."""
     return F.regexp_replace(F.format_number(c, 2), ",", "")

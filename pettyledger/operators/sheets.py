@@ -1,7 +1,7 @@
 """Spreadsheet layouts: header detection, column naming, role binding and invoice lines.
 
 Input is one row per sheet row, ``(file, sheet, row_idx, cells)``, as decoded from workbooks.
-Purchase registers (files under ``books/``) carry optional title rows, one header row found by
+Purchase registers (files under ``books/`` or ``registers/``) carry optional title rows, one header row found by
 keyword, data and a total row. Portal statements (files under ``portal/``) carry a ``B2B``
 sheet with banner rows 0-3, a two-row merged header in rows 4-5 and data from row 6.
 
@@ -13,6 +13,8 @@ columns) come from partial-then-final aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from pettyledger.operators import invoices as inv
 from pettyledger.operators import reconcile as rec
 
 BOOKS_PREFIX = "books/"
+BRANCH_PREFIX = "registers/"
 PORTAL_PREFIX = "portal/"
 PORTAL_SHEET = "B2B"
 PORTAL_HEADER_ROWS = (4, 5)
@@ -51,157 +54,137 @@ PORTAL_ROLES = {
 }
 ROLE_ORDER = ["invoice", "gstin", "date", "igst", "cgst", "sgst", "total"]
 
-def side_of(file: Column) -> Column:
-    return (F.when(file.startswith(BOOKS_PREFIX), F.lit(inv.BOOKS))
-             .when(file.startswith(PORTAL_PREFIX), F.lit(inv.PORTAL)))
-
-
-def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Sheet rows with delivered copies removed."""
-    return sheet_rows.select("file", "sheet", "row_idx", "cells").distinct()
 
+def side_of(file: Column) -> Column:
+    is_register = file.startswith(BOOKS_PREFIX) | file.startswith(BRANCH_PREFIX)
+    return F.when(is_register, F.lit(inv.BOOKS)).when(file.startswith(PORTAL_PREFIX), F.lit(inv.PORTAL))
 
-def _nonnull_positions(rows: DataFrame) -> DataFrame:
-    """(file, pos) of every position holding a non-null cell in some of ``rows``."""
-    return (rows.select("file", F.posexplode("cells").alias("pos", "cell"))
-            .where(F.col("cell").isNotNull()).select("file", "pos").distinct())
 
+def _is_header() -> Column:
+    return F.exists("cells", lambda c: contains_any(c, HEADER_MARKERS))
 
-# Registers ------------------------------------------------------------------------------------
 
 def book_header_rows(rows: DataFrame) -> DataFrame:
     """Per register: the first row with a cell containing a header marker, else row 0."""
-    books = rows.where(F.col("file").startswith(BOOKS_PREFIX))
-    marked = F.exists("cells", lambda c: contains_any(c, HEADER_MARKERS))
-    return (books.groupBy("file")
-            .agg(F.min(F.when(marked, F.col("row_idx"))).alias("h"))
-            .select("file", F.coalesce("h", F.lit(0)).cast("int").alias("header_row")))
-
-
-def _book_layout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(layout per register, data rows). Names are the header cells, a blank one named
-    'Unnamed: k' and repeats numbered '.1', '.2'; kept marks columns with data."""
-    books = rows.where(F.col("file").startswith(BOOKS_PREFIX))
-    header_rows = book_header_rows(rows)
-    below = books.join(header_rows, "file").where(F.col("row_idx") >= F.col("header_row"))
-    width = below.groupBy("file").agg(F.max(F.size("cells")).alias("width"))
-    header = (below.where(F.col("row_idx") == F.col("header_row"))
-              .select("file", F.col("cells").alias("header")))
-    data = below.where(F.col("row_idx") > F.col("header_row")).select("file", "row_idx", "cells")
-    names = (width.join(header, "file", "left")
-             .select("file", number_repeats(padded(F.col("header"), F.col("width")), ".", "Unnamed: ")
-                     .alias("names")))
-    return names, data
-
-
-# Portal statements ----------------------------------------------------------------------------
-
-def _portal_layout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    b2b = rows.where(F.col("file").startswith(PORTAL_PREFIX) & (F.col("sheet") == PORTAL_SHEET))
-    stats = (b2b.groupBy("file").agg(F.max("row_idx").alias("last_row"), F.max(F.size("cells")).alias("width"))
-             .where(F.col("last_row") >= PORTAL_HEADER_ROWS[1]))
-    top_row, bottom_row = PORTAL_HEADER_ROWS
-    top = b2b.where(F.col("row_idx") == top_row).select("file", F.col("cells").alias("t"))
-    bottom = b2b.where(F.col("row_idx") == bottom_row).select("file", F.col("cells").alias("b"))
-
-    def filled(c: str) -> Column:
-        return F.transform(fill_right(padded(F.col(c), F.col("width"))),
-                           lambda x: F.coalesce(clean_text(x), F.lit("")))
-    names = (stats.join(top, "file", "left").join(bottom, "file", "left")
-             .select("file", number_repeats(merged_header_names(filled("t"), filled("b")), "_").alias("names")))
-    data = (b2b.where(F.col("row_idx") >= PORTAL_FIRST_DATA_ROW)
-            .join(stats.select("file"), "file", "left_semi").select("file", "row_idx", "cells"))
-    return names, data
+    first = F.min(F.when(_is_header(), F.col("row_idx")))
+    return (rows.where(side_of(F.col("file")) == inv.BOOKS).groupBy("file")
+            .agg(F.coalesce(first, F.lit(0)).cast("int").alias("header_row")))
 
 
 def portal_headers(rows: DataFrame) -> DataFrame:
     """One row per column of each eligible portal statement: its unique name and whether any
     data row fills it."""
-    names, data = _portal_layout(rows)
-    kept = _nonnull_positions(data).withColumn("kept", F.lit(True))
-    cols = names.select("file", F.posexplode("names").alias("position", "name"))
-    return (cols.join(kept.withColumnRenamed("pos", "position"), ["file", "position"], "left")
-            .select("file", F.col("position").cast("int"), "name",
-                    F.coalesce("kept", F.lit(False)).alias("kept")))
+    statements = analyse_workbooks(rows).where((F.col("side") == inv.PORTAL) & F.col("eligible"))
+    return (statements.select("file", "kept", F.posexplode("columns").alias("position", "name"))
+            .select("file", "position", "name", F.array_contains("kept", F.col("position")).alias("kept")))
+
+
+def _workbooks(rows: DataFrame, stated: DataFrame | None) -> DataFrame:
+    """One row per workbook: side, header row, width, and whether it has a B2B sheet and a header."""
+    b2b = F.col("sheet") == PORTAL_SHEET
+    side = side_of(F.col("file"))
+    found = rows.where(side.isNotNull()).groupBy("file", side.alias("side")).agg(
+        F.min(F.when(_is_header(), F.col("row_idx"))).alias("marked_row"),
+        F.max(F.when((side == inv.BOOKS) | b2b, F.size("cells"))).alias("width"),
+        F.max(F.when(b2b, F.col("row_idx"))).alias("last_row"))
+    if stated is None:
+        found = found.withColumn("stated_row", F.lit(None).cast("int"))
+    else:
+        found = found.join(stated.select("file", F.col("header_row").alias("stated_row")), "file", "left")
+    is_books = F.col("side") == inv.BOOKS
+    return found.select(
+        "file", "side", F.col("last_row").isNotNull().alias("has_b2b"), F.coalesce("width", F.lit(0)).alias("width"),
+        F.when(is_books, F.coalesce("stated_row", "marked_row", F.lit(0))).alias("header_row"),
+        (is_books | F.coalesce(F.col("last_row") >= PORTAL_HEADER_ROWS[1], F.lit(False))).alias("eligible"))
 
 
-# Both -----------------------------------------------------------------------------------------
+def _is_data() -> Column:
+    """Whether a sheet row joined to its workbook lies below the header."""
+    return F.col("eligible") & F.when(F.col("side") == inv.BOOKS, F.col("row_idx") > F.col("header_row")).otherwise(
+        (F.col("sheet") == PORTAL_SHEET) & (F.col("row_idx") >= PORTAL_FIRST_DATA_ROW))
 
-def _data_rows(rows: DataFrame, header_rows: DataFrame, eligible_portal: DataFrame) -> DataFrame:
-    """Data rows of every workbook: below the header for registers, rows 6+ of eligible B2B sheets."""
-    books = (rows.where(F.col("file").startswith(BOOKS_PREFIX)).join(header_rows, "file")
-             .where(F.col("row_idx") > F.col("header_row")).select("file", "row_idx", "cells"))
-    portal = (rows.where(F.col("file").startswith(PORTAL_PREFIX) & (F.col("sheet") == PORTAL_SHEET)
-                         & (F.col("row_idx") >= PORTAL_FIRST_DATA_ROW))
-              .join(eligible_portal, "file", "left_semi").select("file", "row_idx", "cells"))
-    return books.unionByName(portal)
 
+def _with_column_names(layout: DataFrame) -> DataFrame:
+    """Add the unique names of all columns. A register's are its header cells, a blank one named
+    'Unnamed: k' and repeats numbered '.1', '.2'; a statement's merge its two header rows.
 
-def _keyword_table(spark) -> DataFrame:
-    entries = [(side, role, word)
-               for side, table in ((inv.BOOKS, BOOK_ROLES), (inv.PORTAL, PORTAL_ROLES))
-               for role, words in table.items() for word in words]
-    return spark.createDataFrame(entries, "side string, role string, keyword string")
+    Each step has its own projection, as later ones look at the whole array once per element.
+    """
+    def filled(c: str) -> Column:
+        return F.transform(fill_right(F.col(c)), lambda x: F.coalesce(clean_text(x), F.lit("")))
+    is_books = F.col("side") == inv.BOOKS
+    named = F.transform("top", lambda x, i: F.coalesce(x, F.concat(F.lit("Unnamed: "), i.cast("string"))))
+    names = F.when(is_books, named).otherwise(merged_header_names(F.col("filled_top"), F.col("filled_bottom")))
+    return (layout.withColumns({c: padded(F.col(c), F.col("width")) for c in ("top", "bottom")})
+            .withColumns({f"filled_{c}": F.when(~is_books, filled(c)) for c in ("top", "bottom")})
+            .withColumn("columns", F.when(F.col("eligible"), names).otherwise(F.array().cast("array<string>")))
+            .withColumn("columns", number_repeats(F.col("columns"), F.when(is_books, ".").otherwise("_"))))
 
 
-def analyse_workbooks(rows: DataFrame) -> DataFrame:
+def _first_name(test: Callable[[Column], Column]) -> Column:
+    """Position of the leftmost kept column whose name passes the test, or null."""
+    place = F.array_position(F.transform("names", test), F.lit(True))
+    return F.when(place > 0, (place - 1).cast("int"))
+
+
+def _role_position(role: str, with_stated: bool) -> Column:
+    found = F.when(F.col("side") == inv.BOOKS, _first_name(lambda n: contains_any(clean_text(n), BOOK_ROLES[role])))
+    if role in PORTAL_ROLES:
+        found = found.otherwise(_first_name(lambda n: contains_any(clean_text(n), PORTAL_ROLES[role])))
+    if not with_stated:
+        return found
+    heading = F.col(f"{role}_column")
+    same = _first_name(lambda n: F.upper(clean_text(n)) == F.upper(clean_text(heading)))
+    return F.when(heading.isNotNull(), same).otherwise(found)
+
+
+def analyse_workbooks(rows: DataFrame, stated: DataFrame | None = None) -> DataFrame:
     """One row per workbook describing its layout, computed once and checkpointed.
 
     Columns: file, side, header_row, eligible (a header was found: every register, and portal
-    statements with a B2B sheet of six rows or more), kept (positions of columns holding data), names (their
-    names), ``<role>_pos`` for each role (position among kept columns, or null) and missing
-    (what prevents reconciliation; empty when the workbook is usable). The table has one row
-    per workbook, so checkpointing it is cheap and every later step joins a small table instead
-    of re-deriving layouts.
+    statements with a B2B sheet of six rows or more), columns (names of all columns), kept
+    (positions of columns holding data), names (their names), ``<role>_pos`` for each role
+    (position among kept columns, or null) and missing (what prevents reconciliation; empty when
+    the workbook is usable). The table has one row per workbook, so checkpointing it is cheap and
+    every later step joins a small table instead of re-deriving layouts.
+
+    ``stated`` holds what users know about a workbook (file, header_row, ``<role>_column``) and
+    goes before detection. A stated heading that the workbook lacks leaves the role without a
+    column; a null leaves detection as it is.
     """
-    spark = rows.sparkSession
-    header_rows = book_header_rows(rows)
-    book_names, _ = _book_layout(rows)
-    portal_names, _ = _portal_layout(rows)
-    names = (book_names.withColumn("side", F.lit(inv.BOOKS))
-             .unionByName(portal_names.withColumn("side", F.lit(inv.PORTAL))))
-    data = _data_rows(rows, header_rows, portal_names.select("file"))
-    kept = (_nonnull_positions(data).groupBy("file")
-            .agg(F.array_sort(F.collect_list("pos")).alias("kept")))
-    layout = (names.join(kept, "file", "left")
-              .select("file", "side", F.coalesce("kept", F.array().cast("array<int>")).alias("kept"), "names"))
-    layout = layout.select("file", "side", "kept",
-                           F.transform("kept", lambda p: F.get(F.col("names"), p)).alias("names"))
-    cols = layout.select("file", "side", F.posexplode("names").alias("position", "column"))
-    hits = (cols.join(F.broadcast(_keyword_table(spark)), "side")
-            .where(F.upper(clean_text("column")).contains(F.col("keyword")))
-            .groupBy("file").pivot("role", ROLE_ORDER).agg(F.min("position")))
-    for r in ROLE_ORDER:
-        hits = hits.withColumnRenamed(r, f"{r}_pos")
-    files = (rows.select("file").distinct().withColumn("side", side_of(F.col("file")))
-             .where(F.col("side").isNotNull()))
-    b2b = rows.where(F.col("sheet") == PORTAL_SHEET).select("file").distinct().withColumn("has_b2b", F.lit(True))
-    headed = names.select("file", F.lit(True).alias("eligible"))
-    info = (files.join(layout.drop("side"), "file", "left").join(hits, "file", "left")
-            .join(b2b, "file", "left").join(header_rows, "file", "left").join(headed, "file", "left"))
-    has = {r: F.col(f"{r}_pos").isNotNull() for r in ROLE_ORDER}
-    listed = F.array(*[F.when(~has[r], F.lit(r)) for r in ["invoice", "gstin", "date"]],
-                     F.when((F.col("side") == inv.BOOKS) & ~has["igst"] & ~has["cgst"] & ~has["total"],
-                            F.lit("tax")))
-    missing = F.when((F.col("side") == inv.PORTAL) & F.col("has_b2b").isNull(), F.array(F.lit("B2B"))) \
-               .otherwise(F.filter(listed, lambda x: x.isNotNull()))
-    out = info.select("file", "side", "header_row", F.coalesce("eligible", F.lit(False)).alias("eligible"),
-                      F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
-                      F.coalesce("names", F.array().cast("array<string>")).alias("names"),
-                      *[F.col(f"{r}_pos").cast("int").alias(f"{r}_pos") for r in ROLE_ORDER],
-                      missing.alias("missing"))
-    return out.checkpoint(eager=True)
+    books = _workbooks(rows, stated)
+    placed = rows.join(books, "file")
+    top_row = F.when(F.col("side") == inv.BOOKS, F.col("header_row")).otherwise(F.lit(PORTAL_HEADER_ROWS[0]))
+    on_sheet = (F.col("side") == inv.BOOKS) | (F.col("sheet") == PORTAL_SHEET)
+    is_top = F.col("row_idx") == top_row
+    is_bottom = (F.col("side") == inv.PORTAL) & (F.col("row_idx") == PORTAL_HEADER_ROWS[1])
+    headers = (placed.where(on_sheet & (is_top | is_bottom)).groupBy("file")
+               .agg(F.max(F.when(is_top, F.col("cells"))).alias("top"),
+                    F.max(F.when(is_bottom, F.col("cells"))).alias("bottom")))
+    kept = (placed.where(_is_data()).select("file", F.posexplode("cells").alias("pos", "cell"))
+            .where(F.col("cell").isNotNull()).groupBy("file", "pos").agg(F.lit(True).alias("filled"))
+            .groupBy("file").agg(F.array_sort(F.collect_list("pos")).alias("kept")))
+    layout = (_with_column_names(books.join(headers, "file", "left")).join(kept, "file", "left")
+              .withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
+              .withColumn("names", F.transform("kept", lambda p: F.get(F.col("columns"), p))))
+    if stated is not None:
+        layout = layout.join(stated.select("file", *[f"{r}_column" for r in ROLE_ORDER]), "file", "left")
+    layout = layout.withColumns({f"{r}_pos": _role_position(r, stated is not None) for r in ROLE_ORDER})
+    lacks = {r: F.col(f"{r}_pos").isNull() for r in ROLE_ORDER}
+    no_tax = (F.col("side") == inv.BOOKS) & lacks["igst"] & lacks["cgst"] & lacks["total"]
+    missing = F.when((F.col("side") == inv.PORTAL) & ~F.col("has_b2b"), F.array(F.lit("B2B"))).otherwise(
+        F.array_compact(F.array(*[F.when(lacks[r], F.lit(r)) for r in ["invoice", "gstin", "date"]],
+                                F.when(no_tax, F.lit("tax")))))
+    return layout.select("file", "side", "header_row", "eligible", "columns", "kept", "names",
+                         *[f"{r}_pos" for r in ROLE_ORDER], missing.alias("missing")).checkpoint(eager=True)
 
 
 def records(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Each workbook's non-blank data rows under its kept column names."""
     layout = analyse_workbooks(rows) if layout is None else layout
-    header_rows = layout.where(F.col("side") == inv.BOOKS).select("file", "header_row")
-    eligible = layout.where((F.col("side") == inv.PORTAL) & F.col("eligible")).select("file")
-    data = _data_rows(rows, header_rows, eligible)
-    joined = data.join(layout.select("file", "kept", "names"), "file", "inner")
     picked = F.transform("kept", lambda p: F.get(F.col("cells"), p))
-    return (joined.select("file", "row_idx", "names", picked.alias("cells"))
+    return (rows.join(layout.select("file", "side", "header_row", "eligible", "kept", "names"), "file")
+            .where(_is_data()).select("file", "row_idx", "names", picked.alias("cells"))
             .where(F.exists("cells", lambda c: c.isNotNull())))
 
 
@@ -281,23 +264,15 @@ def invoice_lines(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame
 WORKBOOK_RECON_COLUMNS = rec.RECON_COLUMNS + ["mode", "book_total", "portal_total", "diff_total"]
 
 
-def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE,
-                        layout: DataFrame | None = None) -> DataFrame:
-    """Reconcile registers and portal statements read from workbooks of mixed layouts.
-
-    Lines are ordered by file, then row, for the first-line date. A key with any line from a
-    total-only register is compared by total (``mode`` 'total'): the register's total column for
-    total-only lines plus the components of its other lines, against the portal's component sum.
-    Other keys are compared component by component (``mode`` 'component').
-    """
-    layout = analyse_workbooks(rows) if layout is None else layout
-    books, portal = _typed_sheet_lines(rows, layout, ordered=True)
+def _reconcile_by_mode(books: DataFrame, portal: DataFrame, tolerance: float, how: str) -> DataFrame:
+    """Compare consolidated invoices by total where a total-only register holds a line of theirs,
+    and by component elsewhere."""
     books = books.withColumn("total_tax", F.when(F.col("total_only"), F.col("total_tax"))
                              .otherwise(F.col("igst") + F.col("cgst") + F.col("sgst")))
     flag = {"total_flag": F.max(F.col("total_only").cast("int"))}
     books_c = inv.consolidate(books, inv.BOOKS, flag)
     portal_c = inv.consolidate(portal, inv.PORTAL, {"total_flag": F.max(F.lit(0))})
-    joined = rec.outer_pairs(books_c, portal_c, ["igst", "cgst", "sgst", "total", "total_flag"])
+    joined = rec.outer_pairs(books_c, portal_c, ["igst", "cgst", "sgst", "total", "total_flag"], how)
     paired = F.col("_paired")
     by_total = F.coalesce(F.col("book_total_flag"), F.lit(0)) == 1
     joined = joined.withColumn("mode", F.when(by_total, F.lit("total")).otherwise(F.lit("component")))
@@ -312,13 +287,32 @@ def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE,
     tax_ok = F.when(by_total, rec.within_tolerance(F.col("diff_total"), tolerance)).otherwise(
         rec.within_tolerance(F.col("diff_igst"), tolerance) & rec.within_tolerance(F.col("diff_cgst"), tolerance)
         & rec.within_tolerance(F.col("diff_sgst"), tolerance))
-    status = (F.when(paired & tax_ok & date_ok, F.lit(rec.MATCHED))
-               .when(paired, F.lit(rec.MISMATCHED))
-               .when(F.col("_book").isNotNull(), F.lit(rec.MISSING_IN_PORTAL))
-               .otherwise(F.lit(rec.MISSING_IN_BOOKS)))
-    joined = joined.withColumns({
-        "status": status,
-        "book_total": F.when(tot, F.col("book_total")),
+    return joined.withColumns({
+        "status": rec.status_of(paired, tax_ok & date_ok),
+        "book_total": F.when(by_total, F.col("book_total")),
         "portal_total": F.when(tot, F.col("portal_total")),
-    })
-    return joined.select(*WORKBOOK_RECON_COLUMNS)
+    }).select(*WORKBOOK_RECON_COLUMNS)
+
+
+def reconcile_workbooks(rows: DataFrame, tolerance: float = rec.TOLERANCE,
+                        layout: DataFrame | None = None) -> DataFrame:
+    """Reconcile registers and portal statements read from workbooks of mixed layouts.
+
+    Lines are ordered by file, then row, for the first-line date. A key with any line from a
+    total-only register is compared by total (``mode`` 'total'): the register's total column for
+    total-only lines plus the components of its other lines, against the portal's component sum.
+    Other keys are compared component by component (``mode`` 'component').
+    """
+    layout = analyse_workbooks(rows) if layout is None else layout
+    books, portal = _typed_sheet_lines(rows, layout, ordered=True)
+    return _reconcile_by_mode(books, portal, tolerance, "full_outer")
+
+
+def reconcile_registers(rows: DataFrame, layout: DataFrame, portal_lines: DataFrame,
+                        tolerance: float = rec.TOLERANCE) -> DataFrame:
+    """Reconcile registers read from workbooks with the stored portal lines.
+
+    A branch's register covers only its own purchases, so portal invoices it lacks give no row.
+    """
+    books, _ = _typed_sheet_lines(rows, layout, ordered=True)
+    return _reconcile_by_mode(books, inv.typed_portal_lines(portal_lines), tolerance, "left")

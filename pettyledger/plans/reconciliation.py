@@ -106,6 +106,12 @@ def supplier_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.supplier_aging(recon, as_of)
 
 
+def suggest_invoice_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counterparts for unmatched invoices whose number or supplier was left blank or mistyped."""
+    books, portal = _lines(spark, base_dir)
+    return rec.suggest_matches(inv.typed_book_lines(books), inv.typed_portal_lines(portal))
+
+
 def tax_credit_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.tax_credit_by_period(reconciliation(spark, base_dir), read_table(spark, base_dir, "portal_lines"))
 
@@ -438,3 +444,28 @@ SELECT gstin_key, CAST(count(*) AS BIGINT) AS invoices,
        CAST(count(*) FILTER (WHERE d IS NULL) AS BIGINT) AS undated_invoices
 FROM delays GROUP BY gstin_key
 """
+
+SUGGESTED_MATCHES_SQL = f"""
+WITH n AS ({NORMALIZED_LINES_SQL}),
+c AS (
+  SELECT side, invoice_key, gstin_key, min(row_ord) AS row_ord, first(date_text ORDER BY row_ord) AS date_text,
+         sum(igst) AS igst, sum(cgst) AS cgst, sum(sgst) AS sgst
+  FROM n WHERE invoice_key IS NOT NULL AND gstin_key IS NOT NULL GROUP BY ALL
+), candidates AS (
+  SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM c o WHERE o.side <> c.side AND o.invoice_key = c.invoice_key
+                                                        AND o.gstin_key = c.gstin_key)
+  UNION ALL
+  SELECT side, invoice_key, gstin_key, row_ord, date_text, igst, cgst, sgst
+  FROM n WHERE invoice_key IS NULL OR gstin_key IS NULL
+), pairs AS (
+  SELECT b.row_ord AS book_row_ord, p.row_ord AS portal_row_ord, b.invoice_key AS book_invoice_key,
+         b.gstin_key AS book_gstin_key, p.invoice_key AS portal_invoice_key, p.gstin_key AS portal_gstin_key,
+         CASE WHEN b.gstin_key = p.gstin_key THEN 'gstin' ELSE 'invoice' END AS shared
+  FROM candidates b JOIN candidates p ON b.date_text = p.date_text
+  WHERE b.side = 'books' AND p.side = 'portal' AND (b.gstin_key = p.gstin_key OR b.invoice_key = p.invoice_key)
+    AND abs(round_even(b.igst - p.igst, 2)) <= 1 AND abs(round_even(b.cgst - p.cgst, 2)) <= 1
+    AND abs(round_even(b.sgst - p.sgst, 2)) <= 1
+)
+SELECT *, count(*) OVER (PARTITION BY book_row_ord) = 1 AND count(*) OVER (PARTITION BY portal_row_ord) = 1 AS sole
+FROM pairs
+"""

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pettyledger.functions.text import WHITESPACE_CHARS
 from pettyledger.operators import sheets as sh
+from pettyledger.plans.reconciliation import write_reconciliation
 from pettyledger.session import new_output_dir
 from pettyledger.sources.tables import read_table, write_new
 
 
 def sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sh.distinct_rows(read_table(spark, base_dir, "sheet_rows"))
+    return read_table(spark, base_dir, "sheet_rows")
 
 
 def book_sheet_header(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,11 +58,26 @@ def reconcile_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
                                        new_output_dir(spark, "reconcile_workbooks"))
 
 
+def run_register_reconciliation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Reconcile uploaded branch registers, read by the layouts that users stated for them, with
+    the portal. Writes the failing registers with what they lack, the invoices and the number of
+    invoices per status under ``out_dir``, and returns the stored invoices."""
+    rows = read_table(spark, base_dir, "uploaded_sheets").where(F.col("file").startswith(sh.BRANCH_PREFIX))
+    layout = sh.analyse_workbooks(rows, read_table(spark, base_dir, "register_layouts"))
+    write_new(sh.role_check(rows, layout), os.path.join(out_dir, "failing_registers"))
+    result = sh.reconcile_registers(rows, layout, read_table(spark, base_dir, "portal_lines"))
+    return write_reconciliation(result, out_dir)[0]
+
+
+def reconcile_branch_registers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_register_reconciliation(spark, base_dir, new_output_dir(spark, "branch_registers"))
+
+
 def reconcile_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Whole job from a folder of XLSX files (``books/…`` registers, ``portal/…`` statements):
     decode every workbook on the executors, detect layouts and reconcile every invoice."""
     from pettyledger.sources.workbooks import read_workbooks
-    return run_workbook_reconciliation(sh.distinct_rows(read_workbooks(spark, folder)), out_dir)
+    return run_workbook_reconciliation(read_workbooks(spark, folder), out_dir)
 
 
 # Plain-SQL statements (DuckDB dialect, ``sheet_rows`` registered as a view).
@@ -299,7 +316,7 @@ SELECT invoice_key, gstin_key, book_date, portal_date, book_igst, book_cgst, boo
             THEN 'matched' WHEN paired THEN 'mismatched'
             WHEN has_b THEN 'missing_in_portal' ELSE 'missing_in_books' END AS status,
        CASE WHEN by_total THEN 'total' ELSE 'component' END AS mode,
-       CASE WHEN paired AND by_total THEN bt END AS book_total,
+       CASE WHEN by_total THEN bt END AS book_total,
        CASE WHEN paired AND by_total THEN pt END AS portal_total,
        diff_total
 FROM d

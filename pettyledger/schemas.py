@@ -109,6 +109,13 @@ UPLOADED_SHEETS = T.StructType([
     T.StructField("uploaded_at", T.TimestampType()),
 ])
 
+REGISTER_LAYOUTS = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("header_row", T.IntegerType()),
+    *[T.StructField(f"{role}_column", T.StringType())
+      for role in ("invoice", "gstin", "date", "igst", "cgst", "sgst", "total")],
+])
+
 BUDGETS = T.StructType([
     T.StructField("budget_id", T.LongType()),
     T.StructField("account", T.StringType()),
@@ -135,6 +142,7 @@ TABLES = {
     "portal_lines": PORTAL_LINES,
     "sheet_rows": SHEET_ROWS,
     "uploaded_sheets": UPLOADED_SHEETS,
+    "register_layouts": REGISTER_LAYOUTS,
     "budgets": BUDGETS,
     "voucher_approvals": VOUCHER_APPROVALS,
 }
