@@ -105,27 +105,34 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     revisits = shared.join(kept, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to")
     low, high, total = digests.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
     ids_in_shard = max(1, -(-((high or 0) - (low or 0) + 1) // max(1, -(-(total or 0) // shard_bytes))))
-    # a page id may repeat with other payloads, so the digest decides too
-    rows = (pages.withColumn("digest", F.sha1("payload")).join(revisits.distinct(), ["page_id", "digest"], "left")
-            .withColumn("shard", F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / ids_in_shard), F.lit(-1)))
-            .select("page_id", "url", "payload", "refers_to", "shard"))
+    # Payloads move once: the marks of revisits travel with the pages, each just before the rows it is for.
+    # A page id may repeat with other payloads, so the digest decides too.
+    marks = revisits.distinct().select(
+        "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
+    rows = pages.withColumns({"digest": F.sha1("payload"), "refers_to": F.lit(None).cast("long")}).unionByName(marks)
+    shard = F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / ids_in_shard), F.lit(-1))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
+        current, marked, original = None, None, None
         for batch in batches:
-            columns = [batch.column(c) for c in ("page_id", "url", "payload", "refers_to", "shard")]
+            columns = [batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to", "shard")]
             for row in zip(*columns, strict=True):
-                page_id, url, payload, refers_to, shard = (value.as_py() for value in row)
+                page_id, url, payload, digest, refers_to, shard = (value.as_py() for value in row)
+                if refers_to is not None:
+                    marked, original = (page_id, digest), refers_to
+                    continue
                 if current is None or current.shard != shard or current.size >= file_bytes:
                     number = current.number + 1 if current and current.shard == shard else 0
                     if current:
                         yield current.commit()
                     current = _ShardFile(folder, shard, number)
-                current.add(page_id, warc_record(page_id, url, payload, refers_to, date))
+                current.add(page_id, warc_record(
+                    page_id, url, payload, original if marked == (page_id, digest) else None, date))
         if current:
             yield current.commit()
 
-    ordered = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "payload")
+    ordered = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions(
+        "shard", "page_id", "digest", F.desc_nulls_last("refers_to"), "url")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
