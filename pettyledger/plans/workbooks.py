@@ -12,6 +12,7 @@ from pettyledger.operators import sheets as sh
 from pettyledger.plans.reconciliation import write_reconciliation
 from pettyledger.session import new_output_dir
 from pettyledger.sources.tables import read_table, write_new
+from pettyledger.sources.workbooks import read_workbooks
 
 
 def sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,12 +43,16 @@ def sheet_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return sh.invoice_lines(sheet_rows(spark, base_dir))
 
 
-def run_workbook_reconciliation(rows: DataFrame, out_dir: str) -> DataFrame:
+def run_workbook_reconciliation(rows: DataFrame, out_dir: str, unreadable: DataFrame | None = None) -> DataFrame:
     """Reconcile decoded workbook rows; writes the failing workbooks and the per-invoice result
-    (partitioned by status) under ``out_dir`` and returns the stored result."""
+    (partitioned by status) under ``out_dir`` and returns the stored result. Files named in
+    ``unreadable`` are listed among the failing workbooks as lacking 'workbook'."""
     spark = rows.sparkSession
     layout = sh.analyse_workbooks(rows)
-    write_new(sh.role_check(rows, layout), os.path.join(out_dir, "failing_workbooks"))
+    failing = sh.role_check(rows, layout)
+    if unreadable is not None:
+        failing = failing.unionByName(unreadable.select("file", F.array(F.lit("workbook")).alias("missing")))
+    write_new(failing, os.path.join(out_dir, "failing_workbooks"))
     path = os.path.join(out_dir, "invoices")
     write_new(sh.reconcile_workbooks(rows, layout=layout), path, partition_by=["status"])
     return spark.read.parquet(path).select(*sh.WORKBOOK_RECON_COLUMNS)
@@ -75,9 +80,12 @@ def reconcile_branch_registers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Whole job from a folder of XLSX files (``books/…`` registers, ``portal/…`` statements):
-    decode every workbook on the executors, detect layouts and reconcile every invoice."""
-    from pettyledger.sources.workbooks import read_workbooks
-    return run_workbook_reconciliation(read_workbooks(spark, folder), out_dir)
+    decode every workbook once on the executors, detect layouts and reconcile every invoice.
+    Unreadable files are reported and left out."""
+    decoded = read_workbooks(spark, folder, mark_unreadable=True)
+    stored = spark.read.parquet(write_new(decoded, os.path.join(out_dir, "sheet_rows")))
+    unreadable = stored.where(F.col("row_idx").isNull()).select("file")
+    return run_workbook_reconciliation(stored.join(unreadable, "file", "left_anti"), out_dir, unreadable)
 
 
 # Plain-SQL statements (DuckDB dialect, ``sheet_rows`` registered as a view).

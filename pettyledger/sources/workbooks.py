@@ -16,7 +16,9 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -144,28 +146,44 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]
                 yield name, r_idx, [cells.get(i) for i in range(width)]
 
 
+CHUNK_ROWS = 10_000  # decoded rows handed on at once
+
+
 class UnreadableWorkbook(ValueError):
     """A file in the workbook folder is not a readable XLSX archive."""
 
 
-def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for file, content in zip(batch["file"], batch["content"]):
+def _decoder(mark_unreadable: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    names = ["file", "sheet", "row_idx", "cells"]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for file, content in (pair for batch in batches for pair in zip(batch["file"], batch["content"])):
+            rows = decode_workbook(bytes(content))
             try:
-                rows = list(decode_workbook(bytes(content)))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as err:
-                raise UnreadableWorkbook(f"cannot decode workbook {file}: {err}") from err
-            out.extend((file, sheet, r_idx, cells) for sheet, r_idx, cells in rows)
-        yield pd.DataFrame(out, columns=["file", "sheet", "row_idx", "cells"])
+                while chunk := list(islice(rows, CHUNK_ROWS)):
+                    yield pd.DataFrame([(file, *row) for row in chunk], columns=names)
+            except (zipfile.BadZipFile, zlib.error, KeyError, IndexError, ET.ParseError, ValueError) as err:
+                if not mark_unreadable:
+                    raise UnreadableWorkbook(f"cannot decode workbook {file}: {err}") from err
+                yield pd.DataFrame([(file, None, None, None)], columns=names)
+    return decode
 
 
-def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Decode every workbook under ``folder``; ``file`` is the path relative to the folder."""
+def decode_contents(files: DataFrame, mark_unreadable: bool = False) -> DataFrame:
+    """Decode workbooks given as rows (file, content), in chunks of rows.
+
+    An unreadable workbook stops the job. With ``mark_unreadable`` it gives one row without a sheet
+    and row number instead, which may follow rows of its readable part.
+    """
     # ship this module's decoding functions with the task, so workers need not import the package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("file", "content").mapInPandas(_decoder(mark_unreadable), SHEET_ROWS)
+
+
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx", mark_unreadable: bool = False) -> DataFrame:
+    """Decode every workbook under ``folder``; ``file`` is the path relative to the folder."""
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", folder).rstrip("/")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder)
              .select(F.regexp_extract("path", re.escape(root) + "/(.*)$", 1).alias("file"), "content"))
-    return files.mapInPandas(_decode_partition, SHEET_ROWS)
+    return decode_contents(files, mark_unreadable)

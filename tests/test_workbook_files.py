@@ -83,3 +83,13 @@ def test_a_corrupt_workbook_is_named_in_the_error(spark, tmp_path):
         fh.write(b"not a zip archive")  # made-up corrupt file for the test
     with pytest.raises(Exception, match="cannot decode workbook books/broken.xlsx"):
         read_workbooks(spark, folder).collect()
+
+
+def test_the_folder_job_reports_a_corrupt_workbook_and_goes_on(spark, tmp_path):
+    folder, out = os.path.join(str(tmp_path), "in"), os.path.join(str(tmp_path), "out")
+    make_folder(folder)
+    with open(os.path.join(folder, "books", "broken.xlsx"), "wb") as fh:
+        fh.write(b"not a zip archive")  # made-up corrupt file for the test
+    assert [r.status for r in reconcile_workbook_folder(spark, folder, out).collect()] == ["matched"]
+    failing = spark.read.parquet(os.path.join(out, "failing_workbooks")).collect()
+    assert [(r.file, r.missing) for r in failing] == [("books/broken.xlsx", ["workbook"])]
