@@ -4,8 +4,8 @@ Texts are brought to a template: numbers, names (capitalised words within a sent
 after numbers become typed placeholders, everything else is lower-cased, without punctuation.
 Runs of five template words are hashed, and documents are joined with the benchmark on the hashes.
 Where a document follows an item far enough, the values behind the placeholders are compared: a
-re-parameterised question replaces each value by one other value throughout, so a match whose
-replacements contradict each other is no leak.
+re-parameterised question replaces each value by one other value throughout, so a passage whose
+replacements contradict each other is no leak. Similar passages of a document are compared one by one.
 
 Null and empty texts match nothing, nor do items with fewer than five words. Repeated documents and
 items are reported alike. Everything runs as DataFrame expressions.
@@ -21,6 +21,7 @@ from pettyledger.session import ensure_checkpoint_dir
 WORDS_IN_RUN = 5
 LEAST_SHARE = 0.8  # of an item's runs that a document must hold
 LONG_PASSAGE = 20  # runs that are a leak even if the item is much longer
+DRIFT = 10  # words by which insertions and omissions may shift parts of a passage
 BROADCAST_RUNS = 500_000  # benchmark runs up to which they are sent to every executor (about 20 MB)
 UNITS = ("mm|cm|m|km|in|ft|mi|miles?|metres?|meters?|mg|g|kg|lb|lbs|pounds?|ml|l|litres?|liters?|s|sec|seconds?|min|"
          "minutes?|h|hours?|days?|weeks?|months?|years?|kmh|mph|usd|eur|dollars?|euros?|cents?|percent|degrees?")
@@ -57,44 +58,73 @@ def templated(df: DataFrame, key: str, text: str) -> DataFrame:
     return marked.select(key, words_of("text").alias("words"), words_of(template_text("text")).alias("template"))
 
 
+def item_runs(items: DataFrame) -> DataFrame:
+    """The items' runs: ``item_at``, where a run stands, and ``first``, where its template first stands in the item."""
+    template = run_hashes("template")
+    placed = items.select("item_id", template.alias("runs")).select(
+        "item_id", F.posexplode(F.transform("runs", lambda run: F.array_position("runs", run))).alias("item_at", "first"),
+        F.col("runs"))
+    return placed.select("item_id", "item_at", "first", F.get("runs", F.col("item_at")).alias("run"))
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Pairs of a document (doc_id) and a benchmark item (item_id) that it holds.
 
-    ``n_runs`` is the number of the item's different runs in the document, ``share`` their part of
-    all its runs, and ``changed`` tells whether numbers, names or units differ from the item's.
+    ``n_runs`` is the number of the item's different runs in the matching passage, ``share`` their part
+    of all its runs, and ``changed`` tells whether numbers, names or units differ from the item's.
     """
     items = templated(benchmark.distinct(), "item_id", "text")
-    runs = items.select("item_id", F.posexplode(run_hashes("template")).alias("item_at", "run")).groupBy(
-        "item_id", "run").agg(F.min("item_at").alias("item_at"))
-    sizes = runs.groupBy("item_id").agg(F.count("*").alias("item_runs"))
+    runs = item_runs(items).groupBy("item_id", "run").agg(F.min("item_at").alias("item_at"), F.min("first").alias("first"))
+    sizes = runs.groupBy("item_id").agg(F.count_distinct("first").alias("item_runs"))
     n_runs = runs.count()
     runs = F.broadcast(runs) if n_runs <= BROADCAST_RUNS else runs
     found = templated(documents, "doc_id", text).select("doc_id", F.posexplode(run_hashes("template")).alias("at", "run"))
-    hits = found.join(runs, "run").groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
-    matches = hits.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("n_runs"), F.collect_list(F.struct("item_at", "at")).alias("places")).join(sizes, "item_id").where(
-        (F.col("n_runs") >= LEAST_SHARE * F.col("item_runs")) | (F.col("n_runs") >= LONG_PASSAGE))
+    hits = found.join(runs, "run").groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.struct("first", "item_at", "at")).alias("hits"))
+    matches = hits.join(sizes, "item_id").where(long_enough(F.size(F.array_distinct("hits.first"))))
     ensure_checkpoint_dir(documents.sparkSession)
     return with_consistent_slots(matches.checkpoint(), documents, items, text)
 
 
+def long_enough(n_runs: Column) -> Column:
+    """Whether so many different runs of an item are a leak."""
+    return (n_runs >= LEAST_SHARE * F.col("item_runs")) | (n_runs >= LONG_PASSAGE)
+
+
 def with_consistent_slots(matches: DataFrame, documents: DataFrame, items: DataFrame, text: str) -> DataFrame:
-    """The matches whose changed values replace each value of the item by one other throughout."""
+    """The matches with a passage whose changed values replace each value of the item by one other throughout.
+
+    A document may hold several passages like the item. Each distance between places in the document and
+    in the item is tried by itself, with runs up to ``DRIFT`` words off it, and for each run the nearest
+    place counts. An item in scattered parts is also tried as a whole, with the earliest place of each run.
+    """
     texts = documents.join(matches.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", words_of(text).alias("doc_words")).distinct()
     asked = items.select("item_id", F.col("words").alias("item_words"), "template")
-    # the item's placeholders and the document's words in the same places of matching runs
-    places = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
-        F.sequence(F.lit(0), F.lit(WORDS_IN_RUN - 1)),
-        lambda k: F.struct((p.item_at + k).alias("item_at"), (p.at + k).alias("at"))))))
-    slots = F.array_distinct(F.transform(
-        F.filter(places, lambda p: F.get("template", p.item_at).isin(NUMBER, UNIT, NAME)),
-        lambda p: F.struct(F.get("item_words", p.item_at).alias("asked"), F.get("doc_words", p.at).alias("found"))))
-    checked = matches.join(texts, "doc_id").join(asked, "item_id").select(
-        "doc_id", "item_id", "n_runs", (F.col("n_runs") / F.col("item_runs")).alias("share"), slots.alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s.asked)))
-    return checked.where(consistent).select(
-        "doc_id", "item_id", "n_runs", "share", F.exists("slots", lambda s: s.asked != s.found).alias("changed")).distinct()
+
+    def slots(hit: Column) -> Column:
+        """The item's placeholders in a run and the document's words in the same places."""
+        places = F.filter(F.sequence(F.lit(0), F.lit(WORDS_IN_RUN - 1)),
+                          lambda k: F.get("template", hit.item_at + k).isin(NUMBER, UNIT, NAME))
+        return F.transform(places, lambda k: F.struct(F.lower(F.get("item_words", hit.item_at + k)).alias("asked"),
+                                                      F.lower(F.get("doc_words", hit.at + k)).alias("found")))
+
+    hits = matches.join(texts, "doc_id").join(asked, "item_id").select(
+        "doc_id", "item_id", "item_runs", F.explode(F.transform("hits", lambda hit: F.struct(
+            hit.first.alias("first"), hit.at.alias("at"), (hit.at - hit.item_at).alias("offset"), slots(hit).alias("slots")))
+        ).alias("hit")).select("doc_id", "item_id", "item_runs", "hit.*")
+    tried = F.concat(F.sequence(F.col("offset") - DRIFT, F.col("offset") + DRIFT), F.array(F.lit(None).cast("int")))
+    pair = ["doc_id", "item_id", "item_runs"]
+    nearest = hits.select("*", F.explode(tried).alias("passage")).groupBy(*pair, "passage", "first").agg(
+        F.min_by("slots", F.struct(F.coalesce(F.abs(F.col("offset") - F.col("passage")), F.lit(0)), "at")).alias("slots"))
+    passages = nearest.groupBy(*pair, "passage").agg(
+        F.count("*").alias("n_runs"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    consistent = F.size("slots") == F.size(F.array_distinct("slots.asked"))
+    same = ~F.exists("slots", lambda s: s.asked != s.found)
+    best = passages.where(long_enough(F.col("n_runs")) & consistent).groupBy(*pair).agg(
+        F.max(F.struct("n_runs", same.alias("same"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.n_runs", (F.col("best.n_runs") / F.col("item_runs")).alias("share"),
+                       (~F.col("best.same")).alias("changed"))
 
 
 def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,18 @@ def test_exact_changed_and_contradicting_questions(spark):
                                        (20, 2): False}
 
 
+def test_similar_sentences_before_the_question_do_not_hide_it(spark):
+    sold = "The old shop sells 12 red apples each day to Anna and she then pays 12 coins for all of them"
+    before = "Yesterday the other shop sells 7 red apples each week. "
+    documents = [
+        (1, before + sold, "x"), (2, before + sold.replace("12", "30"), "x"), (3, before + sold.replace("12 coins", "9 coins"), "x"),
+        (4, f"{sold.replace('12 coins', '9 coins')}. {before} {sold}", "x"),
+        (5, before + sold.replace("each day", "each long and rainy day"), "x"),
+    ]
+    # the fifth lacks too many runs
+    assert found(spark, documents, [(1, sold)]) == {(1, 1): False, (2, 1): True, (4, 1): False}
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     assert found(spark, [(1, QUESTION, "x")], []) == {}
