@@ -1,7 +1,8 @@
 """Benchmark questions in documents, also when their numbers, names or units were changed.
 
-Texts are brought to a template: numbers, names (capitalised words within a sentence) and units
-after numbers become typed placeholders, everything else is lower-cased, without punctuation.
+Texts are brought to a template: numbers, names (capitalised words, but not those that usually begin
+a sentence) and units after numbers become typed placeholders, everything else is lower-cased, without
+punctuation. Items are also searched with fewer or no names replaced, as copies in other case have them.
 Runs of five template words are hashed, and documents are joined with the benchmark on the hashes.
 Where a document follows an item far enough, the values behind the placeholders are compared: a
 re-parameterised question replaces each value by one other value throughout, so a passage whose
@@ -27,9 +28,19 @@ UNITS = ("mm|cm|m|km|in|ft|mi|miles?|metres?|meters?|mg|g|kg|lb|lbs|pounds?|ml|l
          "minutes?|h|hours?|days?|weeks?|months?|years?|kmh|mph|usd|eur|dollars?|euros?|cents?|percent|degrees?")
 # Placeholders are private-use characters, which no punctuation or letter class holds.
 NUMBER, UNIT, NAME = "\uE001", "\uE002", "\uE003"
+# Words that begin sentences and are no names there.
+OPENERS = ("A|About|After|All|Also|Although|An|And|Another|Are|As|Assume|At|Because|Before|Both|But|By|Calculate|Can|Compute|"
+           "Consider|Could|Despite|Did|Do|Does|Due|During|Each|Either|Every|Explain|Find|First|For|From|Given|Had|Has|Have|He|"
+           "Her|Here|His|How|However|If|In|Into|Is|It|Its|Last|Later|Let|Many|More|Most|My|Next|No|Not|Now|Of|On|Once|One|Only|"
+           "Or|Our|Over|Please|Round|She|Should|Show|Since|So|Solve|Some|Suppose|That|The|Their|Then|There|These|They|This|"
+           "Those|Three|To|Today|Two|Under|Until|We|Were|Was|What|When|Where|Which|While|Who|Whose|Why|Will|With|Would|"
+           "Write|Yesterday|Yet|You|Your")
+# Capitalised words after a word, comma or semicolon, and those that are also names at the start of a sentence.
+# The capital is tested first, being rare.
+NAMED_WITHIN = r"\p{Lu}(?<=[\p{L}\p{N},;]\s.)\p{Ll}+(?![\p{L}\p{N}])"
+NAMED = (r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:(?<=[\p{L}\p{N},;]\s)|"
+         rf"(?!(?:{OPENERS})(?![\p{{L}}\p{{N}}])))\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\p{{N}}])")
 PUNCTUATION = r"[\p{P}\p{S}]+"
-# A capitalised word after a word, comma or semicolon. The capital is tested first, being rare.
-NAMED = r"\p{Lu}(?<=[\p{L}\p{N},;]\s.)\p{Ll}+(?![\p{L}\p{N}])"
 
 
 def words_of(text: Column | str) -> Column:
@@ -38,9 +49,10 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(plain, r"[\x20\x09-\x0D]+"), "")
 
 
-def template_text(text: Column | str) -> Column:
+def template_text(text: Column | str, named: str | None = NAMED) -> Column:
     """The text in lower case with a placeholder for each number, unit and name, word for word."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(text, NAMED, NAME), PUNCTUATION, ""))
+    unnamed = F.regexp_replace(text, named, NAME) if named else text
+    plain = F.lower(F.regexp_replace(unnamed, PUNCTUATION, ""))
     numbered = F.regexp_replace(plain, r"(?<!\S)\p{N}+(?!\S)", NUMBER)
     return F.when(F.col("has_digits"), F.regexp_replace(numbered, rf"(?<={NUMBER}\s)(?:{UNITS})(?!\S)", UNIT)).otherwise(plain)
 
@@ -53,18 +65,27 @@ def run_hashes(template: str) -> Column:
 
 
 def templated(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, the text's words and their template, which has as many entries."""
+    """``key``, the text's words and their template, which has as many entries.
+
+    ``few_names`` and ``no_names`` are templates in which names that begin a sentence, or all, stay words.
+    """
     marked = df.select(key, F.col(text).alias("text"), F.col(text).rlike(r"\p{N}").alias("has_digits"))
-    return marked.select(key, words_of("text").alias("words"), words_of(template_text("text")).alias("template"))
+    return marked.select(key, words_of("text").alias("words"), words_of(template_text("text")).alias("template"),
+                         words_of(template_text("text", NAMED_WITHIN)).alias("few_names"),
+                         words_of(template_text("text", None)).alias("no_names"))
 
 
 def item_runs(items: DataFrame) -> DataFrame:
-    """The items' runs: ``item_at``, where a run stands, and ``first``, where its template first stands in the item."""
-    template = run_hashes("template")
-    placed = items.select("item_id", template.alias("runs")).select(
-        "item_id", F.posexplode(F.transform("runs", lambda run: F.array_position("runs", run))).alias("item_at", "first"),
-        F.col("runs"))
-    return placed.select("item_id", "item_at", "first", F.get("runs", F.col("item_at")).alias("run"))
+    """The items' runs in each of their templates.
+
+    ``item_at`` tells where a run stands, and ``first`` where its main template first stands in the item.
+    """
+    runs = items.select("item_id", run_hashes("template").alias("runs"), run_hashes("few_names").alias("few"),
+                        run_hashes("no_names").alias("none"))
+    firsts = F.transform("runs", lambda run: F.array_position("runs", run))
+    placed = runs.select("*", F.posexplode(firsts).alias("item_at", "first"))
+    hashes = F.array(*[F.get(name, F.col("item_at")) for name in ("runs", "few", "none")])
+    return placed.select("item_id", "item_at", "first", F.explode(F.array_distinct(hashes)).alias("run"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -38,6 +38,17 @@ def test_similar_sentences_before_the_question_do_not_hide_it(spark):
     assert found(spark, documents, [(1, sold)]) == {(1, 1): False, (2, 1): True, (4, 1): False}
 
 
+def test_other_names_and_other_case(spark):
+    inner = "Tom has 3 red apples in his bag. Tom gives 2 of them to a friend. How many red apples does Tom have now?"
+    opening = "Tom has 3 red apples. Tom eats 2 of them. How many red apples are left now?"
+    cased = "In the old town Anna met Bob and Carl, then Dora saw Emil near the green gate"
+    documents = [(1, inner.replace("Tom", "Ben"), "x"), (2, opening.replace("Tom", "Ben"), "x"), (3, cased.lower(), "x"),
+                 (4, cased.upper(), "x"), (5, inner.replace("Tom gives", "Ben gives"), "x"),
+                 (6, "Tell me: " + inner[0].lower() + inner[1:], "x")]
+    assert found(spark, documents, [(1, inner), (2, opening), (3, cased)]) == {
+        (1, 1): True, (2, 2): True, (3, 3): False, (4, 3): False, (6, 1): False}
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     assert found(spark, [(1, QUESTION, "x")], []) == {}
