@@ -7,6 +7,10 @@ neighbours in each order: in a sparse region they share only the least prefix, i
 deeper one. No bucket is ever formed, so a large group of near copies costs as much per document
 as any other region. Candidates are then confirmed on the full sets.
 
+The forest joins most of every group cheaply but can miss links, above all among many pages of one
+template. An exact search completes it: two sets that overlap enough share one of their rarest runs,
+so documents still apart are joined on these.
+
 Documents with equal sets are one class from the start. A document with fewer than five words has
 its whole word sequence as its only element; one without words is linked with nothing. Words are
 compared after lower-casing A-Z. Null ids are not supported; other columns are left alone.
@@ -32,6 +36,9 @@ DEPTH = 8  # MinHash values of a signature in each tree
 LEAST_SHARED = 3  # values that neighbours must share to be candidates
 NEIGHBOURS = 12  # that follow each document in each order
 FIRST_TREES = 3  # whose next neighbours are compared before all others
+SAMPLED = 5_000  # documents, about, that tell which runs are common
+BROADCAST_PAIRS = 500_000  # candidates up to which their ids are sent to every executor (about 20 MB)
+COMMON = 3  # sampled documents that hold a common run
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -105,6 +112,59 @@ def candidate_pairs(signed: DataFrame, trees: int, reach: int, percent: int) ->
                               "a bigint, b bigint, of_a bigint, of_b bigint").distinct()
 
 
+def common_runs(documents: DataFrame, n_documents: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The runs that several documents of a sample hold, in order, and how many do."""
+
+    def compute(batch: pa.Array) -> list[pa.Array]:
+        return [pa.array([s.view(np.int64) for s in shingle_sets(batch.to_pylist())], pa.list_(pa.int64()))]
+
+    every = max(1, n_documents // SAMPLED)
+    sample = documents.select("doc_id", text).where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    counts = with_arrow_columns(sample, text, "runs array<bigint>", compute, keep_input=False).select(
+        F.explode("runs").alias("run")).groupBy("run").count().where(F.col("count") >= COMMON).toArrow()
+    runs, held = counts.column("run").to_numpy().view(np.uint64), counts.column("count").to_numpy()
+    order = np.argsort(runs)
+    return runs[order], held[order]
+
+
+def rarest_runs(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int, text: str = "text") -> DataFrame:
+    """Per document (doc_id) the ``rarest`` runs of its set, rarest first.
+
+    They are so many that any set with the wanted overlap holds one of them. This needs only that all
+    documents order their runs alike; how well the order tells rare runs just saves work.
+    """
+    runs, held = common
+
+    def rarest(elements: np.ndarray) -> np.ndarray:
+        if len(runs):
+            places = np.minimum(np.searchsorted(runs, elements), len(runs) - 1)
+            elements = elements[np.argsort(np.where(runs[places] == elements, held[places], 0), kind="stable")]
+        return elements[:len(elements) + 1 + -percent * len(elements) // 100].view(np.int64)
+
+    def compute(batch: pa.Array) -> list[pa.Array]:
+        return [pa.array([rarest(s) if len(s) else None for s in shingle_sets(batch.to_pylist())], pa.list_(pa.int64()))]
+
+    return with_arrow_columns(documents.select("doc_id", text), text, "rarest array<bigint>", compute, keep_input=False)
+
+
+def pairs_with_rare_runs(signed: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of two components (of_a, of_b) that may overlap enough, by the rarest runs they share."""
+    placed = signed.select("doc_id", "component", "n_shingles").join(rarest, "doc_id").select(
+        "doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "run"))
+    # runs within one component, most of which a single document holds, link nothing
+    linking = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("run")
+    placed = placed.join(linking, "run").select(
+        "run", "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("left")).checkpoint()
+    one, other = (placed.select("run", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[1:]]) for side in "ab")
+    # what follows the first shared run bounds the overlap
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    return one.join(other, "run").where((F.col("doc_id_a") < F.col("doc_id_b")) & (
+        F.col("component_a") != F.col("component_b")) & enough).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), F.col("component_a").alias("of_a"),
+        F.col("component_b").alias("of_b")).distinct()
+
+
 def confirmed_pairs(pairs: DataFrame, documents: DataFrame, percent: int, text: str = "text") -> DataFrame:
     """The pairs whose full sets overlap by at least ``percent`` of their union."""
 
@@ -119,6 +179,10 @@ def confirmed_pairs(pairs: DataFrame, documents: DataFrame, percent: int, text:
                 yield rows.select(names).filter(pa.array(keep, pa.bool_()))
 
     names = pairs.columns
+    pairs = pairs.checkpoint()
+    if pairs.count() <= BROADCAST_PAIRS:  # so that only their texts are moved
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        documents = documents.join(F.broadcast(wanted), "doc_id", "left_semi")
     # texts are moved rather than sets, whose hashes take more room and can't be compressed
     left = documents.select(F.col("doc_id").alias("a"), F.col(text).alias("left_text"))
     right = documents.select(F.col("doc_id").alias("b"), F.col(text).alias("right_text"))
@@ -131,7 +195,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
 
     Documents are linked if their sets overlap by at least ``percent`` of their union. Each class of
     equal sets is compared once. A first round confirms only next neighbours in a few trees, which
-    joins most of every large group; the second takes all neighbours in all trees that are still apart.
+    joins most of every large group; the second takes all neighbours in all trees that are still apart,
+    and the last all other documents that share rare runs.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     signed = signatures(documents.select("doc_id", text), text).checkpoint()
@@ -140,8 +205,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", "signature", F.col("doc_id").alias("component"))
-    for trees, reach in ((FIRST_TREES, 1), (TREES, NEIGHBOURS)):
-        links = confirmed_pairs(candidate_pairs(firsts, trees, reach, percent), documents, percent, text)
+    rarest = rarest_runs(documents, common_runs(documents, signed.count(), text), percent, text)
+    for candidates in (lambda rows: candidate_pairs(rows, FIRST_TREES, 1, percent),
+                       lambda rows: candidate_pairs(rows, TREES, NEIGHBOURS, percent),
+                       lambda rows: pairs_with_rare_runs(rows, rarest, percent)):
+        links = confirmed_pairs(candidates(firsts), documents, percent, text)
         joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
             F.col("node").alias("component"), F.col("component").alias("lower"))
         firsts = firsts.join(joined, "component", "left").select(

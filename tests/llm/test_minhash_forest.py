@@ -48,6 +48,31 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
         assert found == brute_force(rows, percent)
 
 
+def test_links_within_a_large_family_of_templated_pages(spark):
+    draw = random.Random(5)
+    texts, changes = [], {}
+    for i in range(400):
+        # every fifth page shares three of its twelve changes with the one before, and so overlaps by 86 percent
+        shared = dict(list(changes.items())[:3]) if i % 5 == 1 else {}
+        others = draw.sample([k for k in range(5, 1195, 5) if k not in shared], 12 - len(shared))
+        changes = shared | {k: f"c{i}" for k in others}
+        texts.append((i, " ".join(changes.get(k, f"w{k}") for k in range(1200))))
+    sets = [{hash(tuple(run)) for run in zip(*[text.split()[k:] for k in range(5)], strict=False)} for _, text in texts]
+    low = list(range(400))
+    links = []
+    for j in range(400):
+        for i in range(j):
+            common = len(sets[i] & sets[j])
+            if 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common):
+                links.append((i, j))
+    for _ in links:
+        for i, j in links:
+            low[i] = low[j] = min(low[i], low[j])
+    assert len(set(low)) > 200
+    found = minhash_forest.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(low))
+
+
 def test_empty_table(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
