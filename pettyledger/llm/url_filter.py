@@ -4,7 +4,7 @@ A rule is a host with the beginning of a path, such as ``example.com/en/``. It f
 its subdomains, and the longest rule that fits decides. Pages without a rule of their own get the
 decision of their aliases: redirects (``refresh``) and canonical links connect urls, and within a
 connected group an allow rule of any member comes before a block rule of another. Pages without a
-rule or a decided alias are allowed.
+rule or a decided alias are allowed. Relative aliases are resolved against the page's own url.
 
 A null url, or one without ``://``, has an empty host and path, fits no rule and has no aliases.
 Repeated rows are judged alike; columns with the names of the results are replaced.
@@ -27,7 +27,7 @@ PAGE_RULES = {
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A tag that names another url for the page: a canonical link or an immediate redirect.
 ALIAS_TAG = r"(?is)<(?:link\b[^>]*\brel\s*=\s*[\"']?canonical\b|meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*>"
-ALIAS_URL = r"(?is)\b(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([a-z]+://[^\s\"'>]+)"
+ALIAS_URL = r"(?is)\b(?:href|url)\s*=\s*[\"']?\s*([^\s\"'>]+)"
 
 
 def host_of(url: Column | str) -> Column:
@@ -57,12 +57,39 @@ def resource(url: Column | str) -> Column:
     return F.when(host_of(url) != "", found)
 
 
+def without_dots(path: Column) -> Column:
+    """A path that begins with a slash, without its ``.`` and ``..`` segments."""
+    segments = F.split(F.substr(path, F.lit(2)), "/")
+    kept = F.aggregate(segments, F.array().cast("array<string>"), lambda done, segment: F.when(segment == ".", done).when(
+        segment == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(
+        F.concat(done, F.array(segment))))
+    ended = F.when(F.element_at(segments, -1).isin(".", ".."), F.concat(kept, F.array(F.lit("")))).otherwise(kept)
+    return F.concat(F.lit("/"), F.array_join(ended, "/"))
+
+
+def resolved(reference: Column | str, url: Column | str) -> Column:
+    """The url that a reference in the page ``url`` leads to; null if it leads to no host."""
+    reference = F.col(reference) if isinstance(reference, str) else reference
+    site = F.concat(F.lit("http://"), host_of(url))
+    path = F.regexp_extract(reference, r"^[^?#]*", 0)
+    rest = F.regexp_extract(reference, r"[?#].*", 0)
+    folder = F.when(path_of(url) == "", F.lit("/")).otherwise(F.regexp_extract(path_of(url), r"^.*/", 0))
+    return (F.when(reference.rlike("(?i)^[a-z][a-z0-9+.-]*://"), reference)
+            .when(reference.startswith("//"), F.concat(F.lit("http:"), reference))
+            .when((reference == "") | (host_of(url) == "") | reference.rlike("(?i)^[a-z][a-z0-9+.-]*:"), None)
+            .when(reference.startswith("#"), F.col(url) if isinstance(url, str) else url)
+            .when(path == "", F.concat(site, path_of(url), rest))
+            .when(path.startswith("/"), F.concat(site, without_dots(path), rest))
+            .otherwise(F.concat(site, without_dots(F.concat(folder, path)), rest)))
+
+
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Pairs (``resource``, ``alias``) that redirects and canonical links in the pages state."""
     tag = F.explode(F.regexp_extract_all(html, F.lit(ALIAS_TAG), 0))
     tagged = F.lower(html).rlike("canonical|refresh")
-    found = pages.where(tagged).select(resource(url).alias("resource"), tag.alias("tag"))
-    return found.select("resource", resource(F.regexp_extract("tag", ALIAS_URL, 1)).alias("alias")).where(
+    found = pages.where(tagged).select(F.col(url).alias("page"), tag.alias("tag")).select(
+        "page", F.regexp_extract("tag", ALIAS_URL, 1).alias("reference"))
+    return found.select(resource("page").alias("resource"), resource(resolved("reference", "page")).alias("alias")).where(
         "resource <> alias").distinct()
 
 

@@ -31,5 +31,19 @@ def test_longest_rule_decides_and_aliases_inherit(spark, tmp_path):
     }
 
 
+def test_relative_aliases(spark, tmp_path):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    link = "<link rel=canonical href='{}'>".format
+    pages = [
+        (1, "http://a.example.net/old", refresh("/es/home")), (2, "http://b.example.org/x", link("//m.example.com/en/")),
+        (3, "http://c.example.net/es2/deep/page?q=1", link("../../fr/./7")), (4, "http://d.example.net", refresh("es/1")),
+        (5, "http://e.example.org/x", link("/es/home")), (6, "http://f.example.net/y", link("mailto:es/1")),
+        (7, "http://g.example.net/z", '<meta http-equiv=refresh content="5">' + link("#es/")), (8, None, link("/es/home")),
+        (9, "http://h.example.org/dir/a", link("b?x=1")), (10, "http://h.example.org/dir/b?x=1", link("http://i.net/es/")),
+    ]
+    found = {page: verdict for page, (_, _, _, verdict) in verdicts(spark, pages, tmp_path).items()}
+    assert {page for page, verdict in found.items() if verdict == "block"} == {1, 2, 3, 4, 9, 10}
+
+
 def test_empty_table(spark, tmp_path):
     assert verdicts(spark, [], tmp_path) == {}
