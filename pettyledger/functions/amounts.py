@@ -49,7 +49,10 @@ def parse_money(c: Column | str, dtype: T.DecimalType = T.DecimalType(18, 2),
     rejects such rows first.
     """
     text = _text(c, trimmed)
-    exact = text.try_cast(T.DecimalType(38, 10))
+    # a fraction's digits beyond the first one rounded off only tell whether there is more
+    more = rf"(\.[0-9]{{{dtype.scale + 1}}})[0-9]*[1-9][0-9]*$"
+    cut = F.when(F.length(text) > 12, F.regexp_replace(text, more, "$11")).otherwise(text)
+    exact = cut.try_cast(T.DecimalType(38, 10))
     value = F.when(text.rlike(NUMERAL), F.bround(exact, dtype.scale).try_cast(dtype))
     return F.when(F.coalesce(text, F.lit("")) == "", F.lit(0).cast(dtype)).otherwise(value)
 

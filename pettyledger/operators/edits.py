@@ -74,14 +74,16 @@ def edit_changes(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame) -
 
 
 def replay_sessions(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame) -> DataFrame:
-    """Apply all sessions in order; returns the edited ledger (ledger columns).
+    """Apply all sessions in order; returns the edited ledger.
 
+    ``recorded_at`` is kept if the ledger has it; added rows get the time their session was opened.
     Each edit row is first completed: a null date becomes the UTC date of its session's opening,
     null amounts 0 and a null description ''. Added rows get ids above every id in use.
     """
+    keyed_at = [c for c in ledger.columns if c == "recorded_at"]
     ordered = session_order(sessions)
     edits = (edit_rows.join(ordered, "session_id", "inner")
-             .select("session_id", "_ord", "entry_id",
+             .select("session_id", "_ord", "entry_id", F.col("opened_at").alias("recorded_at"),
                      F.coalesce("entry_date", utc_date("opened_at")).alias("entry_date"),
                      "account",
                      F.coalesce("received", F.lit(0)).cast(MONEY).alias("received"),
@@ -97,10 +99,10 @@ def replay_sessions(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame
     overwrites = with_id.where(lands)
     latest = (overwrites.groupBy("entry_id")
               .agg(F.max_by(F.struct(*FIELDS), F.struct("_ord", *FIELDS)).alias("_v")))
-    survivors = ledger.select(*LEDGER_COLUMNS).join(first_delete, "entry_id", "left_anti")
+    survivors = ledger.select(*LEDGER_COLUMNS, *keyed_at).join(first_delete, "entry_id", "left_anti")
     kept = (survivors.join(latest, "entry_id", "left")
             .select("entry_id", *[F.when(F.col("_v").isNotNull(), F.col(f"_v.{f}")).otherwise(F.col(f)).alias(f)
-                                  for f in FIELDS]))
+                                  for f in FIELDS], *keyed_at))
     additions = (edits.where(F.col("entry_id").isNull())
                  .unionByName(with_id.where(~lands).select(*edits.columns))
                  .where(F.col("account").isNotNull() & F.col("category").isNotNull()))
@@ -111,5 +113,5 @@ def replay_sessions(ledger: DataFrame, sessions: DataFrame, edit_rows: DataFrame
     numbered = global_rank(additions, [F.asc("_ord"), *[F.asc_nulls_first(c) for c in ["entry_id", *FIELDS]]],
                            rank_col="_n")
     added = (numbered.crossJoin(F.broadcast(used))
-             .select((F.col("_base") + F.col("_n")).alias("entry_id"), *FIELDS))
-    return kept.unionByName(added).select(*LEDGER_COLUMNS)
+             .select((F.col("_base") + F.col("_n")).alias("entry_id"), *FIELDS, *keyed_at))
+    return kept.unionByName(added).select(*LEDGER_COLUMNS, *keyed_at)

@@ -121,12 +121,16 @@ def normalize_rows(import_rows: DataFrame, batches: DataFrame | None = None) ->
 
 
 def consolidated_ledger_keys(ledger: DataFrame) -> DataFrame:
-    """Consolidated ledger grouped by the encoded key (see ``encode_key``)."""
+    """Consolidated ledger grouped by the encoded key (see ``encode_key``).
+
+    If the ledger has ``recorded_at``, a key gets the time of its last keyed row.
+    """
+    keyed_at = [F.max("recorded_at").alias("recorded_at")] if "recorded_at" in ledger.columns else []
     keyed = encode_key(ledger.withColumn("description", F.coalesce("description", F.lit(""))))
     return (keyed.groupBy(*ENCODED_KEY)
             .agg(F.min("entry_id").alias("entry_id"),
                  F.sum(F.coalesce("received", F.lit(0))).cast(MONEY_SUM).alias("received"),
-                 F.sum(F.coalesce("spent", F.lit(0))).cast(MONEY_SUM).alias("spent")))
+                 F.sum(F.coalesce("spent", F.lit(0))).cast(MONEY_SUM).alias("spent"), *keyed_at))
 
 
 def consolidate_entries(ledger: DataFrame) -> DataFrame:
@@ -159,7 +163,7 @@ def latest_of_batches(per_batch: DataFrame) -> DataFrame:
                  F.max_by("spent", "_ord").cast(MONEY_SUM).alias("spent"),
                  F.max_by("batch_id", "_ord").alias("last_batch_id"),
                  F.min_by("batch_id", "_ord").alias("first_batch_id"),
-                 F.min("first_row").alias("first_row")))
+                 F.min("first_row").alias("first_row"), F.max("uploaded_at").alias("recorded_at")))
 
 
 def import_updates(ledger_keys: DataFrame, latest: DataFrame) -> DataFrame:
@@ -188,8 +192,10 @@ def merge_import(ledger_keys: DataFrame, latest: DataFrame, bounds: DataFrame) -
 
     A stored key keeps its consolidated id; a new key gets the ledger's largest id plus one
     plus its first import row's distance from the smallest import row, which is unique (each
-    import row belongs to one key) and above every stored id.
+    import row belongs to one key) and above every stored id. ``recorded_at`` is kept if the ledger has
+    it; a key that a batch holds gets the time of the batch that wins.
     """
+    keyed_at = [F.coalesce("b.recorded_at", "l.recorded_at").alias("recorded_at")] if "recorded_at" in ledger_keys.columns else []
     joined = (ledger_keys.alias("l").join(latest.alias("b"), ENCODED_KEY, "full_outer")
               .crossJoin(F.broadcast(bounds)))
     new_id = F.col("_max_id") + 1 + F.col("b.first_row") - F.col("_min_row")
@@ -198,7 +204,7 @@ def merge_import(ledger_keys: DataFrame, latest: DataFrame, bounds: DataFrame) -
         F.coalesce(F.col("l.entry_id"), new_id).alias("entry_id"),
         *decode_key(),
         F.when(from_batch, F.col("b.received")).otherwise(F.col("l.received")).cast(MONEY_SUM).alias("received"),
-        F.when(from_batch, F.col("b.spent")).otherwise(F.col("l.spent")).cast(MONEY_SUM).alias("spent"))
+        F.when(from_batch, F.col("b.spent")).otherwise(F.col("l.spent")).cast(MONEY_SUM).alias("spent"), *keyed_at)
 
 
 def assign_entry_ids(normalized: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pettyledger.functions.amounts import parse_money
 from pettyledger.functions.dates import parse_date_text
 from pettyledger.functions.text import clean_text, null_if_blank
 from pettyledger.operators.imports import ACCEPTED, REJECTED, row_problems
+from pettyledger.operators.masters import DEFAULT_CATEGORIES
 from pettyledger.operators.ranking import global_rank
 from pettyledger.schemas import MONEY
 
 # Required headings, and the text column that each one fills.
 HEADINGS = {"Date": "date_text", "Name": "name", "Imprest Received (₹)": "received_text",
             "Expense Category": "category", "Description": "description", "Amount Spent (₹)": "spent_text"}
-DEFAULT_CATEGORIES = ["Office Supplies", "Local Travel", "Refreshments", "Internet Bill", "Repairs"]
 SHEET_ROW_LIMIT = 1 << 20  # rows of a worksheet in the XLSX format
 
 

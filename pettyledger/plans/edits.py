@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pettyledger.operators import edits as ed
-from pettyledger.plans.ledger import ledger
+from pettyledger.plans.ledger import accounts, categories, dated_ledger, ledger
+from pettyledger.schemas import LEDGER_COLUMNS
 from pettyledger.session import new_output_dir
-from pettyledger.sources.tables import read_table, write_new
+from pettyledger.sources.book import store_book
+from pettyledger.sources.tables import read_table
 
 
 def _sessions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,11 +25,10 @@ def edit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_replay(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Replay every session onto the ledger and store the edited ledger under ``out_dir``."""
-    edited = ed.replay_sessions(ledger(spark, base_dir), *_sessions(spark, base_dir))
-    path = os.path.join(out_dir, "ledger_entries")
-    write_new(edited, path)
-    return spark.read.parquet(path)
+    """Replay every session onto the ledger and store the edited book under ``out_dir``."""
+    edited = ed.replay_sessions(dated_ledger(spark, base_dir), *_sessions(spark, base_dir))
+    masters = accounts(spark, base_dir), categories(spark, base_dir)
+    return store_book(spark, out_dir, edited, lambda _: masters).select(*LEDGER_COLUMNS)
 
 
 def replay_edit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,21 @@ from pettyledger.operators import summaries as summ
 from pettyledger.operators.scope import Scope, scope_entries as _scope_entries
 from pettyledger.schemas import LEDGER_COLUMNS
 from pettyledger.session import new_output_dir
+from pettyledger.sources.book import in_date_order, store_book
 from pettyledger.sources.tables import path_exists, read_table, table_exists, table_path, write_new
 
 
-def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "ledger_entries").select(*LEDGER_COLUMNS)
+def ledger(spark: SparkSession, base_dir: str, scope: Scope | None = None) -> DataFrame:
+    """The stored ledger; with a ``scope``, a book stored by year is read for the scope's years only."""
+    book = read_table(spark, base_dir, "ledger_entries")
+    if scope and scope.years and "year" in book.columns:
+        book = book.where(F.col("year").isin(list(scope.years)))
+    return book.select(*LEDGER_COLUMNS)
+
+
+def dated_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored ledger with the time at which each voucher was keyed, as a stored book holds it."""
+    return read_table(spark, base_dir, "ledger_entries").select(*LEDGER_COLUMNS, "recorded_at")
 
 
 def accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,17 +51,28 @@ def categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return mst.derived_categories(ledger(spark, base_dir))
 
 
+@dataclass(frozen=True)
+class Book:
+    """A loaded cash book; all three tables are read lazily."""
+    ledger: DataFrame
+    accounts: DataFrame
+    categories: DataFrame
+
+
+def open_book(spark: SparkSession, base_dir: str) -> Book:
+    """The cash book of a folder; a missing or mistyped column of any stored table fails the job.
+
+    The ledger has each voucher's chronological ``position``.
+    """
+    return Book(summ.chronological(ledger(spark, base_dir)), accounts(spark, base_dir), categories(spark, base_dir))
+
+
 def load_book(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every ledger row with its chronological position; a missing or mistyped column of the
-    ledger or of a stored master fails the job."""
-    accounts(spark, base_dir)
-    categories(spark, base_dir)
-    return summ.chronological(ledger(spark, base_dir))
+    return open_book(spark, base_dir).ledger
 
 
 def write_book(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Store the cash book under ``out_dir``: the ledger partitioned by year with each file
-    ordered by date then id, and both master lists. Returns the stored ledger with ``year``.
+    """Store the cash book under ``out_dir`` (see ``sources.book``). Returns the stored ledger with ``year``.
 
     The target must be new and must not be (or lie inside) the input folder.
     """
@@ -60,16 +82,9 @@ def write_book(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
         raise ValueError(f"refusing to write {out_dir} over its input {base_dir}")
     if path_exists(spark, out_dir):
         raise FileExistsError(out_dir)
-    book = ledger(spark, base_dir).withColumn("year", F.year("entry_date"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (book.repartitionByRange(n, F.asc_nulls_last("entry_date"), "entry_id")
-                # led by the year, as the partitioned writer would otherwise sort again by it alone
-                .sortWithinPartitions("year", F.asc_nulls_last("entry_date"), "entry_id"))
-    ledger_path = os.path.join(out_dir, "ledger_entries")
-    write_new(laid_out, ledger_path, partition_by=["year"])
-    write_new(accounts(spark, base_dir), os.path.join(out_dir, "account_master"))
-    write_new(categories(spark, base_dir), os.path.join(out_dir, "category_master"))
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS, F.col("year").cast("int"))
+    masters = accounts(spark, base_dir), categories(spark, base_dir)
+    stored = store_book(spark, out_dir, in_date_order(dated_ledger(spark, base_dir)), lambda _: masters)
+    return stored.select(*LEDGER_COLUMNS, "year")
 
 
 def write_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,11 +165,11 @@ def consolidate_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 # Scoped reports -------------------------------------------------------------------------------
 
 def scope_entries(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
-    return _scope_entries(ledger(spark, base_dir), scope)
+    return _scope_entries(ledger(spark, base_dir, scope), scope)
 
 
 def account_statement(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
-    return summ.account_statement(ledger(spark, base_dir), scope)
+    return summ.account_statement(ledger(spark, base_dir, scope), scope)
 
 
 def account_balances(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
@@ -174,7 +189,7 @@ def account_roster(spark: SparkSession, base_dir: str, scope: Scope) -> DataFram
 
 
 def category_summary(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
-    return summ.category_summary(ledger(spark, base_dir), scope)
+    return summ.category_summary(ledger(spark, base_dir, scope), scope)
 
 
 def category_totals(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
@@ -186,11 +201,11 @@ def categories_by_spend(spark: SparkSession, base_dir: str, scope: Scope) -> Dat
 
 
 def daily_spend(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
-    return summ.daily_spend(ledger(spark, base_dir), scope)
+    return summ.daily_spend(ledger(spark, base_dir, scope), scope)
 
 
 def account_flows(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:
-    return summ.account_flows(ledger(spark, base_dir), scope)
+    return summ.account_flows(ledger(spark, base_dir, scope), scope)
 
 
 def formatted_balances(spark: SparkSession, base_dir: str, scope: Scope) -> DataFrame:

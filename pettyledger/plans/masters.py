@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from pettyledger.operators import masters as mst
-from pettyledger.plans.ledger import accounts, categories, ledger
+from pettyledger.plans.ledger import accounts, categories, dated_ledger
+from pettyledger.sources.book import store_book
 from pettyledger.sources.tables import write_new
 
 
@@ -27,18 +28,14 @@ def register_categories(spark: SparkSession, base_dir: str, names: Iterable[str
 
 
 def rename_account(spark: SparkSession, base_dir: str, old: str, new: str, out_dir: str) -> DataFrame:
-    """Rename an account everywhere, store ledger and master, return (entry_id, account)."""
-    book, master = mst.rename_account(ledger(spark, base_dir), accounts(spark, base_dir), old, new)
-    path = os.path.join(out_dir, "ledger_entries")
-    write_new(book, path)
-    write_new(master, os.path.join(out_dir, "account_master"))
-    return spark.read.parquet(path).select("entry_id", "account")
+    """Rename an account everywhere, store the book, return (entry_id, account)."""
+    book, master = mst.rename_account(dated_ledger(spark, base_dir), accounts(spark, base_dir), old, new)
+    masters = master, categories(spark, base_dir)
+    return store_book(spark, out_dir, book, lambda _: masters).select("entry_id", "account")
 
 
 def purge_account(spark: SparkSession, base_dir: str, name: str, out_dir: str) -> DataFrame:
-    """Remove an account and its entries, store ledger and master, return the survivors."""
-    book, master = mst.purge_account(ledger(spark, base_dir), accounts(spark, base_dir), name)
-    path = os.path.join(out_dir, "ledger_entries")
-    write_new(book, path)
-    write_new(master, os.path.join(out_dir, "account_master"))
-    return spark.read.parquet(path).select("entry_id", "account")
+    """Remove an account and its entries, store the book, return the survivors."""
+    book, master = mst.purge_account(dated_ledger(spark, base_dir), accounts(spark, base_dir), name)
+    masters = master, categories(spark, base_dir)
+    return store_book(spark, out_dir, book, lambda _: masters).select("entry_id", "account")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import types as T
 from pettyledger.schemas import TABLES
 
 
+COMMIT_FILE = "tables.json"  # names the tables of a stored book (see ``sources.book``)
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -30,6 +34,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _path_exists(spark, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, on any Hadoop-supported file system; it must not exist yet."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.setWriteChecksum(False)  # local file systems would put a checksum file beside it
+    try:
+        stream = fs.create(jpath, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+    finally:
+        fs.setWriteChecksum(True)
+
+
+def committed_tables(spark: SparkSession, base_dir: str) -> dict[str, dict]:
+    """The tables of a stored book by name, with path and schema; none if the folder holds plain tables."""
+    commit = os.path.join(base_dir, COMMIT_FILE)
+    return json.loads(spark.read.text(commit, wholetext=True).first()[0]) if _path_exists(spark, commit) else {}
+
+
 def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.TimestampType):
         return isinstance(stored, (T.TimestampType, T.TimestampNTZType))
@@ -42,8 +65,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
     Only the file footers are consulted to check that every declared column exists with the
     declared type; the data itself is read with the declared schema, so no inference happens
-    and column pruning and filter push-down still reach the scan.
+    and column pruning and filter push-down still reach the scan. In a stored book the table is read as
+    it was committed; its ledger also has ``year``, by which files are pruned.
     """
+    committed = committed_tables(spark, base_dir).get(name)
+    if committed:  # sums of imported amounts may be wider than the declared columns
+        return spark.read.schema(T.StructType.fromJson(committed["schema"])).parquet(os.path.join(base_dir, committed["path"]))
     schema = schema or TABLES[name]
     path = table_path(base_dir, name)
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
@@ -60,7 +87,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
-    return _path_exists(spark, table_path(base_dir, name))
+    return name in committed_tables(spark, base_dir) or _path_exists(spark, table_path(base_dir, name))
 
 
 def write_new(df: DataFrame, path: str, *, partition_by: list[str] | None = None,

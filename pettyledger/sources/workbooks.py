@@ -6,6 +6,10 @@ passes through the driver. A workbook is a zip archive that cannot be split, so
 is decoded by one task. Each sheet row becomes ``(file, sheet, row_idx, cells)``: true 0-based
 row numbers (rows the sheet does not store are absent), one text per column up to the sheet's width, null
 for an empty cell, cached formula results, and date-formatted numbers turned into ISO text.
+``read_uploads`` also gives each sheet's place in its workbook and the time of the upload.
+
+Sheets are parsed row by row, once to find their width and once for the cells, so a task holds a
+workbook's file and its shared strings, but never a whole sheet.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -52,12 +57,26 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
+def _elements(source: IO[bytes], tag: str) -> Iterator[ET.Element]:
+    """The elements of a tag, each forgotten once the next one is asked for."""
+    parents = []
+    for event, node in ET.iterparse(source, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{NS['m']}}}{tag}":
+            yield node
+            parents[-1].remove(node)
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     try:
-        root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+        source = zf.open("xl/sharedStrings.xml")
     except KeyError:
         return []
-    return [_text_of(si) for si in root.findall("m:si", NS)]
+    with source:
+        return [_text_of(si) for si in _elements(source, "si")]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -81,7 +100,10 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
 def _serial_to_text(value: str, date1904: bool) -> str:
     serial = float(value)
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    moment = base + dt.timedelta(days=serial)
+    try:
+        moment = base + dt.timedelta(days=serial)
+    except (OverflowError, ValueError):  # a number far from any date, in a cell that is styled as one
+        return value
     if abs(serial - round(serial)) < 1e-9:
         return moment.date().isoformat()
     return moment.replace(microsecond=0).isoformat(sep=" ")
@@ -105,45 +127,56 @@ def _is_date1904(zf: zipfile.ZipFile) -> bool:
     return pr is not None and pr.get("date1904") in ("1", "true")
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
-    """Yield (sheet, row_idx, cells) for every row element of every sheet, in sheet order."""
+def _saved_at(zf: zipfile.ZipFile) -> str | None:
+    """When the workbook says it was saved last."""
+    try:
+        node = ET.fromstring(zf.read("docProps/core.xml")).find("{http://purl.org/dc/terms/}modified")
+    except KeyError:
+        return None
+    return None if node is None else node.text
+
+
+def decode_workbook(content: bytes, keep_empty: bool = False) -> Iterator[tuple[int, str, int, list[str | None], str | None]]:
+    """Yield (sheet_no, sheet, row_idx, cells, saved_at) for every row element of every sheet, in order.
+
+    A text cell without any text counts as an empty cell, unless ``keep_empty`` is set.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        dates = _date_styles(zf)
-        date1904 = _is_date1904(zf)
-        for name, path in _sheets(zf):
-            root = ET.fromstring(zf.read(path))
-            rows, width = [], 0
-            next_row = 0
-            for row in root.iter(f"{{{NS['m']}}}row"):
-                r_idx = int(row.get("r")) - 1 if row.get("r") else next_row
-                next_row = r_idx + 1
-                cells, col = {}, -1
-                for c in row.findall("m:c", NS):
-                    ref = _CELL_REF.match(c.get("r", ""))
-                    col = _column_index(ref.group(1)) if ref else col + 1
-                    kind = c.get("t", "n")
-                    v = c.find("m:v", NS)
-                    if kind == "inlineStr":
-                        node = c.find("m:is", NS)
-                        value = _text_of(node) if node is not None else None
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = strings[int(v.text)]
-                    elif kind == "b":
-                        value = "TRUE" if v.text.strip() == "1" else "FALSE"
-                    elif kind == "n" and int(c.get("s", "0")) in dates:
-                        value = _serial_to_text(v.text, date1904)
-                    else:
-                        value = v.text
-                    if value is not None and value != "":
-                        cells[col] = value
-                rows.append((r_idx, cells))
-                if cells:
-                    width = max(width, max(cells) + 1)
-            for r_idx, cells in rows:
-                yield name, r_idx, [cells.get(i) for i in range(width)]
+        strings, dates, date1904, saved_at = _shared_strings(zf), _date_styles(zf), _is_date1904(zf), _saved_at(zf)
+
+        def text_of_cell(cell: ET.Element) -> str | None:
+            kind, value = cell.get("t", "n"), cell.find("m:v", NS)
+            if kind == "inlineStr":
+                node = cell.find("m:is", NS)
+                return None if node is None else _text_of(node)
+            if value is None or value.text is None:
+                return None
+            if kind == "s":
+                return strings[int(value.text)]
+            if kind == "b":
+                return "TRUE" if value.text.strip() == "1" else "FALSE"
+            if kind == "n" and int(cell.get("s", "0")) in dates:
+                return _serial_to_text(value.text, date1904)
+            return value.text
+
+        def rows(path: str) -> Iterator[tuple[int, dict[int, str]]]:
+            with zf.open(path) as source:
+                row_idx = -1
+                for row in _elements(source, "row"):
+                    row_idx = int(row.get("r")) - 1 if row.get("r") else row_idx + 1
+                    cells, col = {}, -1
+                    for cell in row.findall("m:c", NS):
+                        ref = _CELL_REF.match(cell.get("r", ""))
+                        col = _column_index(ref.group(1)) if ref else col + 1
+                        value = text_of_cell(cell)
+                        if value or (keep_empty and value is not None):
+                            cells[col] = value
+                    yield row_idx, cells
+
+        for sheet_no, (name, path) in enumerate(_sheets(zf)):
+            width = max((max(cells, default=-1) + 1 for _, cells in rows(path)), default=0)
+            for row_idx, cells in rows(path):
+                yield sheet_no, name, row_idx, [cells.get(i) for i in range(width)], saved_at
 
 
 CHUNK_ROWS = 10_000  # decoded rows handed on at once
@@ -153,37 +186,60 @@ class UnreadableWorkbook(ValueError):
     """A file in the workbook folder is not a readable XLSX archive."""
 
 
-def _decoder(mark_unreadable: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    names = ["file", "sheet", "row_idx", "cells"]
+_DECODED = "file string, sheet_no int, sheet string, row_idx int, cells array<string>, saved_at string"
+
+
+def _decoder(mark_unreadable: bool, keep_empty: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    names = ["file", "sheet_no", "sheet", "row_idx", "cells", "saved_at"]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for file, content in (pair for batch in batches for pair in zip(batch["file"], batch["content"])):
-            rows = decode_workbook(bytes(content))
+            rows = decode_workbook(bytes(content), keep_empty)
             try:
                 while chunk := list(islice(rows, CHUNK_ROWS)):
                     yield pd.DataFrame([(file, *row) for row in chunk], columns=names)
             except (zipfile.BadZipFile, zlib.error, KeyError, IndexError, ET.ParseError, ValueError) as err:
                 if not mark_unreadable:
                     raise UnreadableWorkbook(f"cannot decode workbook {file}: {err}") from err
-                yield pd.DataFrame([(file, None, None, None)], columns=names)
+                yield pd.DataFrame([(file, None, None, None, None, None)], columns=names)
     return decode
 
 
+def _decoded(files: DataFrame, mark_unreadable: bool, keep_empty: bool) -> DataFrame:
+    # ship this module's decoding functions with the task, so workers need not import the package
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("file", "content").mapInPandas(_decoder(mark_unreadable, keep_empty), _DECODED)
+
+
 def decode_contents(files: DataFrame, mark_unreadable: bool = False) -> DataFrame:
     """Decode workbooks given as rows (file, content), in chunks of rows.
 
     An unreadable workbook stops the job. With ``mark_unreadable`` it gives one row without a sheet
     and row number instead, which may follow rows of its readable part.
     """
-    # ship this module's decoding functions with the task, so workers need not import the package
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("file", "content").mapInPandas(_decoder(mark_unreadable), SHEET_ROWS)
+    return _decoded(files, mark_unreadable, keep_empty=False).select(*SHEET_ROWS.names)
+
+
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", folder).rstrip("/")
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder)
+            .withColumn("file", F.regexp_extract("path", re.escape(root) + "/(.*)$", 1)))
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx", mark_unreadable: bool = False) -> DataFrame:
     """Decode every workbook under ``folder``; ``file`` is the path relative to the folder."""
-    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", folder).rstrip("/")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder)
-             .select(F.regexp_extract("path", re.escape(root) + "/(.*)$", 1).alias("file"), "content"))
-    return decode_contents(files, mark_unreadable)
+    return decode_contents(_files(spark, folder, pattern), mark_unreadable)
+
+
+def read_uploads(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks under ``folder`` as rows of the table ``uploaded_sheets``.
+
+    ``uploaded_at`` is the time at which a workbook says it was saved, else that of its file. An unreadable
+    workbook gives one row without a sheet, which may follow rows of its readable part.
+    """
+    files = _files(spark, folder, pattern)
+    rows = _decoded(files, mark_unreadable=True, keep_empty=True)
+    times = files.select("file", "modificationTime")
+    return rows.join(times, "file").select("file", "sheet_no", "sheet", "row_idx", "cells", F.coalesce(
+        F.try_to_timestamp("saved_at"), "modificationTime").alias("uploaded_at"))

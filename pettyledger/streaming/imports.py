@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pettyledger.operators import imports as imp
 from pettyledger.schemas import IMPORT_ROWS
+from pettyledger.sources.book import store_book
 from pettyledger.streaming.common import join_path, read_epochs, read_landing, run_to_completion, write_epoch
 
 VERDICT_SCHEMA = "batch_id long, status string, rows long, bad_rows long, first_bad_row int"
@@ -72,13 +73,10 @@ def merged_ledger(spark: SparkSession, ledger: DataFrame, import_rows: DataFrame
 
 def store_merged_book(spark: SparkSession, ledger: DataFrame, import_rows: DataFrame, accounts: DataFrame,
                       categories: DataFrame, state_dir: str, out_dir: str) -> DataFrame:
-    """Write the merged ledger and both extended masters under ``out_dir``; returns the ledger."""
-    import os
-    from pettyledger.sources.tables import write_new
-    path = os.path.join(out_dir, "ledger_entries")
-    write_new(merged_ledger(spark, ledger, import_rows, state_dir), path)
-    stored = spark.read.parquet(path)
-    new_accounts, new_categories = imp.sync_masters(stored, accounts, categories)
-    write_new(new_accounts, os.path.join(out_dir, "account_master"))
-    write_new(new_categories, os.path.join(out_dir, "category_master"))
-    return stored
+    """Store the merged ledger with both extended masters as a book under ``out_dir``; returns the ledger.
+
+    ``ledger`` needs ``recorded_at``.
+    """
+    merged = merged_ledger(spark, ledger, import_rows, state_dir)
+    stored = store_book(spark, out_dir, merged, lambda rows: imp.sync_masters(rows, accounts, categories))
+    return stored.select(*merged.drop("recorded_at").columns)

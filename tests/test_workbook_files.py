@@ -4,7 +4,9 @@ import os
 import zipfile
 
 from pettyledger.plans.workbooks import reconcile_workbook_folder
-from pettyledger.sources.workbooks import read_workbooks
+from pettyledger.plans.voucher_workbooks import run_cashbook_load, run_workbook_import
+from pettyledger.schemas import LEDGER_ENTRIES
+from pettyledger.sources.workbooks import decode_workbook, read_uploads, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -93,3 +95,57 @@ def test_the_folder_job_reports_a_corrupt_workbook_and_goes_on(spark, tmp_path):
     assert [r.status for r in reconcile_workbook_folder(spark, folder, out).collect()] == ["matched"]
     failing = spark.read.parquet(os.path.join(out, "failing_workbooks")).collect()
     assert [(r.file, r.missing) for r in failing] == [("books/broken.xlsx", ["workbook"])]
+
+
+HEADINGS = ["Date", "Name", "Imprest Received (₹)", "Expense Category", "Description", "Amount Spent (₹)"]
+
+
+def text_row(number, texts):
+    cells = "".join(f'<c r="{chr(65 + i)}{number}" t="inlineStr"><is><t>{t}</t></is></c>' for i, t in enumerate(texts) if t is not None)
+    return f'<row r="{number}">{cells}</row>'
+
+
+def voucher_sheet(*vouchers, headings=HEADINGS):
+    return text_row(1, headings) + "".join(
+        f'<row r="{i}">{n(f"A{i}", day, 1)}' + text_row(i, [None, *texts]).split(">", 1)[1] for i, (day, *texts) in enumerate(vouchers, 2))
+
+
+def test_a_number_far_from_any_date_keeps_its_text(spark, tmp_path):
+    write_xlsx(str(tmp_path / "a.xlsx"), {"S": f'<row r="1">{n("A1", 9999999999, 1)}{n("B1", 45000, 1)}</row>'}, [])
+    assert [r.cells for r in read_workbooks(spark, str(tmp_path)).collect()] == [["9999999999", "2023-03-15"]]
+
+
+def test_large_sheets_are_read_without_holding_them(tmp_path):
+    import tracemalloc
+    write_xlsx(str(tmp_path / "big.xlsx"), {"S": "".join(text_row(i, ["x" * 40, f"{i}"]) for i in range(1, 60_001))}, [])
+    content = (tmp_path / "big.xlsx").read_bytes()
+    tracemalloc.start()
+    assert sum(1 for _ in decode_workbook(content)) == 60_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000
+
+
+def test_a_folder_of_workbooks_is_imported_and_bad_files_are_named(spark, tmp_path):
+    folder, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    spark.createDataFrame([], LEDGER_ENTRIES).write.parquet(f"{tables}/ledger_entries.parquet")
+    write_xlsx(f"{folder}/good.xlsx", {"Vouchers": voucher_sheet((45000, "Ann", "5.00", "Travel", "bus", ""), (45001, "Ben", "", "Food", "", "2.5")),
+                                       "Notes": text_row(1, ["anything"])}, [])
+    write_xlsx(f"{folder}/short.xlsx", {"S": voucher_sheet((45000, "Ann", "5", "Travel"), headings=HEADINGS[:4])}, [])
+    with open(f"{folder}/broken.xlsx", "wb") as fh:
+        fh.write(b"not a zip archive")  # made-up corrupt file for the test
+    merged = run_workbook_import(spark, tables, str(tmp_path / "out"), folder).collect()
+    assert sorted((str(r.entry_date), r.account, float(r.received), float(r.spent)) for r in merged) == [
+        ("2023-03-15", "Ann", 5, 0), ("2023-03-16", "Ben", 0, 2.5)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_workbooks")).collect()
+    assert sorted((r.file, r.missing) for r in rejected) == [("broken.xlsx", ["workbook"]), ("short.xlsx", HEADINGS[4:])]
+    assert {(r.sheet_no, r.sheet) for r in read_uploads(spark, folder).where("file = 'good.xlsx'").collect()} == {(0, "Vouchers"), (1, "Notes")}
+
+
+def test_cash_books_are_loaded_from_workbook_files(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    write_xlsx(f"{folder}/north.xlsx", {"Master_Names": text_row(1, ["Allowed_Names"]) + text_row(2, ["Eve"]),
+                                        "Transactions": voucher_sheet((45000, "Ann", "5", "Travel", "bus", ""))}, [])
+    entries, masters = run_cashbook_load(spark, str(tmp_path), str(tmp_path / "out"), folder)
+    assert [(r.account, float(r.received)) for r in entries.collect()] == [("Ann", 5)]
+    assert {r.value for r in masters.where("dimension = 'account'").collect()} == {"Eve"}
