@@ -13,11 +13,12 @@ BYTES_AT_ONCE = 2_000_000  # of text that a task works on at a time, or one long
 
 
 def with_arrow_columns(df: DataFrame, column: str, outputs: str,
-                       compute: Callable[[pa.Array], list[pa.Array]], keep_input: bool = True) -> DataFrame:
+                       compute: Callable[[pa.Array], list[pa.Array]], keep_input: bool = True,
+                       at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """``df`` with the columns ``outputs`` (a DDL list) that ``compute`` derives from ``column``.
 
-    ``compute`` gets some rows of the column (text or binary) as an Arrow array and returns one array per output. An existing
-    column that has an output's name, in any case, is replaced. ``keep_input=False`` leaves the
+    ``compute`` gets some rows of the column (text or binary), about ``at_once`` bytes of it, as an Arrow array
+    and returns one array per output. An existing column that has an output's name, in any case, is replaced. ``keep_input=False`` leaves the
     input column out of the result, which saves copying long texts back to the JVM.
     """
     added = StructType.fromDDL(outputs)
@@ -29,7 +30,7 @@ def with_arrow_columns(df: DataFrame, column: str, outputs: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(batch, source):
+            for rows in slices_by_size(batch, source, at_once):
                 results = compute(rows.column(source))
                 yield pa.RecordBatch.from_arrays([rows.column(n) for n in names] + results, names + added.names)
 
@@ -37,12 +38,12 @@ def with_arrow_columns(df: DataFrame, column: str, outputs: str,
     return df.mapInArrow(run, StructType([*kept, *added.fields]))
 
 
-def slices_by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows with about BYTES_AT_ONCE bytes in a column; every row counts 64 bytes more."""
+def slices_by_size(batch: pa.RecordBatch, column: str, at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``at_once`` bytes in a column; every row counts 64 bytes more."""
     start = total = 0
     for i, length in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
         total += length + 64
-        if total >= BYTES_AT_ONCE:
+        if total >= at_once:
             yield batch.slice(start, i + 1 - start)
             start, total = i + 1, 0
     if start < len(batch):

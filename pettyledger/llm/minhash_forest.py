@@ -5,7 +5,8 @@ signatures in sorted order, every tree by its own MinHash functions. Documents t
 their sets share long prefixes and stand next to each other, so a document's candidates are its
 neighbours in each order: in a sparse region they share only the least prefix, in a dense one a
 deeper one. No bucket is ever formed, so a large group of near copies costs as much per document
-as any other region. Candidates are then confirmed on the full sets.
+as any other region. Candidates are first compared by two bytes of each hash, which can only make
+sets look more alike, and those left are confirmed on the full sets.
 
 The forest joins most of every group cheaply but can miss links, above all among many pages of one
 template. An exact search completes it: two sets that overlap enough share one of their rarest runs,
@@ -13,16 +14,17 @@ so documents still apart are joined on these.
 
 Documents with equal sets are one class from the start. A document with fewer than five words has
 its whole word sequence as its only element; one without words is linked with nothing. Words are
-compared after lower-casing A-Z. Null ids are not supported; other columns are left alone.
+compared after lower-casing A-Z. A row without an id gets the class of documents with the same set, if
+there are any, and links nothing. Other columns are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pettyledger.llm.batches import slices_by_size, with_arrow_columns
@@ -39,6 +41,7 @@ FIRST_TREES = 3  # whose next neighbours are compared before all others
 SAMPLED = 5_000  # documents, about, that tell which runs are common
 BROADCAST_PAIRS = 500_000  # candidates up to which their ids are sent to every executor (about 20 MB)
 COMMON = 3  # sampled documents that hold a common run
+AT_ONCE = 400_000  # bytes of text whose sets a task holds
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -57,7 +60,7 @@ def shingle_sets(texts: list[str | None], words_in_run: int = WORDS_IN_RUN) -> l
 
 def signature(elements: np.ndarray) -> bytes:
     """The MinHash values of all trees, as big-endian 32-bit numbers, which sort as their bytes do."""
-    if len(elements) * len(MULTIPLIERS) < 4_000_000:
+    if len(elements) * len(MULTIPLIERS) < 500_000:
         lowest = (elements * MULTIPLIERS[:, None]).min(axis=1)
     else:
         lowest = np.array([(elements * m).min() for m in MULTIPLIERS])
@@ -74,7 +77,7 @@ def signatures(documents: DataFrame, text: str = "text") -> DataFrame:
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary())]
 
     return with_arrow_columns(documents, text, "n_shingles bigint, set_digest binary, signature binary", compute,
-                              keep_input=False)
+                              keep_input=False, at_once=AT_ONCE)
 
 
 def _near_in_order(batches: Iterator[pa.RecordBatch], reach: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,7 @@ def common_runs(documents: DataFrame, n_documents: int, text: str = "text") -> t
 
     every = max(1, n_documents // SAMPLED)
     sample = documents.select("doc_id", text).where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    counts = with_arrow_columns(sample, text, "runs array<bigint>", compute, keep_input=False).select(
+    counts = with_arrow_columns(sample, text, "runs array<bigint>", compute, keep_input=False, at_once=AT_ONCE).select(
         F.explode("runs").alias("run")).groupBy("run").count().where(F.col("count") >= COMMON).toArrow()
     runs, held = counts.column("run").to_numpy().view(np.uint64), counts.column("count").to_numpy()
     order = np.argsort(runs)
@@ -144,50 +147,85 @@ def rarest_runs(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], per
     def compute(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([rarest(s) if len(s) else None for s in shingle_sets(batch.to_pylist())], pa.list_(pa.int64()))]
 
-    return with_arrow_columns(documents.select("doc_id", text), text, "rarest array<bigint>", compute, keep_input=False)
+    return with_arrow_columns(documents.select("doc_id", text), text, "rarest array<bigint>", compute, keep_input=False, at_once=AT_ONCE)
 
 
 def pairs_with_rare_runs(signed: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of two components (of_a, of_b) that may overlap enough, by the rarest runs they share."""
     placed = signed.select("doc_id", "component", "n_shingles").join(rarest, "doc_id").select(
-        "doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "run"))
+        "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.size("rarest")).alias("rest"),
+        F.posexplode("rarest").alias("at", "run"))
     # runs within one component, most of which a single document holds, link nothing
     linking = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("run")
-    placed = placed.join(linking, "run").select(
-        "run", "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("left")).checkpoint()
+    placed = placed.join(linking, "run").select("run", "doc_id", "component", "n_shingles", "rest", "at").checkpoint()
     one, other = (placed.select("run", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[1:]]) for side in "ab")
-    # what follows the first shared run bounds the overlap
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-    return one.join(other, "run").where((F.col("doc_id_a") < F.col("doc_id_b")) & (
-        F.col("component_a") != F.col("component_b")) & enough).select(
+
+    def enough(overlap: Column) -> Column:
+        return (100 + percent) * overlap >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+    # around any run that two sets share, the shorter sides bound the overlap
+    bound = F.least("at_a", "at_b") + F.least(F.col("n_shingles_a") - F.col("at_a"), F.col("n_shingles_b") - F.col("at_b"))
+    shared = one.join(other, "run").where((F.col("doc_id_a") < F.col("doc_id_b")) & (
+        F.col("component_a") != F.col("component_b")) & enough(bound)).groupBy(
         F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), F.col("component_a").alias("of_a"),
-        F.col("component_b").alias("of_b")).distinct()
+        F.col("component_b").alias("of_b"), "n_shingles_a", "n_shingles_b",
+        F.greatest("rest_a", "rest_b").alias("rest")).agg(F.count("*").alias("runs"))
+    # of the other runs the sets can at most share those that one of them doesn't count among its rarest
+    return shared.where(enough(F.col("runs") + F.col("rest"))).select("a", "b", "of_a", "of_b")
 
 
-def confirmed_pairs(pairs: DataFrame, documents: DataFrame, percent: int, text: str = "text") -> DataFrame:
-    """The pairs whose full sets overlap by at least ``percent`` of their union."""
+def _short_hashes(documents: DataFrame, text: str) -> DataFrame:
+    """The documents with two bytes of each element of their sets instead of the text."""
+
+    def compute(batch: pa.Array) -> list[pa.Array]:
+        return [pa.array([(s >> np.uint64(48)).astype("<u2").tobytes() for s in shingle_sets(batch.to_pylist())], pa.binary())]
+
+    return with_arrow_columns(documents, text, "hashes binary", compute, keep_input=False, at_once=AT_ONCE)
+
+
+def _most_shared(one: bytes, other: bytes) -> tuple[int, int, int]:
+    """Two sets' sizes and the most elements that they can share, by short hashes."""
+    sides = [np.frombuffer(side, "<u2") for side in (one, other)]
+    held = np.zeros((2, 1 << 16), bool)
+    for row, side in zip(held, sides, strict=True):
+        row[side] = True
+    return len(sides[0]), len(sides[1]), int(min(held[1][sides[0]].sum(), held[0][sides[1]].sum()))
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _kept_pairs(pairs: DataFrame, documents: DataFrame, percent: int, value: str, prepare: Callable[[DataFrame], DataFrame],
+                compare: Callable[[list, list], Iterator[tuple[int, int, int]]]) -> DataFrame:
+    """The pairs whose overlap, as ``compare`` finds it for two lists of values, is enough."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(batch, "left_text"):
-                keep = []
-                lefts, rights = (shingle_sets(rows.column(c).to_pylist()) for c in ("left_text", "right_text"))
-                for one, other in zip(lefts, rights, strict=True):
-                    common = len(one) + len(other) - len(np.union1d(one, other))
-                    keep.append(100 * common >= percent * (len(one) + len(other) - common))
-                yield rows.select(names).filter(pa.array(keep, pa.bool_()))
+            for rows in slices_by_size(batch, "left_value", AT_ONCE):
+                sizes = compare(rows.column("left_value").to_pylist(), rows.column("right_value").to_pylist())
+                yield rows.select(names).filter(pa.array([
+                    100 * common >= percent * (one + other - common) for one, other, common in sizes], pa.bool_()))
 
     names = pairs.columns
     pairs = pairs.checkpoint()
-    if pairs.count() <= BROADCAST_PAIRS:  # so that only their texts are moved
+    if pairs.count() <= BROADCAST_PAIRS:  # so that only their values are moved
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         documents = documents.join(F.broadcast(wanted), "doc_id", "left_semi")
-    # texts are moved rather than sets, whose hashes take more room and can't be compressed
-    left = documents.select(F.col("doc_id").alias("a"), F.col(text).alias("left_text"))
-    right = documents.select(F.col("doc_id").alias("b"), F.col(text).alias("right_text"))
-    return pairs.join(left, "a").join(right, "b").select(*names, "left_text", "right_text").mapInArrow(
-        confirm, pairs.schema)
+    values = prepare(documents)
+    left = values.select(F.col("doc_id").alias("a"), F.col(value).alias("left_value"))
+    right = values.select(F.col("doc_id").alias("b"), F.col(value).alias("right_value"))
+    return pairs.join(left, "a").join(right, "b").select(*names, "left_value", "right_value").mapInArrow(keep, pairs.schema)
+
+
+def confirmed_pairs(pairs: DataFrame, documents: DataFrame, percent: int, text: str = "text") -> DataFrame:
+    """The pairs whose full sets overlap by at least ``percent`` of their union."""
+
+    def compare(lefts: list[str | None], rights: list[str | None]) -> Iterator[tuple[int, int, int]]:
+        for one, other in zip(shingle_sets(lefts), shingle_sets(rights), strict=True):
+            yield len(one), len(other), len(one) + len(other) - len(np.union1d(one, other))
+
+    documents = documents.select("doc_id", text)
+    likely = _kept_pairs(pairs, documents, percent, "hashes", lambda rows: _short_hashes(rows, text), lambda *sides: map(_most_shared, *sides))
+    # texts are moved rather than whole hashes, which take more room and can't be compressed
+    return _kept_pairs(likely, documents, percent, text, lambda rows: rows, compare)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
