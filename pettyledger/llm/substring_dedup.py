@@ -6,8 +6,9 @@ a text holds one of its blocks whole. All rolling windows of seven words probe t
 documents. Around each hit, the windows of 13 words are then compared by their full hashes, which
 extends the hit to the whole repeated passage, and all words under a repeated window are removed.
 
-Hashes travel packed, in one row for each group of texts and part of the hash space, so a word costs
-about five bytes of shuffle. The number of parts grows with the input, so a part stays small.
+Hashes travel packed, in one row for each group of texts and part of the hash space. A row names only
+the documents that have hashes in it, so a word never costs more than some 17 bytes of shuffle, and
+about seven while parts are few. The number of parts grows with the input, so a part stays small.
 
 Windows are judged on the input, not on what is left of it. Null and empty texts have no words. Rows
 that repeat an id don't remove each other's words; those with a null id come after all others.
@@ -28,7 +29,7 @@ from pettyledger.llm.words import run_hashes, word_hashes
 WINDOW = 13  # words in the shortest passage that is removed
 BLOCK = (WINDOW + 1) // 2  # the longest block that every such passage holds whole
 BYTES_IN_PART = 16 << 20  # of text for which there is one part of the hash space
-PACKED = "part int, doc_ids binary, docs binary, hashes binary, blocks binary"
+PACKED = "part int, doc_ids binary, counts binary, hashes binary, blocks binary"
 
 
 def valid_runs(begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,28 +42,34 @@ def valid_runs(begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
 
 def packed_parts(parts: int, doc_ids: np.ndarray, doc: np.ndarray, hashes: np.ndarray, kind: str,
                  block: np.ndarray) -> pa.RecordBatch:
-    """One row for each part of the hash space, with the texts' hashes that fall into it."""
+    """One row for each part of the hash space, with the texts' hashes that fall into it.
+
+    ``doc`` must ascend. A row has the ids of its documents and how many of its hashes each one has.
+    """
     part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    found, starts = np.unique(part[order], return_index=True)
-    ends = np.append(starts, len(order))[1:]
+    part, doc = part[order], doc[order]
+    runs = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
+    found, starts = np.unique(part, return_index=True)
+    run_starts = np.searchsorted(runs, starts)
 
-    def cut(values: np.ndarray) -> pa.Array:
-        return pa.array([values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+    def cut(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+        ends = np.append(begins, len(values))[1:]
+        return pa.array([values[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary())
 
     return pa.RecordBatch.from_pydict({
-        "part": pa.array(found, pa.int32()), "doc_ids": pa.array([doc_ids.tobytes()] * len(found), pa.binary()),
-        "docs": cut(doc.astype(np.uint16)[order]), "hashes": cut(hashes.astype(kind)[order]),
-        "blocks": cut(block[order])})
+        "part": pa.array(found, pa.int32()), "doc_ids": cut(doc_ids[doc[runs]], run_starts),
+        "counts": cut(np.diff(runs, append=len(doc)).astype("<u4"), run_starts),
+        "hashes": cut(hashes.astype(kind)[order], starts), "blocks": cut(block[order], starts)})
 
 
 def unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of a part, their documents' ids, and which of them are blocks."""
-    docs = [np.frombuffer(ids.as_buffer(), np.int64)[np.frombuffer(docs.as_buffer(), np.uint16)]
-            for ids, docs in zip(table["doc_ids"], table["docs"], strict=True)]
-    hashes = [np.frombuffer(h.as_buffer(), kind) for h in table["hashes"]]
-    return np.concatenate(hashes), np.concatenate(docs), np.concatenate([np.frombuffer(b.as_buffer(), bool)
-                                                                        for b in table["blocks"]])
+
+    def joined(column: str, dtype: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(value.as_buffer(), dtype) for value in table[column]])
+
+    return joined("hashes", kind), np.repeat(joined("doc_ids", "<i8"), joined("counts", "<u4")), joined("blocks", "?")
 
 
 def hits_by_document(doc: np.ndarray, hashes: np.ndarray) -> pa.Table:

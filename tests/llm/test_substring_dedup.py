@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from pettyledger.llm import substring_dedup
 
 
@@ -43,3 +46,18 @@ def test_null_ids_come_last(spark):
 
 def test_empty_table(spark):
     assert substring_dedup.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_packed_hashes_take_bounded_room_however_many_parts_there_are():
+    draw = np.random.default_rng(1)
+    words = 400
+    doc = np.repeat(np.arange(1_000), words)
+    ids = np.arange(10**12, 10**12 + 1_000)
+    hashes = draw.integers(0, 2**63, len(doc)).astype(np.uint64)
+    block = draw.random(len(doc)) < 0.14
+    for parts in (64, 2_000, 20_000):
+        packed = substring_dedup.packed_parts(parts, ids, doc, hashes, "<u4", block)
+        assert packed.nbytes - 20 * len(packed) <= 17 * len(doc)  # less what Arrow adds for each row
+        back = substring_dedup.unpacked(pa.table(packed), "<u4")
+        assert sorted(zip(*map(np.ndarray.tolist, back))) == sorted(
+            zip(hashes.astype("<u4").tolist(), ids[doc].tolist(), block.tolist()))
