@@ -173,6 +173,10 @@ class Encoder:
                         heapq.heappush(heap, (self.ranks[joined], left, joined))
         return b"".join(self.ranks[t].to_bytes(4, "little") for t in tokens if t is not None)
 
+    def decoded(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
 
 _encoders: dict[str, Encoder] = {}
 
@@ -200,15 +204,31 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = SP
     return with_arrow_columns(df, text, "token_ids binary, n_tokens bigint", compute, keep_input=keep_text)
 
 
+def encode_verified(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """As ``encode``, with ``decodes_to_text``: whether the ids give back the text's bytes.
+
+    Both happen in one step, so that a task needs only one encoder.
+    """
+    with open(ranks_path, "rb") as file:
+        shared = df.sparkSession.sparkContext.broadcast(file.read())
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        encoder, values = _encoder(shared.value, pattern), texts.to_pylist()
+        packed = encoder.encode(values)
+        same = [encoder.decoded(ids) == (value or "").encode() for ids, value in zip(packed, values, strict=True)]
+        return [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(same, pa.bool_())]
+
+    return with_arrow_columns(df, text, "token_ids binary, n_tokens bigint, decodes_to_text boolean", compute)
+
+
 def decode(df: DataFrame, ranks_path: str, token_ids: str = "token_ids", keep_ids: bool = True) -> DataFrame:
     """``df`` with ``decoded`` (binary): the bytes of the packed ids' tokens. Null ids give no bytes."""
     with open(ranks_path, "rb") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(packed: pa.Array) -> list[pa.Array]:
-        token = _encoder(shared.value, SPLIT_PATTERN).tokens.__getitem__
-        texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed.to_pylist()]
-        return [pa.array(texts, pa.binary())]
+        encoder = _encoder(shared.value, SPLIT_PATTERN)
+        return [pa.array([encoder.decoded(ids or b"") for ids in packed.to_pylist()], pa.binary())]
 
     return with_arrow_columns(df, token_ids, "decoded binary", compute, keep_input=keep_ids)
 

@@ -36,6 +36,12 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(spark, library):
         assert bytes(out[i].decoded) == (text or "").encode()
 
 
+def test_encoding_and_verifying_in_one_step(spark, library):
+    rows = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
+    out = byte_bpe.encode_verified(rows, RANKS).collect()
+    assert all(r.decodes_to_text and r.n_tokens == len(library.encode_ordinary(r.text or "")) for r in out)
+
+
 def test_digests_of_a_stored_table(spark, library, tmp_path):
     spark.createDataFrame([(1, "Two words"), (2, None)], "doc_id long, text string").write.parquet(
         f"{tmp_path}/documents.parquet")
