@@ -5,8 +5,9 @@ signatures in sorted order, every tree by its own MinHash functions. Documents t
 their sets share long prefixes and stand next to each other, so a document's candidates are its
 neighbours in each order: in a sparse region they share only the least prefix, in a dense one a
 deeper one. No bucket is ever formed, so a large group of near copies costs as much per document
-as any other region. Candidates are first compared by two bytes of each hash, which can only make
-sets look more alike, and those left are confirmed on the full sets.
+as any other region. Neighbours whose signatures agree too little are no candidates. The others are
+compared by two bytes of each hash, which can only make sets look more alike, and those left are
+confirmed on the full sets.
 
 The forest joins most of every group cheaply but can miss links, above all among many pages of one
 template. An exact search completes it: two sets that overlap enough share one of their rarest runs,
@@ -67,29 +68,45 @@ def signature(elements: np.ndarray) -> bytes:
     return (lowest >> np.uint64(32)).astype(">u4").tobytes()
 
 
+def sketch(signed: bytes) -> bytes:
+    """One bit of each of a signature's values."""
+    return np.packbits(np.frombuffer(signed, ">u4").astype(np.uint32) & 1).tobytes()
+
+
+def least_agreeing_bits(percent: int) -> float:
+    """Bits that the sketches of two sets with the wanted overlap share in all but one of some thousand cases."""
+    n, share = TREES * DEPTH, (1 + percent / 100) / 2  # unequal values share half of their bits
+    return n * share - 3.5 * (n * share * (1 - share)) ** 0.5
+
+
 def signatures(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with the size and digest of each text's set, and its signature."""
+    """``documents`` with the size and digest of each text's set, its signature, and the signature's sketch."""
 
     def compute(batch: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(batch.to_pylist())
         digests = [s.sum().tobytes() + mixed(s).sum().tobytes() if len(s) else None for s in sets]
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary())]
+        signed = [signature(s) if len(s) else None for s in sets]
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()),
+                pa.array([s and sketch(s) for s in signed], pa.binary())]
 
-    return with_arrow_columns(documents, text, "n_shingles bigint, set_digest binary, signature binary", compute,
+    return with_arrow_columns(documents, text, "n_shingles bigint, set_digest binary, signature binary, sketch binary", compute,
                               keep_input=False, at_once=AT_ONCE)
 
 
 def _near_in_order(batches: Iterator[pa.RecordBatch], reach: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of rows at most ``reach`` apart in sorted order that share a tree and a long enough prefix.
 
-    Left out are pairs of one component, and those whose sets' sizes rule out the wanted overlap.
+    Left out are pairs of one component, those whose sets' sizes rule out the wanted overlap, and those
+    whose sketches make it unlikely.
     """
-    names = ("doc_id", "component", "n_shingles")
+    names, least = ("doc_id", "component", "n_shingles"), least_agreeing_bits(percent)
     columns, keys = [np.zeros(0, np.int64)] * len(names), np.zeros((0, 1 + LEAST_SHARED), ">u4")
+    sketches = np.zeros((0, TREES * DEPTH // 8), np.uint8)
     for batch in batches:
         new = np.frombuffer(b"".join(batch.column("place").to_pylist()), ">u4").reshape(-1, 1 + DEPTH)
         keys = np.concatenate([keys[-reach:], new[:, :1 + LEAST_SHARED]])
+        bits = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH // 8)
+        sketches = np.concatenate([sketches[-reach:], bits])
         columns = [np.concatenate([old[-reach:], batch.column(name).to_numpy()])
                    for old, name in zip(columns, names, strict=True)]
         ids, components, sizes = columns
@@ -98,6 +115,8 @@ def _near_in_order(batches: Iterator[pa.RecordBatch], reach: int, percent: int)
             one, other = sizes[apart:], sizes[:-apart]
             near = np.flatnonzero((keys[apart:] == keys[:-apart]).all(axis=1) & (components[apart:] != components[:-apart])
                                   & (100 * np.minimum(one, other) >= percent * np.maximum(one, other)))
+            differing = np.bitwise_count(sketches[near] ^ sketches[near + apart]).sum(axis=1)
+            near = near[TREES * DEPTH - differing >= least]
             first.append(near)
             second.append(near + apart)
         first, second = np.concatenate(first), np.concatenate(second)
@@ -109,7 +128,7 @@ def candidate_pairs(signed: DataFrame, trees: int, reach: int, percent: int) ->
     """Pairs (a, b) of ids that are neighbours in one of the first ``trees`` orders but of two components (of_a, of_b)."""
     places = [F.concat(F.lit(t.to_bytes(4, "big")), F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH))
               for t in range(trees)]
-    rows = signed.select("doc_id", "component", "n_shingles", F.explode(F.array(*places)).alias("place"))
+    rows = signed.select("doc_id", "component", "n_shingles", "sketch", F.explode(F.array(*places)).alias("place"))
     ordered = rows.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
     return ordered.mapInArrow(lambda batches: _near_in_order(batches, reach, percent),
                               "a bigint, b bigint, of_a bigint, of_b bigint").distinct()
@@ -242,7 +261,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     members = signed.select("doc_id", "n_shingles", "set_digest").join(classes, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", "signature", F.col("doc_id").alias("component"))
+        "doc_id", "n_shingles", "signature", "sketch", F.col("doc_id").alias("component"))
     rarest = rarest_runs(documents, common_runs(documents, signed.count(), text), percent, text)
     for candidates in (lambda rows: candidate_pairs(rows, FIRST_TREES, 1, percent),
                        lambda rows: candidate_pairs(rows, TREES, NEIGHBOURS, percent),
@@ -251,7 +270,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
         joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
             F.col("node").alias("component"), F.col("component").alias("lower"))
         firsts = firsts.join(joined, "component", "left").select(
-            "doc_id", "n_shingles", "signature", F.coalesce("lower", "component").alias("component"))
+            "doc_id", "n_shingles", "signature", "sketch", F.coalesce("lower", "component").alias("component"))
     return members.join(firsts.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 

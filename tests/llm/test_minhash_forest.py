@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from pettyledger.llm import minhash_forest
 from pettyledger.llm.components import connected_components
 
@@ -73,6 +75,19 @@ def test_links_within_a_large_family_of_templated_pages(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(low))
 
 
+def test_sketches_tell_linked_sets_from_unlike_ones():
+    numbers, least = np.random.default_rng(5), minhash_forest.least_agreeing_bits(85)
+
+    def agreeing(common, own):
+        shared = numbers.integers(0, 2**63, common, np.uint64)
+        one, other = (np.frombuffer(minhash_forest.sketch(minhash_forest.signature(np.concatenate(
+            [shared, numbers.integers(0, 2**63, own, np.uint64)]))), np.uint8) for _ in range(2))
+        return 8 * len(one) - int(np.bitwise_count(one ^ other).sum())
+
+    assert sum(agreeing(170, 15) >= least for _ in range(300)) >= 297  # 170 of 200 elements shared: just linked
+    assert sum(agreeing(80, 60) >= least for _ in range(300)) <= 6  # 80 of 200
+
+
 def test_empty_table(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
