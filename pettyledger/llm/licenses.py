@@ -1,25 +1,34 @@
-"""License notices in documents, found by MinHash and confirmed on their word runs.
-
-Every notice of the catalogue is a template, held as its set of runs of five words. Documents are cut
-into overlapping windows of runs, short ones for short notices and longer ones for the rest. Each of
-``BANDS`` hash functions gives a window and a template their lowest values, and one equal value
-retrieves the template. Of every notice in a text, some window shares a third of all runs that the
-two have, and so agrees in one of 32 values with a probability of 0.999998. Retrieved templates are
-then confirmed exactly: at least 80 percent of a template's runs must be there, and all of those
-with a version number.
-
-Only windows with a word that all notices are full of are hashed. This loses nothing: in every
-template more than a fifth of the runs hold such a word, so 80 percent of them can't do without one.
-
-Null and empty texts have no notice. Repeated rows are reported once. Everything runs as DataFrame
-expressions.
+"""License notices and whole license texts in documents, found by MinHash and confirmed on their word runs.
+
+Every notice of the catalogue is a template, held as its set of runs of five words; long ones are cut
+into sections of ``SECTION`` runs. Documents are cut into overlapping windows of runs, short ones for
+short notices and longer ones for the rest. Each of ``BANDS`` hash functions gives a window and a
+section their lowest values, and one equal value retrieves the template. Of every section in a text,
+some window shares a third of all runs that the two have, and so agrees in one of 32 values with a
+probability of 0.999998. Retrieved templates are then confirmed exactly, on the whole document: at
+least 80 percent of a template's runs must be there. Short notices of two versions differ in little
+but the number, so of these all runs with a number must be there too.
+
+Only documents with one of the catalogue's telling words are searched, and only windows that hold some
+run of the catalogue are hashed. This loses nothing: without the telling words a text can't hold 80
+percent of any template, and two sets have an equal lowest value only if they share that run.
+
+Null and empty texts have no notice, and long texts are searched whole. Repeated rows are reported
+once. A text that includes another's, as BSD-3-Clause does BSD-2-Clause, is reported with both.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pettyledger.session import ensure_checkpoint_dir
+
 # Usual notices under their SPDX identifiers.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
@@ -42,11 +51,19 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
-COMMON_WORD = "licen[cs]e"
+TEXTS = Path(__file__).parent / "license_texts"  # whole licenses, each in a file named by its SPDX identifier
 WORDS_IN_RUN = 5
 BANDS = 32
-WINDOWS = [(3, 1), (12, 4)]  # runs in a window, and between the starts of two; for notices of up to 36 runs
+WINDOWS = [(3, 1), (12, 4)]  # runs in a window, and between the starts of two; for sections of up to 36 runs
+SECTION = 36
 LEAST_HELD = 0.8
+MOST_CHARACTERS = 2_000_000  # of a catalogue, which every executor gets whole
+SHOWN = 200  # characters of a notice that results show
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """The usual short notices and whole license texts, each with its license."""
+    return NOTICES + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
 
 
 def words_of(text: Column | str) -> Column:
@@ -76,43 +93,75 @@ def lowest_values(runs: str) -> Column:
     return F.array(*[F.struct(F.lit(band).alias("band"), lowest(band).alias("lowest")) for band in range(BANDS)])
 
 
-def windows_of(words: str, size: int, step: int) -> Column:
-    """The words of each window of ``size`` runs."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS_IN_RUN + 1, F.lit(1)), F.lit(step))
-    return F.transform(starts, lambda at: F.slice(words, at, size + WORDS_IN_RUN - 1))
+def starts_of(runs: str, step: int) -> Column:
+    """Positions in an array that are ``step`` apart."""
+    return F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(step))
 
 
 def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices (license, text) with their sets of runs."""
-    return (spark.createDataFrame(notices, "license string, notice string")
-            .select("license", "notice", words_of("notice").alias("words"))
-            .select("license", "notice", F.array_distinct(runs_of("words")).alias("template"),
-                    runs_with_numbers("words").alias("versions")))
+    """The notices (license, text), numbered, with their runs in order, their set, and the runs that must be there."""
+    rows = [(number, *notice) for number, notice in enumerate(notices)]
+    worded = spark.createDataFrame(rows, "number int, license string, notice string").select(
+        "number", "license", F.substring("notice", 1, SHOWN).alias("notice"), words_of("notice").alias("words"))
+    short = F.size("words") < SECTION + WORDS_IN_RUN
+    return worded.where(F.size("words") >= WORDS_IN_RUN).select(
+        "number", "license", "notice", "words", runs_of("words").alias("runs"), F.array_distinct(runs_of("words")).alias("template"),
+        F.when(short, runs_with_numbers("words")).otherwise(F.array().cast("array<bigint>")).alias("versions"))
+
+
+def telling_words(notices: list[list[str]]) -> list[str]:
+    """Words that no text can lack, even within longer words, and still hold enough runs of a notice.
+
+    Of each notice's words those are taken first that are long, and so rare elsewhere, and in many runs.
+    """
+    telling = []
+    for words in notices:
+        runs = {tuple(words[i:i + WORDS_IN_RUN]) for i in range(len(words) - WORDS_IN_RUN + 1)}
+        left = [run for run in runs if not any(word in " ".join(run) for word in telling)]
+        while left and len(left) >= LEAST_HELD * len(runs):
+            held = Counter(word for run in left for word in set(run))
+            telling.append(max(held, key=lambda word: (held[word] * len(word) ** 2, word)))
+            left = [run for run in left if not any(telling[-1] in word for word in run)]
+    return telling
 
 
 def license_notices(documents: DataFrame, notices: list[tuple[str, str]] | None = None, text: str = "text") -> DataFrame:
-    """The notices in each document: doc_id, license, notice, and ``held``, the share of its runs found.
+    """The notices in each document: doc_id, license, notice (how it begins), and ``held``, the share of its runs found.
 
-    ``notices`` is a short catalogue of (license, text) that every executor gets whole.
+    ``notices`` is a catalogue of (license, text) of at most ``MOST_CHARACTERS`` in all. Those of fewer
+    than five words are never found.
     """
-    catalogue = templates(documents.sparkSession, notices or NOTICES)
-    bands = catalogue.select("*", F.explode(lowest_values("template")).alias("value")).select(
-        "license", "notice", "template", "versions", "value.*")
-    worded = documents.where(F.lower(text).rlike(COMMON_WORD)).select("doc_id", words_of(text).alias("words"))
-    cut = F.filter(F.concat(*[windows_of("words", size, step) for size, step in WINDOWS]),
-                   lambda window: F.exists(window, lambda word: word.rlike(COMMON_WORD)))
-    windows = worded.select("doc_id", F.explode(cut).alias("window")).select("doc_id", runs_of("window").alias("runs"))
-    values = windows.where("size(runs) > 0").select("doc_id", "runs", F.explode(lowest_values("runs")).alias("value"))
-    retrieved = values.select("doc_id", "runs", "value.*").join(F.broadcast(bands), ["band", "lowest"])
-    # notices longer than a window are confirmed on all windows that retrieve them together
-    held = retrieved.select("doc_id", "license", "notice", "template", "versions",
-                            F.explode(F.array_intersect("runs", "template")).alias("run"))
-    counted = held.groupBy("doc_id", "license", "notice").agg(
-        F.count_distinct("run").alias("found"), F.max(F.size("template")).alias("n"),
-        F.count_distinct(F.when(F.array_contains("versions", F.col("run")), F.col("run"))).alias("found_versions"),
-        F.max(F.size("versions")).alias("n_versions"))
-    return counted.where("found_versions = n_versions").select(
-        "doc_id", "license", "notice", (F.col("found") / F.col("n")).alias("held")).where(F.col("held") >= LEAST_HELD)
+    spark, notices = documents.sparkSession, notices or usual_notices()
+    if sum(len(notice) for _, notice in notices) > MOST_CHARACTERS:
+        raise ValueError(f"a catalogue of notices may have {MOST_CHARACTERS} characters at most")
+    ensure_checkpoint_dir(spark)
+    catalogue = templates(spark, notices).checkpoint()
+    sections = catalogue.select("number", F.explode(F.transform(
+        starts_of("runs", SECTION), lambda at: F.slice("runs", at, SECTION))).alias("section"))
+    bands = sections.select("number", F.explode(lowest_values("section")).alias("value")).select("number", "value.*").distinct()
+    telling = telling_words([row.words for row in catalogue.select("words").orderBy(F.size("words"), "number").collect()])
+    known = [str(row.run) for row in catalogue.select(F.explode("template").alias("run")).distinct().collect()]
+    shared = f"transform(runs, run -> if(run in ({', '.join(known or ['null'])}), run, null))"
+
+    def windows(size: int, step: int) -> Column:
+        starts = F.filter(starts_of("runs", step), lambda at: F.exists(F.slice("shared", at, size), F.isnotnull))
+        return F.transform(starts, lambda at: F.slice("runs", at, size))
+
+    searched = F.struct(F.array_distinct(F.array_compact("shared")).alias("held_runs"),
+                        F.concat(*[windows(*window) for window in WINDOWS]).alias("windows"))
+    # exploded rather than filtered, so that no text is cut into runs twice
+    likely = documents.where(F.lower(text).rlike("|".join(map(re.escape, telling)) or "$^"))
+    rows = likely.select("doc_id", words_of(text).alias("words")).select("doc_id", runs_of("words").alias("runs")).select(
+        "doc_id", "runs", F.expr(shared).alias("shared")).select(
+        "doc_id", F.explode(F.when(F.exists("shared", F.isnotnull), F.array(searched))).alias("found")).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "found.*").checkpoint()
+    values = rows.select("row", F.explode("windows").alias("window")).select("row", F.explode(lowest_values("window")).alias("value"))
+    retrieved = values.select("row", "value.*").join(F.broadcast(bands), ["band", "lowest"]).select("row", "number").distinct()
+    confirmed = retrieved.join(rows.drop("windows"), "row").join(F.broadcast(catalogue.drop("runs", "words")), "number").where(
+        F.size(F.array_except("versions", "held_runs")) == 0)
+    share = F.size(F.array_intersect("template", "held_runs")) / F.size("template")
+    return confirmed.groupBy("doc_id", "number", "license", "notice").agg(F.max(share).alias("held")).where(
+        F.col("held") >= LEAST_HELD).drop("number")
 
 
 def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:

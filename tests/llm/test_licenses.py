@@ -1,3 +1,4 @@
+import random
 import re
 
 from pettyledger.llm import licenses
@@ -19,11 +20,39 @@ def test_notices_among_other_text(spark):
                                          (4, "GPL-3.0-or-later"), (10, "GPL-3.0")}
 
 
-def test_more_than_a_fifth_of_each_notices_runs_hold_the_common_word():
-    for _, notice in licenses.NOTICES:
-        words = notice.lower().split()
-        runs = [words[i:i + licenses.WORDS_IN_RUN] for i in range(len(words) - licenses.WORDS_IN_RUN + 1)]
-        assert runs and sum(any(re.search(licenses.COMMON_WORD, w) for w in run) for run in runs) > 0.2 * len(runs), notice
+def runs(text):
+    """The set of five-word runs, by plain string handling."""
+    words = re.findall(r"[.-]?[^\W_]+(?:[.-][^\W_]+)*", text.lower())
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+
+def test_whole_license_texts_equal_a_comparison_with_every_template(spark):
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in licenses.TEXTS.glob("*.txt")}
+    numbers, documents = random.Random(3), []
+    for name, text in sorted(texts.items()):
+        words = text.split()
+        for every in (0, 200, 30, 18, 8):  # a word in so many is replaced by another
+            changed = [f"other{i}" if every and numbers.random() < 1 / every else w for i, w in enumerate(words)]
+            documents.append((len(documents), f"Copyright 2020 The authors of {name}. " + " ".join(changed) + " End of file."))
+        documents.append((len(documents), " ".join(words[:len(words) // 2])))
+    found = {(r.doc_id, r.license): r.held for r in licenses.license_notices(
+        spark.createDataFrame(documents, "doc_id long, text string"), list(texts.items())).collect()}
+    expected = {}
+    for i, document in documents:
+        for name, text in texts.items():
+            held = len(runs(document) & runs(text)) / len(runs(text))
+            if held >= licenses.LEAST_HELD:
+                expected[i, name] = held
+    assert found == expected
+    assert {name for _, name in found} == set(texts)
+
+
+def test_long_notice_of_the_caller_without_the_word_license(spark):
+    notice = " ".join(f"clause{i} allows use{i % 7} of part{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, f"Before it. {notice} After it."), (2, notice[:600]), (None, notice)], "doc_id long, text string")
+    found = licenses.license_notices(rows, [("house-terms", notice), ("none", "too short")]).collect()
+    assert {(r.doc_id, r.license, r.notice, r.held) for r in found} == {
+        (i, "house-terms", notice[:licenses.SHOWN], 1.0) for i in (1, None)}
 
 
 def test_empty_table(spark):
