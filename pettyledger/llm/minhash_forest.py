@@ -39,9 +39,8 @@ DEPTH = 8  # MinHash values of a signature in each tree
 LEAST_SHARED = 3  # values that neighbours must share to be candidates
 NEIGHBOURS = 12  # that follow each document in each order
 FIRST_TREES = 3  # whose next neighbours are compared before all others
-SAMPLED = 5_000  # documents, about, that tell which runs are common
+SLOTS = 1 << 20  # ranges of hashes whose runs are counted together, to tell common runs from rare ones
 BROADCAST_PAIRS = 500_000  # candidates up to which their ids are sent to every executor (about 20 MB)
-COMMON = 3  # sampled documents that hold a common run
 AT_ONCE = 400_000  # bytes of text whose sets a task holds
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -134,33 +133,38 @@ def candidate_pairs(signed: DataFrame, trees: int, reach: int, percent: int) ->
                               "a bigint, b bigint, of_a bigint, of_b bigint").distinct()
 
 
-def common_runs(documents: DataFrame, n_documents: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """The runs that several documents of a sample hold, in order, and how many do."""
+def run_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """How many runs all documents' sets hold in each of ``SLOTS`` equal ranges of hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for rows in slices_by_size(batch, "text", AT_ONCE):
+                held += np.bincount(slots_of(np.concatenate(shingle_sets(rows.column("text").to_pylist()))), minlength=SLOTS)
+        slots = np.flatnonzero(held)
+        yield pa.RecordBatch.from_pydict({"slot": slots, "held": held[slots]})
+
+    counts = documents.select(F.col(text).alias("text")).mapInArrow(count, "slot bigint, held bigint").groupBy("slot").agg(
+        F.sum("held").alias("held")).toArrow()
+    held = np.zeros(SLOTS, np.int64)
+    held[counts.column("slot").to_numpy()] = counts.column("held").to_numpy()
+    return held
 
-    def compute(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array([s.view(np.int64) for s in shingle_sets(batch.to_pylist())], pa.list_(pa.int64()))]
 
-    every = max(1, n_documents // SAMPLED)
-    sample = documents.select("doc_id", text).where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    counts = with_arrow_columns(sample, text, "runs array<bigint>", compute, keep_input=False, at_once=AT_ONCE).select(
-        F.explode("runs").alias("run")).groupBy("run").count().where(F.col("count") >= COMMON).toArrow()
-    runs, held = counts.column("run").to_numpy().view(np.uint64), counts.column("count").to_numpy()
-    order = np.argsort(runs)
-    return runs[order], held[order]
+def slots_of(elements: np.ndarray) -> np.ndarray:
+    """The range of hashes that each element lies in."""
+    return (elements >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
 
 
-def rarest_runs(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int, text: str = "text") -> DataFrame:
+def rarest_runs(documents: DataFrame, counts: np.ndarray, percent: int, text: str = "text") -> DataFrame:
     """Per document (doc_id) the ``rarest`` runs of its set, rarest first.
 
     They are so many that any set with the wanted overlap holds one of them. This needs only that all
     documents order their runs alike; how well the order tells rare runs just saves work.
     """
-    runs, held = common
 
     def rarest(elements: np.ndarray) -> np.ndarray:
-        if len(runs):
-            places = np.minimum(np.searchsorted(runs, elements), len(runs) - 1)
-            elements = elements[np.argsort(np.where(runs[places] == elements, held[places], 0), kind="stable")]
+        elements = elements[np.argsort(counts[slots_of(elements)], kind="stable")]
         return elements[:len(elements) + 1 + -percent * len(elements) // 100].view(np.int64)
 
     def compute(batch: pa.Array) -> list[pa.Array]:
@@ -262,7 +266,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", "signature", "sketch", F.col("doc_id").alias("component"))
-    rarest = rarest_runs(documents, common_runs(documents, signed.count(), text), percent, text)
+    rarest = rarest_runs(documents, run_counts(documents, text), percent, text)
     for candidates in (lambda rows: candidate_pairs(rows, FIRST_TREES, 1, percent),
                        lambda rows: candidate_pairs(rows, TREES, NEIGHBOURS, percent),
                        lambda rows: pairs_with_rare_runs(rows, rarest, percent)):

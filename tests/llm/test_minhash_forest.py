@@ -88,6 +88,13 @@ def test_sketches_tell_linked_sets_from_unlike_ones():
     assert sum(agreeing(80, 60) >= least for _ in range(300)) <= 6  # 80 of 200
 
 
+def test_runs_are_counted_in_all_documents(spark):
+    texts = spark.range(12_000).selectExpr("id as doc_id", "concat('one two three four five ', id) as text")
+    counts = minhash_forest.run_counts(texts)
+    shared = minhash_forest.shingle_sets(["one two three four five"])[0]
+    assert counts.sum() == 24_000 and counts[minhash_forest.slots_of(shared)[0]] >= 12_000
+
+
 def test_empty_table(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
