@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pettyledger.schemas import LEDGER_COLUMNS
-from pettyledger.sources.tables import COMMIT_FILE, path_exists, write_new, write_text
+from pettyledger.sources.tables import COMMIT_FILE, committed_tables, path_exists, write_new, write_text
 
 BOOK_TABLES = ["ledger_entries", "account_master", "category_master"]
 
@@ -25,12 +25,18 @@ def in_date_order(ledger: DataFrame) -> DataFrame:
     return ledger.repartitionByRange(n, F.asc_nulls_last("entry_date"), "entry_id")
 
 
+def has_single_keys(spark: SparkSession, base_dir: str) -> bool:
+    """Whether the folder holds a stored book whose ledger is known to have one row per key."""
+    return committed_tables(spark, base_dir).get("ledger_entries", {}).get("single_keys", False)
+
+
 def store_book(spark: SparkSession, out_dir: str, ledger: DataFrame,
-               masters: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+               masters: Callable[[DataFrame], tuple[DataFrame, DataFrame]], single_keys: bool = False) -> DataFrame:
     """Store a ledger with ``recorded_at`` and the masters that ``masters`` derives from the stored ledger.
 
     The ledger is partitioned by year, and each file is ordered by date, then id. Other files may
-    already lie in ``out_dir``, but no book. Returns the stored ledger with ``year``.
+    already lie in ``out_dir``, but no book. ``single_keys`` notes that the ledger has one row per key.
+    Returns the stored ledger with ``year``.
     """
     if path_exists(spark, f"{out_dir}/{COMMIT_FILE}"):
         raise FileExistsError(f"{out_dir}/{COMMIT_FILE}")
@@ -43,7 +49,8 @@ def store_book(spark: SparkSession, out_dir: str, ledger: DataFrame,
     stored = spark.read.schema(rows.schema).parquet(paths["ledger_entries"])
     for name, master in zip(BOOK_TABLES[1:], masters(stored), strict=True):
         write_new(master, paths[name])
-    write_text(spark, f"{out_dir}/{COMMIT_FILE}", json.dumps({
-        name: {"path": name, "schema": schema.jsonValue()} for name, schema in (
-            ("ledger_entries", rows.drop("year").schema), *((n, spark.read.parquet(paths[n]).schema) for n in BOOK_TABLES[1:]))}))
+    tables = {name: {"path": name, "schema": schema.jsonValue()} for name, schema in (
+        ("ledger_entries", rows.drop("year").schema), *((n, spark.read.parquet(paths[n]).schema) for n in BOOK_TABLES[1:]))}
+    tables["ledger_entries"]["single_keys"] = single_keys
+    write_text(spark, f"{out_dir}/{COMMIT_FILE}", json.dumps(tables))
     return stored

@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 
+from pettyledger.operators import imports as imp
 from pettyledger.operators.scope import Scope
 from pettyledger.plans import edits, imports, ledger, masters
 from pettyledger.schemas import EDIT_ROWS, EDIT_SESSIONS, IMPORT_ROWS, LEDGER_ENTRIES
+from pettyledger.sources.book import has_single_keys
 from tests.compare import rows_of
 
 UTC = dt.timezone.utc
@@ -112,5 +114,18 @@ def test_monthly_imports_go_on_from_the_stored_book(spark, tables, tmp_path):
     out = str(tmp_path / "runs")
     runs = [tuple(r) for r in imports.run_monthly_imports(spark, tables, out).collect()]
     assert runs == [("2025-04", 1, 0, 4, Decimal("508.00"), Decimal("31.00"), 3, 6), ("2025-05", 2, 1, 4, Decimal("510.00"), Decimal("31.01"), 3, 6)]
+    assert not has_single_keys(spark, tables) and has_single_keys(spark, out + "/2025-04")
     whole = imports.run_import(spark, tables, str(tmp_path / "whole")).drop("entry_id")
     assert rows_of(ledger.ledger(spark, out + "/2025-05").select(whole.columns).collect()) == rows_of(whole.collect())
+
+
+def test_an_import_into_single_keys_joins_only_the_keys_that_it_holds(spark):
+    ledger_rows = spark.createDataFrame([voucher(i, None if i == 3 else "2025-03-01", f"a{i}", "1", "2") for i in range(1, 6)], LEDGER_ENTRIES)
+    at = dt.datetime(2025, 4, 30, tzinfo=UTC)
+    uploads = spark.createDataFrame([upload(1, 10, at, "2025-03-01", "a2", "", "30"), upload(2, 10, at, "", "a3", "7", ""),
+                                     upload(3, 10, at, "2025-03-01", "new", "9", "")], IMPORT_ROWS)
+    latest, bounds = imp.latest_batch_values(imp.normalize_rows(uploads)), imp.id_bounds(ledger_rows, uploads)
+    found = imp.merge_into_single_keys(ledger_rows, latest, bounds)
+    whole = imp.merge_import(imp.consolidated_ledger_keys(ledger_rows), latest, bounds)
+    assert rows_of(found.collect()) == rows_of(whole.select(found.columns).collect())
+    assert found.count() == 6
