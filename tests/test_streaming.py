@@ -69,3 +69,15 @@ def test_incremental_reconciliation_counts_a_copied_line_once(spark, tmp_path):
     want = rec.reconcile(inv.consolidated_books(all_books), inv.consolidated_portal(p1)).select(*rec.RECON_COLUMNS)
     assert got == rows_of(want.collect())
     assert {r.status for r in want.collect()} == {"matched", "missing_in_portal"}
+
+
+def test_incremental_reconciliation_keeps_no_state_that_grows_with_the_lines(spark, tmp_path):
+    books_in, portal_in, state, ckpt = _dirs(tmp_path, "books", "portal", "state", "ckpt")
+    line = books_df(spark, [(1, "INV-1", GSTIN, "2026-04-03", "60", "0", "0", None), (2, None, None, None, "5", "0", "0", None)])
+    line.unionByName(line).write.parquet(books_in)
+    portal_df(spark, [(1, None, None, "03-04-2026", "1.00", "0.00", "0.00")]).write.parquet(portal_in)
+    sr.start(spark, books_in, portal_in, state, ckpt)
+    line.write.mode("append").parquet(books_in)
+    sr.start(spark, books_in, portal_in, state, ckpt)
+    assert sorted(r.book_igst for r in sr.current_result(spark, state).collect() if r.book_igst) == [5, 60]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
