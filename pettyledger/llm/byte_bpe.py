@@ -11,12 +11,14 @@ table gives an empty one. A column that already has an output's name is replaced
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import os
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,27 +180,29 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-_encoders: dict[str, Encoder] = {}
+class TaskEncoder:
+    """Sent to each task, which builds the encoder when it first needs it and drops it at its end.
 
+    Python workers outlive tasks, so an encoder kept in a global would take memory from later, other work.
+    """
+
+    def __init__(self, ranks_file: Broadcast[bytes], pattern: str) -> None:
+        self.ranks_file, self.pattern = ranks_file, pattern
 
-def _encoder(ranks_file: bytes, pattern: str) -> Encoder:
-    """One encoder for each Python worker, kept between tasks."""
-    key = pattern + str(hash(ranks_file))
-    if key not in _encoders:
-        _encoders.clear()
-        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks_file.splitlines())}
-        _encoders[key] = Encoder(ranks, pattern)
-    return _encoders[key]
+    @functools.cached_property
+    def encoder(self) -> Encoder:
+        lines = self.ranks_file.value.splitlines()
+        return Encoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}, self.pattern)
 
 
 def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN,
            keep_text: bool = True) -> DataFrame:
     """``df`` with ``token_ids`` (binary: little-endian unsigned 32-bit ids) and ``n_tokens`` (long)."""
     with open(ranks_path, "rb") as file:
-        shared = df.sparkSession.sparkContext.broadcast(file.read())
+        held = TaskEncoder(df.sparkSession.sparkContext.broadcast(file.read()), pattern)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        packed = _encoder(shared.value, pattern).encode(texts.to_pylist())
+        packed = held.encoder.encode(texts.to_pylist())
         return [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())]
 
     return with_arrow_columns(df, text, "token_ids binary, n_tokens bigint", compute, keep_input=keep_text)
@@ -210,10 +214,10 @@ def encode_verified(df: DataFrame, ranks_path: str, text: str = "text", pattern:
     Both happen in one step, so that a task needs only one encoder.
     """
     with open(ranks_path, "rb") as file:
-        shared = df.sparkSession.sparkContext.broadcast(file.read())
+        held = TaskEncoder(df.sparkSession.sparkContext.broadcast(file.read()), pattern)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoder, values = _encoder(shared.value, pattern), texts.to_pylist()
+        encoder, values = held.encoder, texts.to_pylist()
         packed = encoder.encode(values)
         same = [encoder.decoded(ids) == (value or "").encode() for ids, value in zip(packed, values, strict=True)]
         return [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(same, pa.bool_())]
@@ -224,10 +228,10 @@ def encode_verified(df: DataFrame, ranks_path: str, text: str = "text", pattern:
 def decode(df: DataFrame, ranks_path: str, token_ids: str = "token_ids", keep_ids: bool = True) -> DataFrame:
     """``df`` with ``decoded`` (binary): the bytes of the packed ids' tokens. Null ids give no bytes."""
     with open(ranks_path, "rb") as file:
-        shared = df.sparkSession.sparkContext.broadcast(file.read())
+        held = TaskEncoder(df.sparkSession.sparkContext.broadcast(file.read()), SPLIT_PATTERN)
 
     def compute(packed: pa.Array) -> list[pa.Array]:
-        encoder = _encoder(shared.value, SPLIT_PATTERN)
+        encoder = held.encoder
         return [pa.array([encoder.decoded(ids or b"") for ids in packed.to_pylist()], pa.binary())]
 
     return with_arrow_columns(df, token_ids, "decoded binary", compute, keep_input=keep_ids)

@@ -1,8 +1,10 @@
+import gc
 import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -55,3 +57,15 @@ def test_digests_of_a_stored_table(spark, library, tmp_path):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.decode(byte_bpe.encode(none, RANKS), RANKS).count() == 0
+
+
+def test_workers_keep_no_encoder_after_their_task(spark):
+    def encoders(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(o, byte_bpe.Encoder) for o in gc.get_objects())]})
+
+    rows = spark.createDataFrame([(1, "the cat")], "doc_id long, text string").coalesce(1)
+    for encoded in (byte_bpe.encode(rows, RANKS), byte_bpe.encode_verified(rows, RANKS)):
+        assert encoded.count() == len(encoded.collect()) == 1
+        assert [r.n for r in rows.mapInArrow(encoders, "n long").collect()] == [0]
