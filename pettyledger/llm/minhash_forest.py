@@ -40,6 +40,7 @@ LEAST_SHARED = 3  # values that neighbours must share to be candidates
 NEIGHBOURS = 12  # that follow each document in each order
 FIRST_TREES = 3  # whose next neighbours are compared before all others
 SLOTS = 1 << 20  # ranges of hashes whose runs are counted together, to tell common runs from rare ones
+SLOTS_IN_BLOCK = 1 << 12  # whose counts are stored and added as one value
 BROADCAST_PAIRS = 500_000  # candidates up to which their ids are sent to every executor (about 20 MB)
 AT_ONCE = 400_000  # bytes of text whose sets a task holds
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -133,22 +134,34 @@ def candidate_pairs(signed: DataFrame, trees: int, reach: int, percent: int) ->
                               "a bigint, b bigint, of_a bigint, of_b bigint").distinct()
 
 
-def run_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """How many runs all documents' sets hold in each of ``SLOTS`` equal ranges of hashes."""
+def block_counts(documents: DataFrame, text: str = "text") -> DataFrame:
+    """How many runs all documents' sets hold in each range of hashes, ``SLOTS_IN_BLOCK`` ranges to a row.
+
+    A row for each range would fill the memory of every task with a table of up to ``SLOTS`` rows.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(SLOTS, np.int64)
+        held = np.zeros(SLOTS, np.int32)
         for batch in batches:
             for rows in slices_by_size(batch, "text", AT_ONCE):
-                held += np.bincount(slots_of(np.concatenate(shingle_sets(rows.column("text").to_pylist()))), minlength=SLOTS)
-        slots = np.flatnonzero(held)
-        yield pa.RecordBatch.from_pydict({"slot": slots, "held": held[slots]})
-
-    counts = documents.select(F.col(text).alias("text")).mapInArrow(count, "slot bigint, held bigint").groupBy("slot").agg(
-        F.sum("held").alias("held")).toArrow()
-    held = np.zeros(SLOTS, np.int64)
-    held[counts.column("slot").to_numpy()] = counts.column("held").to_numpy()
-    return held
+                np.add.at(held, slots_of(np.concatenate(shingle_sets(rows.column("text").to_pylist()))), 1)
+        blocks = held.reshape(-1, SLOTS_IN_BLOCK)
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "held": [block.tobytes() for block in blocks]})
+
+    def add(counts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(held, np.int32).astype(np.int64) for held in counts.column("held").to_pylist())
+        return pa.table({"block": counts.column("block")[:1], "held": [total.tobytes()]})
+
+    columns = "block bigint, held binary"
+    return documents.select(F.col(text).alias("text")).mapInArrow(count, columns).groupBy("block").applyInArrow(add, columns)
+
+
+def run_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """How many runs all documents' sets hold in each of ``SLOTS`` equal ranges of hashes."""
+    held = np.zeros((SLOTS // SLOTS_IN_BLOCK, SLOTS_IN_BLOCK), np.int64)
+    for row in block_counts(documents, text).collect():
+        held[row.block] = np.frombuffer(row.held, np.int64)
+    return held.ravel()
 
 
 def slots_of(elements: np.ndarray) -> np.ndarray:

@@ -95,6 +95,12 @@ def test_runs_are_counted_in_all_documents(spark):
     assert counts.sum() == 24_000 and counts[minhash_forest.slots_of(shared)[0]] >= 12_000
 
 
+def test_counts_of_runs_take_few_rows(spark):
+    texts = spark.range(3_000).selectExpr("id as doc_id", "concat('one two three four five ', id) as text")
+    counts = minhash_forest.block_counts(texts)
+    assert counts.count() == minhash_forest.SLOTS // minhash_forest.SLOTS_IN_BLOCK <= 256
+
+
 def test_empty_table(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
