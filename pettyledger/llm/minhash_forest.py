@@ -170,15 +170,19 @@ def slots_of(elements: np.ndarray) -> np.ndarray:
 
 
 def rarest_runs(documents: DataFrame, counts: np.ndarray, percent: int, text: str = "text") -> DataFrame:
-    """Per document (doc_id) the ``rarest`` runs of its set, rarest first.
+    """Per document (doc_id) the ``rarest`` runs of its set, as numbers that are the smaller the rarer a run is.
 
     They are so many that any set with the wanted overlap holds one of them. This needs only that all
     documents order their runs alike; how well the order tells rare runs just saves work.
     """
+    ranks = np.empty(SLOTS, np.int32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(-SLOTS // 2, SLOTS // 2)
+    bits = 65 - SLOTS.bit_length()  # that tell the hashes of one range apart
 
     def rarest(elements: np.ndarray) -> np.ndarray:
-        elements = elements[np.argsort(counts[slots_of(elements)], kind="stable")]
-        return elements[:len(elements) + 1 + -percent * len(elements) // 100].view(np.int64)
+        within = (elements & np.uint64((1 << bits) - 1)).astype(np.int64)
+        return np.sort((ranks[slots_of(elements)].astype(np.int64) << bits) + within)[
+            :len(elements) + 1 + -percent * len(elements) // 100]
 
     def compute(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([rarest(s) if len(s) else None for s in shingle_sets(batch.to_pylist())], pa.list_(pa.int64()))]
@@ -186,29 +190,50 @@ def rarest_runs(documents: DataFrame, counts: np.ndarray, percent: int, text: st
     return with_arrow_columns(documents.select("doc_id", text), text, "rarest array<bigint>", compute, keep_input=False, at_once=AT_ONCE)
 
 
-def pairs_with_rare_runs(signed: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of two components (of_a, of_b) that may overlap enough, by the rarest runs they share."""
-    placed = signed.select("doc_id", "component", "n_shingles").join(rarest, "doc_id").select(
+def _enough(overlap: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets that share ``overlap`` elements and have ``sizes`` together can be linked."""
+    return (100 + percent) * overlap >= percent * sizes
+
+
+def comparable_runs(signed: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """The documents' rarest runs that may be the first they share with a linked set of another component.
+
+    Of two linked sets let a be the one whose rarest runs end first. Those of them that b holds are among
+    b's rarest too. So a run that no other component counts among its rarest can't be shared, and neither
+    set shares a run rarer than the first they have in common. What is left bounds the overlap, as
+    ``most_as_a`` and ``most_as_b``. Pages of one template that differ by too much each have many runs of
+    their own, and so are never compared.
+    """
+    held = signed.select("doc_id", "component", "n_shingles").join(rarest, "doc_id").select(
         "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.size("rarest")).alias("rest"),
-        F.posexplode("rarest").alias("at", "run"))
-    # runs within one component, most of which a single document holds, link nothing
-    linking = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("run")
-    placed = placed.join(linking, "run").select("run", "doc_id", "component", "n_shingles", "rest", "at").checkpoint()
-    one, other = (placed.select("run", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[1:]]) for side in "ab")
-
-    def enough(overlap: Column) -> Column:
-        return (100 + percent) * overlap >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-
-    # around any run that two sets share, the shorter sides bound the overlap
-    bound = F.least("at_a", "at_b") + F.least(F.col("n_shingles_a") - F.col("at_a"), F.col("n_shingles_b") - F.col("at_b"))
-    shared = one.join(other, "run").where((F.col("doc_id_a") < F.col("doc_id_b")) & (
-        F.col("component_a") != F.col("component_b")) & enough(bound)).groupBy(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), F.col("component_a").alias("of_a"),
-        F.col("component_b").alias("of_b"), "n_shingles_a", "n_shingles_b",
-        F.greatest("rest_a", "rest_b").alias("rest")).agg(F.count("*").alias("runs"))
-    # of the other runs the sets can at most share those that one of them doesn't count among its rarest
-    return shared.where(enough(F.col("runs") + F.col("rest"))).select("a", "b", "of_a", "of_b")
+        F.element_at("rarest", -1).alias("last"), "rarest").checkpoint()
+    placed = held.select("doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "run"))
+    linking = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min("n_shingles").alias("least")).where("low < high").drop("high")
+    # each document's linking runs, the last first, so that a run's place tells how many come after it
+    shared = placed.select("run", "doc_id", "at").join(linking, "run").groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("at", "run", "low", "least")), asc=False).alias("shared"))
+    return held.drop("rarest").join(shared, "doc_id").select(
+        "doc_id", "component", "n_shingles", "rest", "last", F.posexplode("shared").alias("after", "its")).select(
+        "its.run", "doc_id", "component", "n_shingles", "last", (F.col("component") == F.col("its.low")).alias("lowest"),
+        (F.col("rest") + 1 + F.col("after")).alias("most_as_a"), (F.col("n_shingles") - F.col("its.at")).alias("most_as_b"),
+        (F.col("n_shingles") + F.col("its.least")).alias("least_sizes")).where(
+        _enough(F.greatest("most_as_a", "most_as_b"), F.col("least_sizes"), percent))
+
+
+def pairs_with_rare_runs(signed: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of two components (of_a, of_b) that may overlap enough, by the first rare run they share."""
+    rows = comparable_runs(signed, rarest, percent).checkpoint()
+    # a run's lowest component, often by far its largest, is not compared with itself
+    one = rows.where(_enough(F.col("most_as_a"), F.col("least_sizes"), percent)).withColumn("lowest", F.explode(
+        F.when(F.col("lowest"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))))
+    other = rows.where(_enough(F.col("most_as_b"), F.col("least_sizes"), percent))
+    one, other = (side.select("run", "lowest", F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"),
+                              F.col("n_shingles").alias(f"size_{name}"), F.col("last").alias(f"last_{name}"),
+                              F.col(f"most_as_{name}").alias(f"most_{name}")) for side, name in ((one, "a"), (other, "b")))
+    return one.join(other, ["run", "lowest"]).where(
+        (F.col("of_a") != F.col("of_b")) & (F.struct("last_a", "a") < F.struct("last_b", "b"))
+        & _enough(F.least("most_a", "most_b"), F.col("size_a") + F.col("size_b"), percent)).select("a", "b", "of_a", "of_b").distinct()
 
 
 def _short_hashes(documents: DataFrame, text: str) -> DataFrame:

@@ -75,6 +75,19 @@ def test_links_within_a_large_family_of_templated_pages(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(low))
 
 
+def test_pages_of_one_template_with_too_many_changes_are_not_compared(spark):
+    texts = []
+    for i in range(300):
+        changed = {(i * 7 + k * 50) % 150: f"c{i}x{k}" for k in range(3)}  # 15 of 146 runs each
+        texts.append((i, " ".join(changed.get(k, f"w{k}") for k in range(150))))
+    pages = spark.createDataFrame(texts, "doc_id long, text string")
+    signed = minhash_forest.signatures(pages).selectExpr("doc_id", "doc_id as component", "n_shingles")
+    rarest = minhash_forest.rarest_runs(pages, minhash_forest.run_counts(pages), 85)
+    middle = signed.where("doc_id * 7 % 50 between 4 and 45")  # whose changes lie apart from both ends
+    assert middle.count() > 200
+    assert minhash_forest.comparable_runs(middle, rarest, 85).count() == 0
+
+
 def test_sketches_tell_linked_sets_from_unlike_ones():
     numbers, least = np.random.default_rng(5), minhash_forest.least_agreeing_bits(85)
 
