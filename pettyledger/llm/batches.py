@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+ROWS_IN_SMALL_BATCH = 1_000
 BYTES_AT_ONCE = 2_000_000  # of text that a task works on at a time, or one longer text
 
 
@@ -48,3 +50,16 @@ def slices_by_size(batch: pa.RecordBatch, column: str, at_once: int = BYTES_AT_O
             start, total = i + 1, 0
     if start < len(batch):
         yield batch.slice(start)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While it lasts, jobs pass few rows at a time to Python, so that neither side holds many long texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= ROWS_IN_SMALL_BATCH:
+        spark.conf.set(name, ROWS_IN_SMALL_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pettyledger.llm.batches import slices_by_size, with_arrow_columns
+from pettyledger.llm.batches import slices_by_size, small_batches, with_arrow_columns
 from pettyledger.llm.components import connected_components
 from pettyledger.llm.words import mixed, run_hashes, word_hashes
 from pettyledger.session import ensure_checkpoint_dir
@@ -298,17 +298,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     and the last all other documents that share rare runs.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    signed = signatures(documents.select("doc_id", text), text).checkpoint()
+    with small_batches(documents.sparkSession):
+        signed = signatures(documents.select("doc_id", text), text).checkpoint()
+        counts = run_counts(documents, text)
     classes = signed.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     members = signed.select("doc_id", "n_shingles", "set_digest").join(classes, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", "signature", "sketch", F.col("doc_id").alias("component"))
-    rarest = rarest_runs(documents, run_counts(documents, text), percent, text)
+    rarest = rarest_runs(documents, counts, percent, text)
     for candidates in (lambda rows: candidate_pairs(rows, FIRST_TREES, 1, percent),
                        lambda rows: candidate_pairs(rows, TREES, NEIGHBOURS, percent),
                        lambda rows: pairs_with_rare_runs(rows, rarest, percent)):
-        links = confirmed_pairs(candidates(firsts), documents, percent, text)
+        with small_batches(documents.sparkSession):
+            links = confirmed_pairs(candidates(firsts), documents, percent, text).checkpoint()
         joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
             F.col("node").alias("component"), F.col("component").alias("lower"))
         firsts = firsts.join(joined, "component", "left").select(

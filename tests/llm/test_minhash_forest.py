@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from pettyledger.llm import minhash_forest
+from pettyledger.llm.batches import small_batches
 from pettyledger.llm.components import connected_components
 
 
@@ -114,6 +116,18 @@ def test_counts_of_runs_take_few_rows(spark):
     assert counts.count() == minhash_forest.SLOTS // minhash_forest.SLOTS_IN_BLOCK <= 256
 
 
+def test_small_batches_hold_few_rows_and_end_with_their_block(spark):
+    def sizes():
+        rows = spark.range(0, 5_000, 1, 1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n bigint").collect()
+        return [row.n for row in rows]
+
+    before = sizes()
+    with small_batches(spark):
+        assert max(sizes()) <= 1_000
+    assert sizes() == before
+
+
 def test_empty_table(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
